@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config as C
-from .plans import carbon, headcount, staging
+from .plans import carbon, headcount, kpis, marts, staging
 from .plans.facts import Facts
 from .sources import indicators, meters, workbooks
 from .sources.tables import Lake
@@ -133,3 +133,60 @@ def scope2_gross(spark: SparkSession, root: str) -> DataFrame:
 
 def scope1_allocate(spark: SparkSession, root: str) -> DataFrame:
     return carbon.scope1_allocate(facts(spark, root))
+
+
+# -- indicators and marts -------------------------------------------------
+def total_electricity(spark: SparkSession, root: str) -> DataFrame:
+    """Grid electricity plus solar not already inside meter readings, six levels."""
+    return kpis.total_electricity(facts(spark, root))
+
+
+def renewable_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Renewable kWh still needed to reach the yearly renewable target."""
+    return kpis.renewable_gap(facts(spark, root))
+
+
+def carbon_offset_need(spark: SparkSession, root: str) -> DataFrame:
+    """kWh that would have to turn renewable to meet the carbon reduction target."""
+    return kpis.carbon_offset_need(facts(spark, root))
+
+
+def constant_price_intensity(spark: SparkSession, root: str) -> DataFrame:
+    """Electricity (MWh) per revenue at last year's selling price."""
+    return kpis.constant_price_intensity(facts(spark, root))
+
+
+def mart_summary(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_summary(facts(spark, root))
+
+
+def mart_energy(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_energy(facts(spark, root))
+
+
+def mart_carbon(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_carbon(facts(spark, root))
+
+
+def mart_renewable(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_renewable(facts(spark, root))
+
+
+def mart_electricity(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_electricity(facts(spark, root))
+
+
+def mart_water(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_water(facts(spark, root))
+
+
+def mart_unit_electricity(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_unit_electricity(facts(spark, root))
+
+
+def mart_waste(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_waste(facts(spark, root))
+
+
+def mart_decarbonisation(spark: SparkSession, root: str) -> DataFrame:
+    return marts.mart_decarbonisation(facts(spark, root))
