@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from . import config as C
-from .plans import carbon, headcount, kpis, marts, staging
+from .plans import carbon, equipment, headcount, kpis, marts, staging
 from .plans.facts import Facts
 from .sources import indicators, meters, workbooks
 from .sources.tables import Lake
@@ -190,3 +190,99 @@ def mart_waste(spark: SparkSession, root: str) -> DataFrame:
 
 def mart_decarbonisation(spark: SparkSession, root: str) -> DataFrame:
     return marts.mart_decarbonisation(facts(spark, root))
+
+
+# -- equipment -------------------------------------------------------------
+def _equipment(spark: SparkSession, root: str):
+    lake = Lake(spark, root)
+    clean = lake.memo("clean_telemetry", lambda: equipment.clean_telemetry_rows(lake.telemetry))
+    stats = lake.memo("hour_stats", lambda: equipment.machine_hour_stats(clean, lake.machines))
+    eff = lake.memo("efficiency", lambda: equipment.machine_efficiency(stats, lake.machines))
+    hours = lake.memo("clean_hours", lambda: equipment.clean_machine_hours(eff))
+    return lake, clean, stats, eff, hours
+
+
+def clean_telemetry_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Telemetry with one reading per device, channel and event time."""
+    return _equipment(spark, root)[1]
+
+
+def hourly_machine_state(spark: SparkSession, root: str) -> DataFrame:
+    """Mean pressure and temperature and runtime gained per machine and local hour."""
+    return equipment.hourly_machine_state(_equipment(spark, root)[2])
+
+
+def hourly_meter_delta(spark: SparkSession, root: str) -> DataFrame:
+    """Energy and air delivered per machine and local hour (max - min of counters)."""
+    return equipment.hourly_meter_delta(_equipment(spark, root)[2])
+
+
+def machine_efficiency(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-hour efficiency table."""
+    return _equipment(spark, root)[3]
+
+
+def clean_machine_hours(spark: SparkSession, root: str, strict_buildings=()) -> DataFrame:
+    """Plausible machine-hours (no building is strict by default)."""
+    eff = _equipment(spark, root)[3]
+    return equipment.clean_machine_hours(eff, strict_buildings)
+
+
+def machine_utilisation(spark: SparkSession, root: str) -> DataFrame:
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.machine_utilisation(hours, lake.machines)
+
+
+def backup_machine(spark: SparkSession, root: str) -> DataFrame:
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.backup_machine(hours, lake.machines)
+
+
+def service_windows(spark: SparkSession, root: str) -> DataFrame:
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.service_windows(hours, lake.machines, lake.services)
+
+
+def service_uplift(spark: SparkSession, root: str, price: float = C.ENERGY_PRICE) -> DataFrame:
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.service_uplift(hours, lake.machines, lake.services, price)
+
+
+def _curve(spark: SparkSession, root: str):
+    lake, _, _, _, hours = _equipment(spark, root)
+    uplift = lake.memo("uplift", lambda: equipment.service_uplift(hours, lake.machines, lake.services))
+    curve = lake.memo("curve", lambda: equipment.service_curve_static(uplift, lake.services))
+    util = lake.memo("utilisation", lambda: equipment.machine_utilisation(hours, lake.machines))
+    return lake, uplift, curve, util
+
+
+def service_curve_static(spark: SparkSession, root: str) -> DataFrame:
+    return _curve(spark, root)[2]
+
+
+def break_even(spark: SparkSession, root: str) -> DataFrame:
+    """Crossing of each service's repaired-ROI curve with the diagonal."""
+    lake, uplift, _, _ = _curve(spark, root)
+    return equipment.break_even(equipment.repaired_roi_curve(uplift, lake.services))
+
+
+def next_service_date(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    lake, _, curve, util = _curve(spark, root)
+    return equipment.next_service_date(lake.services, curve, util, as_of)
+
+
+def annual_service_benefit(spark: SparkSession, root: str) -> DataFrame:
+    lake, _, curve, util = _curve(spark, root)
+    return equipment.annual_service_benefit(lake.services, curve, util)
+
+
+def approx_eer_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.approx_eer_quantiles(hours, lake.machines)
+
+
+def history_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF,
+                      snapshots: DataFrame | None = None) -> DataFrame:
+    """Snapshot rotation of the machine-hour table (first run: one snapshot)."""
+    eff = _equipment(spark, root)[3]
+    return equipment.history_retention(eff, snapshots, as_of)

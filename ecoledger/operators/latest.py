@@ -41,3 +41,15 @@ def table_max_rows(df: DataFrame, col: str) -> DataFrame:
     """
     newest = df.agg(F.max(col).alias("_newest"))
     return df.join(F.broadcast(newest), F.col(col) == F.col("_newest"), "left_semi")
+
+
+def attach_scalar(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of a one-row frame (an aggregate) to every row.
+
+    The one-row side is broadcast and matched on a constant key, so this
+    is a hash join against a single row, never a product of two tables.
+    """
+    key = "_scalar_key"
+    left = df.withColumn(key, F.lit(0))
+    right = F.broadcast(one_row.withColumn(key, F.lit(0)))
+    return left.join(right, key).drop(key)
