@@ -11,11 +11,14 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from . import config as C
-from .plans import carbon, equipment, headcount, kpis, marts, staging
+from .functions.periods import closed_period
+from .session import materialize
+from .plans import allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile, staging
 from .plans.facts import Facts
-from .sources import indicators, meters, workbooks
+from .sources import indicators, meters, payloads, workbooks
 from .sources.tables import Lake
 
 
@@ -286,3 +289,148 @@ def history_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT
     """Snapshot rotation of the machine-hour table (first run: one snapshot)."""
     eff = _equipment(spark, root)[3]
     return equipment.history_retention(eff, snapshots, as_of)
+
+
+# -- adjustments and configuration -------------------------------------------
+def roll_forward_config(spark: SparkSession, root: str, year: int = C.DEFAULT_AS_OF.year) -> DataFrame:
+    """Yearly configuration with ``year``'s settings copied into the next year where missing."""
+    return reconcile.roll_forward_config(Lake(spark, root).yearly_config, year)
+
+
+def expire_projects(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Flag saving projects older than 13 months."""
+    return reconcile.expire_projects(Lake(spark, root).saving_projects, as_of)
+
+
+def merge_entities(spark: SparkSession, root: str, aliases: dict | None = None,
+                   effective: dt.date = C.DEFAULT_START_MONTH) -> DataFrame:
+    """Reconciled electricity with plants renamed or merged from a month on."""
+    return reconcile.merge_entities(facts(spark, root).electricity, aliases or {}, effective)
+
+
+def zero_fill_gaps(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Reconciled electricity plus zero rows for recently silent plants."""
+    return reconcile.zero_fill_gaps(facts(spark, root).electricity, as_of)
+
+
+def month_to_date(spark: SparkSession, root: str) -> DataFrame:
+    return staging.month_to_date(facts(spark, root))
+
+
+def annual_crosstab(spark: SparkSession, root: str, year: int = 2023) -> DataFrame:
+    return marts.annual_crosstab(facts(spark, root), year)
+
+
+def html_price_extract(spark: SparkSession, root: str, marker: str = "<!-- ad ") -> DataFrame:
+    """Number following a marker in each stored web page."""
+    return payloads.html_price_extract(Lake(spark, root).pages, marker)
+
+
+def allocation_ratios(spark: SparkSession, root: str, driver: str = "headcount") -> DataFrame:
+    return allocation.allocation_ratios(facts(spark, root), driver)
+
+
+def allocate_site_total(spark: SparkSession, root: str,
+                        ref_month: dt.date = closed_period(C.DEFAULT_AS_OF)) -> DataFrame:
+    return allocation.allocate_site_total(facts(spark, root), ref_month)
+
+
+# -- baselines -----------------------------------------------------------------
+def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.plant_temperature(facts(spark, root))
+
+
+def load_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.load_breakdown(facts(spark, root).meters)
+
+
+def _features(spark: SparkSession, root: str):
+    f = facts(spark, root)
+    lake = f.lake
+    ft = lake.memo("feature_table", lambda: materialize(forecast.feature_table(f)))
+    bp = lake.memo("breakpoint", lambda: forecast.temperature_breakpoint(ft))
+    lif = lake.memo("lif", lambda: materialize(forecast.lag_interaction_features(ft, bp)))
+    split = lake.memo("split", lambda: forecast.chronological_split(lif))
+    return f, ft, bp, lif, split
+
+
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)[1]
+
+
+def temperature_breakpoint(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)[2]
+
+
+def lag_interaction_features(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)[3]
+
+
+def chronological_split(spark: SparkSession, root: str) -> DataFrame:
+    return _features(spark, root)[4]
+
+
+def fit_stepwise_ols(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, lif, split = _features(spark, root)
+    return forecast.fit_stepwise_ols(lif, split)
+
+
+def fit_lasso(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, lif, split = _features(spark, root)
+    return forecast.fit_lasso(lif, split)
+
+
+def _metrics(spark: SparkSession, root: str):
+    f, _, _, lif, split = _features(spark, root)
+    models = {"stepwise": f.lake.memo("m_step", lambda: forecast.fit_stepwise_ols(lif, split)),
+              "lasso": f.lake.memo("m_lasso", lambda: forecast.fit_lasso(lif, split))}
+    preds = f.lake.memo("preds", lambda: forecast.predictions(lif, split, models))
+    metrics = f.lake.memo("metrics", lambda: forecast.forecast_metrics(preds))
+    return f, preds, metrics
+
+
+def forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return _metrics(spark, root)[2]
+
+
+def select_best_model(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.select_best_model(_metrics(spark, root)[2])
+
+
+def profile_columns(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.profile_columns(_features(spark, root)[1])
+
+
+def schema_anomalies(spark: SparkSession, root: str, split_month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    """Profile of months from ``split_month`` checked against the profile before it."""
+    ft = _features(spark, root)[1]
+    before = forecast.profile_columns(ft.where(F.col("period_start") < split_month))
+    after = forecast.profile_columns(ft.where(F.col("period_start") >= split_month))
+    return forecast.schema_anomalies(before, after)
+
+
+def feature_drift(spark: SparkSession, root: str, split_month: dt.date = dt.date(2024, 1, 1)) -> DataFrame:
+    return forecast.feature_drift(_features(spark, root)[1], split_month)
+
+
+# -- quality boards ------------------------------------------------------------
+def meter_completeness(spark: SparkSession, root: str, month: dt.date = closed_period(C.DEFAULT_AS_OF),
+                       exempt=()) -> DataFrame:
+    return quality.meter_completeness(facts(spark, root), month, exempt)
+
+
+def feed_presence(spark: SparkSession, root: str, month: dt.date = closed_period(C.DEFAULT_AS_OF),
+                  exempt=()) -> DataFrame:
+    return quality.feed_presence(facts(spark, root), month, exempt)
+
+
+def bill_status(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    return quality.bill_status(facts(spark, root), as_of)
+
+
+def source_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_lineage(facts(spark, root))
+
+
+def infer_source(spark: SparkSession, root: str) -> DataFrame:
+    return quality.infer_source(facts(spark, root))

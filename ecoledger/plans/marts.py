@@ -270,3 +270,29 @@ def mart_decarbonisation(f: Facts) -> DataFrame:
                       F.try_divide(_sum_of(cats, y), y("electricity")) * 100, has("electricity"))]
     out = assemble(inputs, metrics)
     return out.select(*KEY, "amount", "ytm_amount", "metric", F.lit("actual").alias("status"))
+
+
+def annual_crosstab(f: Facts, year: int) -> DataFrame:
+    """Revenue by plant and month of one year: finance, report and their sum.
+
+    Columns m01..m12 (0 when absent) and a row total, each rounded half
+    even to 3 places after summing.
+    """
+    from ..operators.rollup import plant_level
+    in_year = F.year("period_start") == year
+    fin = plant_level(staged(f, "revenue")).where(in_year).select(
+        "plant", "period_start", F.lit("finance").alias("source"), "amount")
+    rep = (f.report_metric("revenue").where(in_year).groupBy("plant", "period_start")
+           .agg((F.sum("amount") * 1000).alias("amount")).withColumn("source", F.lit("report")))
+    both = fin.unionByName(rep)
+    tot = both.groupBy("plant", "period_start").agg(F.sum("amount").alias("amount")).withColumn("source", F.lit("total"))
+    rows = both.unionByName(tot)
+    months = [F.bround(F.coalesce(F.sum(F.when(F.month("period_start") == i, F.col("amount"))), F.lit(0.0)), 3)
+              .alias(f"m{i:02d}") for i in range(1, 13)]
+    wide = rows.groupBy("plant", "source").agg(*months, F.bround(F.sum("amount"), 3).alias("total"))
+    grid = rows.select("plant").distinct().withColumn("source", F.explode(F.array(*[F.lit(s) for s in
+                                                                                   ("finance", "report", "total")])))
+    zero = {f"m{i:02d}": 0.0 for i in range(1, 13)}
+    zero["total"] = 0.0
+    return grid.join(wide, ["plant", "source"], "left").fillna(zero).select(
+        "plant", "source", *[f"m{i:02d}" for i in range(1, 13)], "total")

@@ -7,7 +7,7 @@ category keys and a unit where the fact has them).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
@@ -128,3 +128,12 @@ def stage_digital_savings(f: Facts) -> DataFrame:
     running = year_to_month(monthly, [])
     return running.select(F.lit(ALL).alias("bo"), F.lit(ALL).alias("site"), F.lit(ALL).alias("plant"),
                           "period_start", "amount", "ytm_amount", F.lit("kWh").alias("unit"))
+
+
+def month_to_date(f: Facts) -> DataFrame:
+    """Daily plant electricity in MWh with a running total that resets monthly."""
+    daily = (f.meters.where((F.col("consumetype") == C.METER_ELECTRICITY) & F.col("plant").isNotNull())
+             .groupBy("plant", "day").agg((F.sum("power") / 1000).alias("amount")))
+    w = (Window.partitionBy("plant", F.trunc("day", "month")).orderBy("day")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return daily.select("plant", "day", "amount", F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(w).alias("mtd"))

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Only effective when this call starts the JVM (local runs and tests).
+    "spark.driver.memory": "8g",
 }
 
 
@@ -58,3 +60,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one run's state."""
     base = shared_dir(spark)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Cut a long lineage by checkpointing into the shared folder.
+
+    The checkpoint is reliable (written to ``spark.checkpoint.dir``), so a
+    lost executor does not force a recomputation from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
