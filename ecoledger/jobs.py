@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from . import config as C
 from .functions.periods import closed_period
-from .session import materialize
+from .session import materialize, scratch_path
+from .streaming import telemetry as telemetry_stream
 from .plans import allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile, staging
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, workbooks
@@ -434,3 +435,21 @@ def source_lineage(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_source(spark: SparkSession, root: str) -> DataFrame:
     return quality.infer_source(facts(spark, root))
+
+
+# -- streaming -----------------------------------------------------------------
+def stream_dedup_ingest(spark: SparkSession, root: str, target: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Land the telemetry stream once per reading (state under the shared folder)."""
+    base = scratch_path(spark, "telemetry-landing")
+    return telemetry_stream.stream_dedup_ingest(
+        spark, root, target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern="telemetry.parquet")
+
+
+def stream_hourly_delta(spark: SparkSession, root: str, target: str | None = None,
+                        checkpoint: str | None = None) -> DataFrame:
+    """Streaming machine-hour energy and flow deltas, tolerant of 72-hour lateness."""
+    base = scratch_path(spark, "hourly-delta")
+    return telemetry_stream.stream_hourly_delta(
+        spark, root, Lake(spark, root).machines,
+        target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern="telemetry.parquet")
