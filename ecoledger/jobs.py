@@ -442,14 +442,16 @@ def stream_dedup_ingest(spark: SparkSession, root: str, target: str | None = Non
                         checkpoint: str | None = None) -> DataFrame:
     """Land the telemetry stream once per reading (state under the shared folder)."""
     base = scratch_path(spark, "telemetry-landing")
+    source, pattern = telemetry_stream.table_source(spark, root, "telemetry")
     return telemetry_stream.stream_dedup_ingest(
-        spark, root, target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern="telemetry.parquet")
+        spark, source, target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern=pattern)
 
 
 def stream_hourly_delta(spark: SparkSession, root: str, target: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
     """Streaming machine-hour energy and flow deltas, tolerant of 72-hour lateness."""
     base = scratch_path(spark, "hourly-delta")
+    source, pattern = telemetry_stream.table_source(spark, root, "telemetry")
     return telemetry_stream.stream_hourly_delta(
-        spark, root, Lake(spark, root).machines,
-        target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern="telemetry.parquet")
+        spark, source, Lake(spark, root).machines,
+        target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern=pattern)
