@@ -9,19 +9,38 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators.precedence import by_precedence
 from ..sources import indicators, meters, workbooks
+from ..session import materialize
 from ..sources.tables import Lake
 
 
 class Facts:
-    def __init__(self, lake: Lake, cycle_start: dict | None = None):
+    def __init__(self, lake: Lake, cycle_start: dict | None = None, keep_layers: bool = True):
         self.lake = lake
         self.cycle_start = cycle_start or {}
+        self.keep_layers = keep_layers
+
+    def release(self) -> None:
+        """Drop the layers this run kept in memory."""
+        for value in list(self.__dict__.values()) + list(self.lake._memo.values()):
+            if isinstance(value, DataFrame) and value.storageLevel.useMemory:
+                value.unpersist()
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Materialise a layer (cleaned feed, reconciled or staged fact) once per run.
+
+        Later plans then start from the stored layer instead of re-deriving
+        it from the raw feeds, which keeps every mart plan shallow.
+        """
+        if self.keep_layers == "checkpoint":
+            return materialize(df)
+        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_layers else df
 
     @property
     def spark(self):
@@ -34,19 +53,19 @@ class Facts:
 
     @cached_property
     def indicators(self) -> DataFrame:
-        return indicators.ingest_indicator_feed(self.lake.indicator_feed)
+        return self.keep(indicators.ingest_indicator_feed(self.lake.indicator_feed))
 
     @cached_property
     def meters(self) -> DataFrame:
-        return meters.ingest_daily_meters(self.lake.daily_meter)
+        return self.keep(meters.ingest_daily_meters(self.lake.daily_meter))
 
     @cached_property
     def report(self) -> DataFrame:
-        return workbooks.ingest_monthly_report(self.lake.report_cells)
+        return self.keep(workbooks.ingest_monthly_report(self.lake.report_cells))
 
     @cached_property
     def waste_book(self) -> DataFrame:
-        return workbooks.ingest_waste_workbook(self.lake.report_cells)
+        return self.keep(workbooks.ingest_waste_workbook(self.lake.report_cells))
 
     @cached_property
     def billing(self) -> DataFrame:
@@ -56,7 +75,7 @@ class Facts:
     @cached_property
     def calendar_billing(self) -> DataFrame:
         """Billing months with every cycle starting on the 1st."""
-        return meters.billing_cycle_sum(self.meters, {})
+        return self.keep(meters.billing_cycle_sum(self.meters, {}))
 
     # -- helpers ---------------------------------------------------------
     def indicator(self, ids) -> DataFrame:
@@ -93,11 +112,11 @@ class Facts:
     @cached_property
     def electricity(self) -> DataFrame:
         """Reconciled electricity: plant, period_start, amount, source."""
-        return by_precedence(self.electricity_candidates).select("plant", "period_start", "amount", "source")
+        return self.keep(by_precedence(self.electricity_candidates).select("plant", "period_start", "amount", "source"))
 
     @cached_property
     def water(self) -> DataFrame:
-        return by_precedence(self.water_candidates).select("plant", "period_start", "amount", "source")
+        return self.keep(by_precedence(self.water_candidates).select("plant", "period_start", "amount", "source"))
 
     @cached_property
     def plant_names(self) -> DataFrame:

@@ -38,7 +38,7 @@ def staged(f: Facts, name: str) -> DataFrame:
         "factory_water": lambda ff: staging.stage_indicator(ff, C.IND_FACTORY_WATER),
         "dorm_water": lambda ff: staging.stage_indicator(ff, C.IND_DORM_WATER),
     }
-    return f.lake.memo(("staged", name), lambda: builders[name](f))
+    return f.lake.memo(("staged", name), lambda: f.keep(builders[name](f)))
 
 
 def scope2_plant(f: Facts) -> DataFrame:
