@@ -17,7 +17,8 @@ from . import config as C
 from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
-from .plans import allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile, staging
+from .plans import (allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile,
+                    refresh, staging)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, workbooks
 from .sources.tables import Lake
@@ -455,3 +456,16 @@ def stream_hourly_delta(spark: SparkSession, root: str, target: str | None = Non
     return telemetry_stream.stream_hourly_delta(
         spark, source, Lake(spark, root).machines,
         target or f"{base}/table", checkpoint or f"{base}/checkpoint", pattern=pattern)
+
+
+# -- the monthly job -------------------------------------------------------------
+def monthly_refresh(spark: SparkSession, root: str, out: str | None = None,
+                    as_of: dt.date = C.DEFAULT_AS_OF, start: dt.date = C.DEFAULT_START_MONTH) -> DataFrame:
+    """Whole monthly job into ``out`` (a fresh folder under the shared folder by default)."""
+    return refresh.monthly_refresh(spark, root, out or scratch_path(spark, "monthly-refresh"), as_of, start)
+
+
+def restate_period(spark: SparkSession, root: str, out: str | None = None, year: int = 2023,
+                   as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Restate one past year (and next year's constant-price metrics) into ``out``."""
+    return refresh.restate_period(spark, root, out or scratch_path(spark, "restatement"), year, as_of)
