@@ -469,3 +469,55 @@ def restate_period(spark: SparkSession, root: str, out: str | None = None, year:
                    as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
     """Restate one past year (and next year's constant-price metrics) into ``out``."""
     return refresh.restate_period(spark, root, out or scratch_path(spark, "restatement"), year, as_of)
+
+
+def _chosen(spark: SparkSession, root: str):
+    f, preds, metrics = _metrics(spark, root)
+    best = f.lake.memo("best", lambda: forecast.select_best_model(metrics))
+    models = {"stepwise": f.lake.memo("m_step", None), "lasso": f.lake.memo("m_lasso", None)}
+    return f, preds, metrics, best, models
+
+
+def score_baseline(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly baseline per plant and load from each series' chosen model."""
+    f, _, _, best, models = _chosen(spark, root)
+    return forecast.score_baseline(_features(spark, root)[3], best, models)
+
+
+def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:
+    f, _, metrics, best, models = _chosen(spark, root)
+    _, ft, bp, _, _ = _features(spark, root)
+    return forecast.recursive_forecast(ft, bp, best, models, metrics)
+
+
+def annual_outlook(spark: SparkSession, root: str) -> DataFrame:
+    f, _, metrics, best, models = _chosen(spark, root)
+    _, ft, bp, _, _ = _features(spark, root)
+    fc = forecast.recursive_forecast(ft, bp, best, models, metrics)
+    return forecast.annual_outlook(ft, f.indicator(C.IND_DORM_ELECTRICITY), fc)
+
+
+def retrain_decision(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain unless the chosen model's recent error is below its validated error."""
+    f, preds, metrics, best, _ = _chosen(spark, root)
+    stored = metrics.join(best, ["plant", "target", "model"], "left_semi").select("plant", "target", "mape")
+    return forecast.retrain_decision(forecast.recent_error(preds, best), stored)
+
+
+def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, lif, split = _features(spark, root)
+    return forecast.fit_pooled_trees(lif, split, "forest")
+
+
+def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, lif, split = _features(spark, root)
+    return forecast.fit_pooled_trees(lif, split, "boosted")
+
+
+def fit_kernel(spark: SparkSession, root: str) -> DataFrame:
+    _, _, _, lif, split = _features(spark, root)
+    return forecast.fit_kernel(lif, split)
+
+
+def fit_stack(spark: SparkSession, root: str) -> DataFrame:
+    return forecast.fit_stack(_metrics(spark, root)[1])

@@ -117,23 +117,35 @@ def lag_interaction_features(features: DataFrame, breakpoint: DataFrame) -> Data
         base = base.withColumn(f"_lag_{t}", F.when(F.col("_prev_ok"), F.lag(t, 1).over(w)))
     out = None
     for t in TARGETS:
-        names = ["lag1"] + ([f"{CROSS_LAG[t]}_lag1"] if t in CROSS_LAG else []) + [*DRIVERS, "flag"]
-        values = {"lag1": F.col(f"_lag_{t}")}
-        if t in CROSS_LAG:
-            values[f"{CROSS_LAG[t]}_lag1"] = F.col(f"_lag_{CROSS_LAG[t]}")
-        for d in DRIVERS:
-            values[d] = F.col(d)
-        values["flag"] = F.col("flag")
-        for a_, b_ in combinations(names, 2):
-            values[f"{a_}*{b_}"] = values[a_] * values[b_]
-        feats = F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v.cast("double"))])
+        cross = F.col(f"_lag_{CROSS_LAG[t]}") if t in CROSS_LAG else None
         part = (base.where(F.col(f"_lag_{t}") > 0)
                 .select("plant", F.lit(t).alias("target"), "period_start",
-                        F.col(t).cast("double").alias("y"), feats.alias("features")))
+                        F.col(t).cast("double").alias("y"),
+                        feature_map(t, F.col(f"_lag_{t}"), cross).alias("features")))
         out = part if out is None else out.unionByName(part)
     return out
 
 
+def feature_names(target: str) -> list[str]:
+    """Names of a target's features, in a fixed order."""
+    names = ["lag1"] + ([f"{CROSS_LAG[target]}_lag1"] if target in CROSS_LAG else []) + [*DRIVERS, "flag"]
+    return names + [f"{a_}*{b_}" for a_, b_ in combinations(names, 2)]
+
+
+def feature_map(target: str, lag1, cross_lag=None):
+    """Map of feature name -> value from the lag columns and the driver columns."""
+    names = ["lag1"] + ([f"{CROSS_LAG[target]}_lag1"] if target in CROSS_LAG else []) + [*DRIVERS, "flag"]
+    values = {"lag1": lag1}
+    if target in CROSS_LAG:
+        values[f"{CROSS_LAG[target]}_lag1"] = cross_lag
+    for d in DRIVERS:
+        values[d] = F.col(d)
+    values["flag"] = F.col("flag")
+    for a_, b_ in combinations(names, 2):
+        values[f"{a_}*{b_}"] = values[a_] * values[b_]
+    return F.create_map(*[x for k, v in values.items() for x in (F.lit(k), v.cast("double"))])
+
+
 def chronological_split(features: DataFrame, p: float = 0.8, p_plants=(), p_other: float = 0.85) -> DataFrame:
     """First round-half-even(n x p) rows of each series train, the rest validate."""
     w = Window.partitionBy("plant", "target").orderBy("period_start")
@@ -300,3 +312,165 @@ def feature_drift(features: DataFrame, split_month: dt.date, columns=DRIVERS, bi
         return F.when(F.col(x) > 0, F.col(x) * F.log2(F.col(x) / F.col("m"))).otherwise(F.lit(0.0))
     js = shares.groupBy("plant", "feature").agg((0.5 * F.sum(term("p")) + 0.5 * F.sum(term("q"))).alias("js"))
     return js.select("plant", "feature", "js", (F.col("js") > threshold).alias("drift"))
+
+
+def chosen_coefficients(best: DataFrame, models: dict) -> DataFrame:
+    """Model rows of each series' chosen model."""
+    out = None
+    for name, coefs in models.items():
+        part = coefs.withColumn("model", F.lit(name))
+        out = part if out is None else out.unionByName(part)
+    return out.join(best, ["plant", "target", "model"], "left_semi")
+
+
+def score_baseline(features: DataFrame, best: DataFrame, models: dict) -> DataFrame:
+    """Every month scored from last month's actuals with the chosen model, one column per target."""
+    coefs = chosen_coefficients(best, models)
+    preds = score(features, coefs.drop("model"), "chosen")
+    return (preds.groupBy("plant", "period_start")
+            .agg(*[F.max(F.when(F.col("target") == t, F.col("yhat"))).alias(t) for t in TARGETS]))
+
+
+def recursive_forecast(ft: DataFrame, breakpoint: DataFrame, best: DataFrame, models: dict,
+                       metrics: DataFrame) -> DataFrame:
+    """November from October actuals, then December from November's forecast.
+
+    Uses each plant's latest October with loads; the factory total is
+    adjusted by the chosen model's training bias.
+    """
+    coefs = chosen_coefficients(best, models)
+    bias = metrics.join(best, ["plant", "target", "model"], "left_semi").select("plant", "target", "bias")
+    base = ft.join(breakpoint.select("plant", "period_start", "flag"), ["plant", "period_start"], "left")
+    octo = (base.where((F.month("period_start") == 10) & F.col("factory").isNotNull())
+            .groupBy("plant").agg(F.max("period_start").alias("oct")))
+    rows = base.join(octo, "plant")
+    actual = rows.where(F.col("period_start") == F.col("oct")).select(
+        "plant", *[F.col(t).alias(f"{t}_act") for t in TARGETS])
+
+    def predict(month_rows: DataFrame, lags: DataFrame, suffix: str, period_offset: int) -> DataFrame:
+        step = month_rows.where(F.col("period_start") == F.add_months("oct", period_offset)).join(lags, "plant")
+        out = None
+        for t in TARGETS:
+            cross = F.col(f"{CROSS_LAG[t]}_{suffix}") if t in CROSS_LAG else None
+            part = step.select("plant", F.lit(t).alias("target"), "period_start", F.lit(None).cast("double").alias("y"),
+                               feature_map(t, F.col(f"{t}_{suffix}"), cross).alias("features"))
+            out = part if out is None else out.unionByName(part)
+        scored = score(out, coefs.drop("model"), "chosen")
+        adj = scored.join(bias, ["plant", "target"], "left").withColumn(
+            "yhat", F.when(F.col("target") == "factory", F.col("yhat") * (1 + F.coalesce(F.col("bias"), F.lit(0.0))))
+            .otherwise(F.col("yhat")))
+        return adj.select("plant", "target", "period_start", F.col("yhat").alias("forecast"))
+
+    nov = predict(rows, actual, "act", 1)
+    nov_wide = nov.groupBy("plant").agg(*[F.max(F.when(F.col("target") == t, F.col("forecast"))).alias(f"{t}_nov")
+                                          for t in TARGETS])
+    dec = predict(rows, nov_wide, "nov", 2)
+    return nov.unionByName(dec)
+
+
+def annual_outlook(ft: DataFrame, dorm: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Ten actual months + 12 x mean dormitory month + the Nov and Dec forecasts.
+
+    Only plant-years with exactly ten January-October factory rows.
+    """
+    jan_oct = ft.where((F.month("period_start") <= 10) & F.col("factory").isNotNull()).withColumn(
+        "year", F.year("period_start"))
+    years = jan_oct.groupBy("plant", "year").agg(F.count("*").alias("n"), F.sum("factory").alias("actual"))
+    d = (dorm.where(F.month("period_start") <= 10).groupBy("plant", F.year("period_start").alias("year"))
+         .agg(F.sum("amount").alias("dorm")))
+    fc = (forecasts.where(F.col("target") == "factory")
+          .groupBy("plant", F.year("period_start").alias("year")).agg(F.sum("forecast").alias("fc")))
+    j = years.where(F.col("n") == 10).join(d, ["plant", "year"], "left").join(fc, ["plant", "year"], "left")
+    outlook = F.col("actual") + 12 * F.coalesce(F.col("dorm"), F.lit(0.0)) / 10 + F.coalesce(F.col("fc"), F.lit(0.0))
+    return j.select("plant", F.col("year").cast("int").alias("year"), outlook.alias("outlook"))
+
+
+def recent_error(preds: DataFrame, best: DataFrame, months: int = 3) -> DataFrame:
+    """MAPE of each series' chosen model over its latest ``months`` rows."""
+    p = preds.join(best, ["plant", "target", "model"], "left_semi").where(F.col("y") != 0)
+    w = Window.partitionBy("plant", "target").orderBy(F.col("period_start").desc())
+    recent = p.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= months)
+    return recent.groupBy("plant", "target").agg(F.avg(F.abs(F.col("y") - F.col("yhat")) / F.col("y")).alias("mape"))
+
+
+def _pooled_vectors(features: DataFrame, split: DataFrame, target: str):
+    from pyspark.ml.functions import array_to_vector
+    names = feature_names(target)
+    rows = (features.where(F.col("target") == target).join(split, ["plant", "target", "period_start"])
+            .where((F.col("split") == "train") & F.col("y").isNotNull()))
+    vec = F.array(*[F.coalesce(F.col("features")[n], F.lit(0.0)) for n in names])
+    return rows.select("plant", "period_start", "y", array_to_vector(vec).alias("x")), names
+
+
+def fit_pooled_trees(features: DataFrame, split: DataFrame, kind: str, seed: int = 100,
+                     trees: int = 1000, depth: int = 6, rate: float = 0.2, rounds: int = 200) -> DataFrame:
+    """Tree ensemble per target pooled over plants, refitted on its important features.
+
+    ``kind`` 'forest' (MLlib random forest) or 'boosted' (MLlib gradient-
+    boosted trees).  Returns target, feature, importance of the refit.
+    """
+    from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+    spark = features.sparkSession
+    out = []
+    for t in TARGETS:
+        data, names = _pooled_vectors(features, split, t)
+        if data.isEmpty():
+            continue
+
+        def model():
+            if kind == "forest":
+                return RandomForestRegressor(featuresCol="x", labelCol="y", numTrees=trees, seed=seed)
+            return GBTRegressor(featuresCol="x", labelCol="y", maxDepth=depth, stepSize=rate, maxIter=rounds,
+                                seed=seed)
+        first = model().fit(data)
+        imp = first.featureImportances.toArray()
+        keep = [i for i, v in enumerate(imp) if v >= imp.mean() and v > 0] or list(range(len(names)))
+        from pyspark.ml.functions import vector_to_array
+        sub = data.select("y", array_to_vector(F.array(*[vector_to_array("x")[i] for i in keep])).alias("x"))
+        refit = model().fit(sub)
+        imp2 = refit.featureImportances.toArray()
+        out += [(t, names[i], float(imp2[j])) for j, i in enumerate(keep)]
+    return spark.createDataFrame(out, "target string, feature string, importance double")
+
+
+def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    plant, target = key
+    X, y, names = _series_matrix(pdf)
+    if len(y) < 3 or not names:
+        return pd.DataFrame(columns=["plant", "target", "n_features", "train_mape"])
+    mu, sd = X.mean(axis=0), X.std(axis=0)
+    sd[sd == 0] = 1.0
+    Z = (X - mu) / sd
+    corr = np.nan_to_num(np.abs([np.corrcoef(Z[:, j], y)[0, 1] if Z[:, j].std() > 0 else 0 for j in range(Z.shape[1])]))
+    top = np.argsort(-corr)[: max(1, Z.shape[1] // 2)]
+    Zt = Z[:, top]
+    dual = stats.rbf_kernel_ridge(Zt, y, gamma=0.001)
+    fit = stats.rbf_predict(Zt, dual, Zt, gamma=0.001)
+    ok = y != 0
+    mape = float(np.mean(np.abs(y[ok] - fit[ok]) / np.abs(y[ok]))) if ok.any() else float("nan")
+    return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [len(top)], "train_mape": [mape]})
+
+
+def fit_kernel(features: DataFrame, split: DataFrame) -> DataFrame:
+    """Per-series RBF kernel ridge on standardised features, refitted on the
+    features most correlated with the target; reports the training MAPE."""
+    schema = "plant string, target string, n_features int, train_mape double"
+    return _long_train(features, split).groupBy("plant", "target").applyInPandas(_kernel_group, schema)
+
+
+def _stack_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    plant, target = key
+    wide = pdf.pivot_table(index=["period_start", "y"], columns="model", values="yhat").reset_index().dropna()
+    models = [c for c in wide.columns if c not in ("period_start", "y")]
+    if len(wide) <= len(models):
+        return pd.DataFrame(columns=["plant", "target", "term", "weight"])
+    X = np.column_stack([np.ones(len(wide)), wide[models].to_numpy(dtype=float)])
+    w, *_ = np.linalg.lstsq(X, wide["y"].to_numpy(dtype=float), rcond=None)
+    return pd.DataFrame({"plant": plant, "target": target, "term": ["intercept", *models], "weight": w})
+
+
+def fit_stack(preds: DataFrame) -> DataFrame:
+    """Linear model with intercept over the base models' training predictions, per series."""
+    train = preds.where(F.col("split") == "train").select("plant", "target", "model", "period_start", "y", "yhat")
+    return train.groupBy("plant", "target").applyInPandas(
+        _stack_group, "plant string, target string, term string, weight double")
