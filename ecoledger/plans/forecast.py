@@ -14,6 +14,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,7 @@ from .. import config as C
 from ..functions import stats
 from ..functions.periods import lit_date
 from ..operators.rollup import plant_level
+from ..session import materialize
 from ..sources.payloads import ingest_weather
 from . import kpis
 from .facts import Facts
@@ -393,12 +395,10 @@ def recent_error(preds: DataFrame, best: DataFrame, months: int = 3) -> DataFram
     return recent.groupBy("plant", "target").agg(F.avg(F.abs(F.col("y") - F.col("yhat")) / F.col("y")).alias("mape"))
 
 
-def _pooled_vectors(features: DataFrame, split: DataFrame, target: str):
-    from pyspark.ml.functions import array_to_vector
+def _pooled_vectors(train: DataFrame, target: str):
     names = feature_names(target)
-    rows = (features.where(F.col("target") == target).join(split, ["plant", "target", "period_start"])
-            .where((F.col("split") == "train") & F.col("y").isNotNull()))
     vec = F.array(*[F.coalesce(F.col("features")[n], F.lit(0.0)) for n in names])
+    rows = train.where(F.col("target") == target)
     return rows.select("plant", "period_start", "y", array_to_vector(vec).alias("x")), names
 
 
@@ -408,28 +408,34 @@ def fit_pooled_trees(features: DataFrame, split: DataFrame, kind: str, seed: int
 
     ``kind`` 'forest' (MLlib random forest) or 'boosted' (MLlib gradient-
     boosted trees).  Returns target, feature, importance of the refit.
+    The training rows are checkpointed once, and the four targets are
+    fitted as concurrent Spark jobs, so the many small boosting stages
+    of one target overlap with those of the others.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
     spark = features.sparkSession
-    out = []
-    for t in TARGETS:
-        data, names = _pooled_vectors(features, split, t)
+    train = materialize(features.join(split.where(F.col("split") == "train"), ["plant", "target", "period_start"])
+                        .where(F.col("y").isNotNull()).select("plant", "target", "period_start", "y", "features"))
+
+    def model():
+        if kind == "forest":
+            return RandomForestRegressor(featuresCol="x", labelCol="y", numTrees=trees, seed=seed)
+        return GBTRegressor(featuresCol="x", labelCol="y", maxDepth=depth, stepSize=rate, maxIter=rounds, seed=seed)
+
+    def fit_target(t: str) -> list:
+        data, names = _pooled_vectors(train, t)
         if data.isEmpty():
-            continue
-
-        def model():
-            if kind == "forest":
-                return RandomForestRegressor(featuresCol="x", labelCol="y", numTrees=trees, seed=seed)
-            return GBTRegressor(featuresCol="x", labelCol="y", maxDepth=depth, stepSize=rate, maxIter=rounds,
-                                seed=seed)
-        first = model().fit(data)
-        imp = first.featureImportances.toArray()
+            return []
+        imp = model().fit(data).featureImportances.toArray()
         keep = [i for i, v in enumerate(imp) if v >= imp.mean() and v > 0] or list(range(len(names)))
-        from pyspark.ml.functions import vector_to_array
         sub = data.select("y", array_to_vector(F.array(*[vector_to_array("x")[i] for i in keep])).alias("x"))
-        refit = model().fit(sub)
-        imp2 = refit.featureImportances.toArray()
-        out += [(t, names[i], float(imp2[j])) for j, i in enumerate(keep)]
+        imp2 = model().fit(sub).featureImportances.toArray()
+        return [(t, names[i], float(imp2[j])) for j, i in enumerate(keep)]
+
+    with ThreadPoolExecutor(len(TARGETS)) as pool:
+        out = [row for rows in pool.map(fit_target, TARGETS) for row in rows]
     return spark.createDataFrame(out, "target string, feature string, importance double")
 
 
