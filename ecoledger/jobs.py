@@ -17,7 +17,7 @@ from . import config as C
 from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
-from .plans import (allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile,
+from .plans import (advice, allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile,
                     refresh, staging)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, workbooks
@@ -293,6 +293,37 @@ def history_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT
     return equipment.history_retention(eff, snapshots, as_of)
 
 
+def _advice(spark: SparkSession, root: str):
+    lake, _, _, _, hours = _equipment(spark, root)
+    model = lake.memo("eer_model", lambda: advice.eer_model(hours))
+    return lake, hours, model
+
+
+def replacement_advice(spark: SparkSession, root: str, price_per_kw: float = advice.DEFAULT_PRICE_PER_KW) -> DataFrame:
+    """Replace, service or keep per installed machine and catalogue candidate."""
+    lake, hours, model = _advice(spark, root)
+    return advice.replacement_advice(hours, lake.machines, model, price_per_kw=price_per_kw)
+
+
+def efficiency_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Capped hourly predicted eer and payback with machine and peer medians."""
+    lake, hours, model = _advice(spark, root)
+    adv = advice.replacement_advice(hours, lake.machines, model)
+    return advice.efficiency_summary(hours, model, adv, equipment.backup_machine(hours, lake.machines))
+
+
+def service_curve_dynamic(spark: SparkSession, root: str) -> DataFrame:
+    """Service-timing curve from observed loss against predicted efficiency."""
+    lake, hours, model = _advice(spark, root)
+    return advice.service_curve_dynamic(hours, lake.machines, lake.services, model)
+
+
+def daily_efficiency_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Daily actual and predicted eer from 30 days before each service."""
+    lake, hours, model = _advice(spark, root)
+    return advice.daily_efficiency_trend(hours, lake.services, model)
+
+
 # -- adjustments and configuration -------------------------------------------
 def roll_forward_config(spark: SparkSession, root: str, year: int = C.DEFAULT_AS_OF.year) -> DataFrame:
     """Yearly configuration with ``year``'s settings copied into the next year where missing."""

@@ -43,3 +43,26 @@ def zip_payload_arrays(payloads: DataFrame, key_cols, time_col: str, value_col:
     """Zip parallel arrays of times and values into one row per element."""
     zipped = F.inline(F.arrays_zip(F.col(time_col).alias("t"), F.col(value_col).alias("v")))
     return payloads.select(*key_cols, zipped)
+
+
+def zip_json_arrays(payloads: DataFrame, key_cols, json_col: str = "payload", time_field: str = "datetime",
+                    value_field: str = "actual", until=None) -> DataFrame:
+    """Landed JSON payloads holding parallel arrays -> one row per element.
+
+    Each payload is a JSON object with a ``time_field`` array of ISO date
+    or timestamp texts and a ``value_field`` array of numbers of the same
+    length (solar inverter exports and weather-station logs land this
+    way).  Rows keep ``key_cols`` and get ``time`` (timestamp) and
+    ``value`` (double); unreadable payloads give no rows, a missing value
+    gives a null ``value``.  With ``until`` (a date), only elements before
+    the first day of the month after ``until`` are kept.
+    """
+    schema = f"struct<`{time_field}`: array<string>, `{value_field}`: array<double>>"
+    parsed = payloads.select(*key_cols, F.from_json(F.col(json_col), schema).alias("_p"))
+    rows = zip_payload_arrays(parsed.select(*key_cols, F.col(f"_p.`{time_field}`").alias("_t"),
+                                            F.col(f"_p.`{value_field}`").alias("_v")), key_cols, "_t", "_v")
+    out = rows.select(*key_cols, F.try_to_timestamp(F.col("t")).alias("time"), F.col("v").cast("double").alias("value"))
+    out = out.where(F.col("time").isNotNull())
+    if until is not None:
+        out = out.where(F.col("time") < F.add_months(F.trunc(F.lit(until).cast("date"), "month"), 1).cast("timestamp"))
+    return out
