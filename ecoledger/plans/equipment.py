@@ -337,3 +337,55 @@ def history_retention(detail: DataFrame, snapshots: DataFrame | None, as_of: dt.
     keep = ((F.col("snapshot") >= F.coalesce(F.col("_second"), F.col("_newest")))
             & (F.col("hour_start") >= F.date_sub(F.col("_newest"), keep_days).cast("timestamp")))
     return j.where(keep).select("snapshot", "machine_uid", "hour_start")
+
+
+# The telemetry reductions stated as SQL over the raw ``telemetry`` and
+# ``machines`` tables; the tests run them on an independent engine and
+# compare.  Local hours are UTC+8 (28,800,000 ms).
+CLEAN_TELEMETRY_SQL = """
+SELECT device_id, channel, evt_ms, make_timestamp(evt_ms * 1000) AS event_time, value, received_at, building
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY device_id, channel, evt_ms ORDER BY received_at, value DESC) AS pick
+  FROM telemetry WHERE value IS NOT NULL AND value >= 0
+) WHERE pick = 1
+"""
+
+_ROLE_HOURS = f"""
+WITH clean AS ({CLEAN_TELEMETRY_SQL}), roles AS (
+  SELECT DISTINCT machine_uid, energy_meter AS device_id, 'energy' AS channel FROM machines WHERE energy_meter IS NOT NULL
+  UNION SELECT DISTINCT machine_uid, flow_meter, 'flow' FROM machines WHERE flow_meter IS NOT NULL
+  UNION SELECT DISTINCT machine_uid, state_device, 'pressure' FROM machines WHERE state_device IS NOT NULL
+  UNION SELECT DISTINCT machine_uid, state_device, 'temperature' FROM machines WHERE state_device IS NOT NULL
+  UNION SELECT DISTINCT machine_uid, state_device, 'runtime' FROM machines WHERE state_device IS NOT NULL
+), readings AS (
+  SELECT r.machine_uid, date_trunc('hour', make_timestamp((c.evt_ms + 28800000) * 1000)) AS hour_start,
+         c.channel, c.value
+  FROM clean c JOIN roles r ON c.device_id = r.device_id AND c.channel = r.channel
+)"""
+
+HOURLY_MACHINE_STATE_SQL = _ROLE_HOURS + """
+SELECT machine_uid, hour_start,
+       avg(value) FILTER (WHERE channel = 'pressure') AS pressure,
+       avg(value) FILTER (WHERE channel = 'temperature') AS temperature,
+       max(value) FILTER (WHERE channel = 'runtime') - min(value) FILTER (WHERE channel = 'runtime') AS runtime
+FROM readings WHERE channel IN ('pressure', 'temperature', 'runtime')
+GROUP BY machine_uid, hour_start
+"""
+
+HOURLY_METER_DELTA_SQL = _ROLE_HOURS + """
+SELECT machine_uid, hour_start,
+       max(value) FILTER (WHERE channel = 'energy') - min(value) FILTER (WHERE channel = 'energy') AS energy,
+       max(value) FILTER (WHERE channel = 'flow') - min(value) FILTER (WHERE channel = 'flow') AS flow
+FROM readings WHERE channel IN ('energy', 'flow')
+GROUP BY machine_uid, hour_start
+"""
+
+MACHINE_EFFICIENCY_SQL = f"""
+WITH state AS ({HOURLY_MACHINE_STATE_SQL}), delta AS ({HOURLY_METER_DELTA_SQL})
+SELECT d.machine_uid, d.hour_start, m.building, d.energy, d.flow, s.pressure, s.temperature, s.runtime,
+       d.flow / CASE WHEN d.energy = 0 THEN 0.01 ELSE d.energy END AS eer,
+       (d.flow / CASE WHEN d.energy = 0 THEN 0.01 ELSE d.energy END) / NULLIF(m.flow_r * 60 / NULLIF(m.power_r, 0), 0) AS per,
+       m.power_r
+FROM delta d JOIN state s USING (machine_uid, hour_start) JOIN machines m USING (machine_uid)
+WHERE d.energy IS NOT NULL AND d.flow IS NOT NULL
+"""

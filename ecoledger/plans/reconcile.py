@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .. import config as C
 from ..config import SOURCE_RANK
 from ..functions.periods import add_months, lit_date, month_floor
 from ..operators.latest import pick_max
@@ -72,3 +73,11 @@ def latest_config_year(yearly_config: DataFrame) -> DataFrame:
 
 def pick_latest_config(yearly_config: DataFrame) -> DataFrame:
     return pick_max(yearly_config, ["site", "kind"], ["year"], ["amount", "unit", "target_desc", "base_year"])
+
+
+# Project expiry at the default as-of day stated as SQL over ``saving_projects``.
+EXPIRED_PROJECTS_SQL = f"""
+SELECT project_id, plant,
+       make_date(year, month, 1) + INTERVAL 13 MONTH < DATE '{month_floor(C.DEFAULT_AS_OF).isoformat()}' AS expired
+FROM saving_projects
+"""

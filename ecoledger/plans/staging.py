@@ -16,6 +16,7 @@ from ..operators.latest import table_max_rows
 from ..operators.rollup import stage, year_to_month
 from ..functions.periods import period_from_compact
 from . import headcount
+from ..sources.meters import DAILY_METERS_SQL
 from .facts import Facts
 
 
@@ -137,3 +138,17 @@ def month_to_date(f: Facts) -> DataFrame:
     w = (Window.partitionBy("plant", F.trunc("day", "month")).orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return daily.select("plant", "day", "amount", F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(w).alias("mtd"))
+
+
+# Month-to-date electricity stated as SQL over the raw ``daily_meter`` table.
+MONTH_TO_DATE_SQL = f"""
+WITH meters AS ({DAILY_METERS_SQL}), daily AS (
+  SELECT plant, day, sum(power) / 1000 AS amount
+  FROM meters WHERE consumetype = '{C.METER_ELECTRICITY}' AND plant IS NOT NULL
+  GROUP BY plant, day
+)
+SELECT plant, day, amount,
+       sum(coalesce(amount, 0)) OVER (PARTITION BY plant, date_trunc('month', day) ORDER BY day
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd
+FROM daily
+"""

@@ -54,3 +54,23 @@ def calendar_month_sums(daily: DataFrame, kind: str) -> DataFrame:
     """Calendar-month sums of one kind for plant meters: plant, period_start, amount."""
     return (billing_cycle_sum(daily.where((F.col("consumetype") == kind) & F.col("plant").isNotNull()))
             .groupBy("plant", "period_start").agg(F.sum("amount").alias("amount")))
+
+
+# The same cleaning stated as SQL over the raw ``daily_meter`` table; the
+# tests run it on an independent engine and compare.
+DAILY_METERS_SQL = """
+WITH parsed AS (
+  SELECT site, plant, consumetype, batch_id, power,
+         CAST(CASE WHEN regexp_full_match(datadate, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(datadate, '%Y-%m-%d')
+                   WHEN regexp_full_match(datadate, '[0-9]{8}') THEN try_strptime(datadate, '%Y%m%d')
+                   WHEN regexp_full_match(datadate, '[0-9]{4}/[0-9]{2}/[0-9]{2}') THEN try_strptime(datadate, '%Y/%m/%d')
+              END AS DATE) AS day
+  FROM daily_meter
+), newest AS (
+  SELECT *, max(batch_id) OVER (PARTITION BY site, plant, consumetype, day) AS top_batch
+  FROM parsed WHERE day IS NOT NULL
+)
+SELECT site, plant, consumetype, day, max(power) AS power, max(batch_id) AS batch_id
+FROM newest WHERE batch_id = top_batch
+GROUP BY site, plant, consumetype, day
+"""
