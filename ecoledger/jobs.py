@@ -299,6 +299,12 @@ def _advice(spark: SparkSession, root: str):
     return lake, hours, model
 
 
+def machine_model_score(spark: SparkSession, root: str) -> DataFrame:
+    """Per-machine efficiency model with its R-squared and MAPE."""
+    _, hours, model = _advice(spark, root)
+    return advice.machine_model_score(hours, model)
+
+
 def replacement_advice(spark: SparkSession, root: str, price_per_kw: float = advice.DEFAULT_PRICE_PER_KW) -> DataFrame:
     """Replace, service or keep per installed machine and catalogue candidate."""
     lake, hours, model = _advice(spark, root)
