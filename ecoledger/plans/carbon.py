@@ -97,3 +97,17 @@ def scope1_allocate(f: Facts, scope2: DataFrame | None = None) -> DataFrame:
                      (F.col("site_tonnes") * F.col("s2") / F.col("site_s2")).alias("amount")))
     return (direct.select("plant", "period_start", "amount").unionByName(split)
             .groupBy("plant", "period_start").agg(F.sum("amount").alias("tonnes")))
+
+
+# Plant emission factors stated as SQL over ``yearly_config`` and ``plant_mapping``.
+EMISSION_FACTORS_SQL = """
+WITH f AS (SELECT DISTINCT site, year, amount FROM yearly_config WHERE kind = 'emission_factor'),
+plants AS (SELECT DISTINCT plant_name AS plant, site FROM plant_mapping),
+own AS (SELECT p.plant, f.year, max(f.amount) AS amount
+        FROM (SELECT DISTINCT plant FROM plants) p JOIN f ON f.site = p.plant GROUP BY p.plant, f.year),
+inherited AS (SELECT p.plant, f.year, max(f.amount) AS amount FROM plants p JOIN f ON f.site = p.site
+              GROUP BY p.plant, f.year)
+SELECT plant, year, coalesce(own.amount, inherited.amount) AS factor
+FROM own FULL OUTER JOIN inherited USING (plant, year)
+WHERE coalesce(own.amount, inherited.amount) <> 0
+"""

@@ -389,3 +389,56 @@ SELECT d.machine_uid, d.hour_start, m.building, d.energy, d.flow, s.pressure, s.
 FROM delta d JOIN state s USING (machine_uid, hour_start) JOIN machines m USING (machine_uid)
 WHERE d.energy IS NOT NULL AND d.flow IS NOT NULL
 """
+
+CLEAN_MACHINE_HOURS_SQL = f"""
+SELECT machine_uid, hour_start, energy, flow, eer, pressure, temperature, runtime
+FROM ({MACHINE_EFFICIENCY_SQL}) WHERE flow <> 0
+"""
+
+MACHINE_UTILISATION_SQL = f"""
+WITH hours AS ({CLEAN_MACHINE_HOURS_SQL}),
+h AS (SELECT hours.*, m.building FROM hours JOIN machines m USING (machine_uid)),
+span AS (SELECT building, date_diff('day', min(CAST(hour_start AS DATE)), max(CAST(hour_start AS DATE))) + 1 AS span_days
+         FROM h GROUP BY building),
+per AS (SELECT machine_uid, building, count(*) AS n, count(*) FILTER (WHERE energy <> 0) AS running
+        FROM h GROUP BY machine_uid, building)
+SELECT machine_uid, CAST(running AS DOUBLE) / n AS run_rate,
+       CAST(round_even(7200 * CAST(running AS DOUBLE) / n, 0) AS BIGINT) AS predicted_hours,
+       running > 15 AS active, CAST(running AS DOUBLE) / span_days * 365 AS year_runtime
+FROM per JOIN span USING (building)
+"""
+
+_SERVICE_HOURS = f"""
+WITH hours AS ({CLEAN_MACHINE_HOURS_SQL}),
+s AS (SELECT DISTINCT service_id, machine_uid, last_maintain_time AS svc, maintain_hour, maintain_cost FROM services),
+rows AS (
+  SELECT s.service_id, s.svc, s.maintain_hour, s.maintain_cost, m.power_r, h.hour_start,
+         h.hour_start < CAST(s.svc AS TIMESTAMP) AS before, h.flow / NULLIF(m.power_r, 0) AS ratio_b,
+         h.eer, h.pressure, h.temperature, h.runtime
+  FROM s JOIN hours h USING (machine_uid) JOIN machines m USING (machine_uid)
+)"""
+
+SERVICE_WINDOWS_SQL = _SERVICE_HOURS + """,
+r AS (SELECT *, CASE WHEN before THEN ratio_b ELSE eer END AS ratio FROM rows
+      WHERE hour_start >= CAST(svc - INTERVAL 180 DAY AS TIMESTAMP)
+        AND hour_start < CAST(svc + INTERVAL 181 DAY AS TIMESTAMP))
+SELECT service_id, CAST(hour_start AS DATE) AS day, CASE WHEN before THEN 'before' ELSE 'after' END AS side,
+       median(ratio) AS ratio, avg(pressure) AS pressure, avg(temperature) AS temperature, max(runtime) AS runtime
+FROM r WHERE ratio > 0 AND ratio < 15
+GROUP BY service_id, CAST(hour_start AS DATE), before
+"""
+
+SERVICE_UPLIFT_SQL = _SERVICE_HOURS + f""",
+agg AS (
+  SELECT service_id, maintain_hour, power_r,
+         avg(ratio_b) FILTER (WHERE before AND ratio_b > 0 AND ratio_b < 15) AS before,
+         quantile_cont(eer, 0.9) FILTER (WHERE NOT before AND eer > 0 AND eer < 15) AS after
+  FROM rows
+  WHERE maintain_cost >= 0
+    AND hour_start >= CAST(svc - INTERVAL 35 DAY AS TIMESTAMP) AND hour_start < CAST(svc + INTERVAL 20 DAY AS TIMESTAMP)
+  GROUP BY service_id, maintain_hour, power_r
+)
+SELECT service_id, before, after, after - before AS gain,
+       power_r * {C.ENERGY_PRICE} * (after - before) * maintain_hour / NULLIF(before, 0) AS benefit
+FROM agg WHERE after - before > 0
+"""

@@ -67,3 +67,14 @@ def pooled_headcount(monthly: DataFrame) -> DataFrame:
                  .join(pool, ["site", "period_start"], "left")
                  .withColumn("amount", F.col("headcount") + F.coalesce(F.col("pool") * share, F.lit(0.0))))
     return allocated.select("plant", "period_start", "amount")
+
+
+# The newest snapshot's headcount stated as SQL over the raw ``employees``.
+HEADCOUNT_SNAPSHOT_SQL = """
+WITH e AS (SELECT * FROM employees
+           WHERE batch_id = (SELECT max(batch_id) FROM employees) AND termination_dt IS NULL)
+SELECT site, plant, CAST(strptime(CAST(batch_id AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+       count(DISTINCT emplid) FILTER (WHERE substr(labor_type, 2, 1) = '1') AS dl,
+       count(DISTINCT emplid) FILTER (WHERE labor_type IS NULL OR substr(labor_type, 2, 1) <> '1') AS idl
+FROM e GROUP BY site, plant, batch_id
+"""

@@ -67,3 +67,32 @@ def indicator_amounts(facts: DataFrame, ids) -> DataFrame:
     ids = [ids] if isinstance(ids, int) else list(ids)
     return facts.where(F.col("indicatorid").isin(ids)).select(
         "plant", "period_start", "indicatorid", "amount")
+
+
+# Month and value parsing stated as SQL over the raw ``indicator_feed``.
+_TRIMMED = r"regexp_replace({0}, '^[\s 　]+|[\s 　]+$', '', 'g')"
+
+PARSE_PERIOD_SQL = f"""
+WITH d AS (SELECT DISTINCT indicatoryear, indicatormonth, {_TRIMMED.format('indicatormonth')} AS t FROM indicator_feed),
+p AS (
+  SELECT indicatoryear, indicatormonth,
+         CASE WHEN regexp_full_match(t, '[Mm]?[0-9]{{1,2}}') THEN indicatoryear
+              WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}') THEN CAST(substr(t, 1, 4) AS INTEGER) END AS y,
+         CASE WHEN regexp_full_match(t, '[0-9]{{1,2}}') THEN CAST(t AS INTEGER)
+              WHEN regexp_full_match(t, '[Mm][0-9]{{1,2}}') THEN CAST(substr(t, 2) AS INTEGER)
+              WHEN regexp_full_match(t, '[0-9]{{4}}-[0-9]{{2}}') THEN CAST(substr(t, 6, 2) AS INTEGER) END AS m
+  FROM d
+)
+SELECT indicatoryear, indicatormonth, CASE WHEN m BETWEEN 1 AND 12 THEN make_date(y, m, 1) END AS period_start
+FROM p
+"""
+
+LENIENT_NUMBER_SQL = f"""
+WITH d AS (SELECT DISTINCT indicatorvalue AS value_text FROM indicator_feed),
+t AS (SELECT value_text, {_TRIMMED.format('value_text')} AS t FROM d),
+u AS (SELECT value_text, t, regexp_replace(t, '[^0-9.]', '', 'g') AS digits FROM t)
+SELECT value_text,
+       CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE)
+            WHEN regexp_full_match(digits, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(digits AS DOUBLE) END AS amount
+FROM u
+"""

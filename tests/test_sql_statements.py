@@ -9,10 +9,14 @@ import pandas as pd
 import pytest
 
 from ecoledger import jobs
-from ecoledger.plans.equipment import (CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL, HOURLY_METER_DELTA_SQL,
-                                       MACHINE_EFFICIENCY_SQL)
+from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
+from ecoledger.plans.equipment import (CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
+                                       HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
+                                       SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
+from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL
 from ecoledger.plans.staging import MONTH_TO_DATE_SQL
+from ecoledger.sources.indicators import LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
 from ecoledger.sources.meters import DAILY_METERS_SQL
 
 CASES = {
@@ -23,13 +27,25 @@ CASES = {
     "ingest_daily_meters": (DAILY_METERS_SQL, ["site", "plant", "consumetype", "day"]),
     "month_to_date": (MONTH_TO_DATE_SQL, ["plant", "day"]),
     "expire_projects": (EXPIRED_PROJECTS_SQL, ["project_id"]),
+    "clean_machine_hours": (CLEAN_MACHINE_HOURS_SQL, ["machine_uid", "hour_start"]),
+    "machine_utilisation": (MACHINE_UTILISATION_SQL, ["machine_uid"]),
+    "service_windows": (SERVICE_WINDOWS_SQL, ["service_id", "day"]),
+    "service_uplift": (SERVICE_UPLIFT_SQL, ["service_id"]),
+    "parse_period": (PARSE_PERIOD_SQL, ["indicatoryear", "indicatormonth"]),
+    "lenient_number": (LENIENT_NUMBER_SQL, ["value_text"]),
+    "headcount_snapshot": (HEADCOUNT_SNAPSHOT_SQL, ["site", "plant", "day"]),
+    "expand_emission_factors": (EMISSION_FACTORS_SQL, ["plant", "year"]),
 }
-TABLES = ("telemetry", "machines", "daily_meter", "saving_projects")
+TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
+          "yearly_config", "plant_mapping")
 
 
-@pytest.fixture(scope="module")
-def root(data_dir):
-    return os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_dir):
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
