@@ -51,6 +51,10 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            # A folder on the driver's disk is not visible to executors and
+            # dies with the driver: a cluster must name a shared folder.
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="ecoledger-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
