@@ -341,6 +341,27 @@ def expire_projects(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_A
     return reconcile.expire_projects(Lake(spark, root).saving_projects, as_of)
 
 
+def apply_bills(spark: SparkSession, root: str, exclude=()) -> DataFrame:
+    """Meter-based monthly electricity corrected by billed values.
+
+    A positive billed figure (indicator feed) overrides the meter sum of
+    its plant-month; billed plant-months without a meter figure are added.
+    """
+    f = facts(spark, root)
+    metered = f.meter_months(C.METER_ELECTRICITY).withColumn("source", F.lit("meter"))
+    billed = f.indicator(C.IND_ELECTRICITY)
+    return reconcile.insert_missing(reconcile.override_if_positive(metered, billed), billed, exclude)
+
+
+def merge_meter_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled electricity after loading the meter feed's months over it:
+    manual-report figures are protected, other rows of those months are
+    replaced by the meter sums."""
+    f = facts(spark, root)
+    feed = f.meter_months(C.METER_ELECTRICITY).withColumn("source", F.lit("meter"))
+    return reconcile.protected_merge(f.electricity, feed)
+
+
 def merge_entities(spark: SparkSession, root: str, aliases: dict | None = None,
                    effective: dt.date = C.DEFAULT_START_MONTH) -> DataFrame:
     """Reconciled electricity with plants renamed or merged from a month on."""

@@ -50,6 +50,50 @@ def zero_fill_gaps(facts: DataFrame, as_of: dt.date) -> DataFrame:
     return facts.select("plant", "period_start", "amount", "source").unionByName(added)
 
 
+FACT_COLUMNS = ["plant", "period_start", "amount", "source"]
+
+
+def protected_merge(existing: DataFrame, feed: DataFrame, protected=("report",)) -> DataFrame:
+    """Load an automatic feed over existing plant-month facts.
+
+    Every month the feed delivers is replaced as a whole, except the rows
+    of plants whose existing figure comes from a protected source (the
+    manual report): those stay, and the feed's row for them is ignored.
+    Unprotected plants missing from the feed in such a month are removed.
+    Months the feed does not deliver stay as they are.
+    """
+    months = feed.select("period_start").distinct()
+    old = existing.select(*FACT_COLUMNS)
+    untouched = old.join(months, "period_start", "left_anti")
+    kept = old.join(months, "period_start", "left_semi").where(F.col("source").isin(list(protected)))
+    incoming = feed.select(*FACT_COLUMNS).join(kept.select("plant", "period_start"), ["plant", "period_start"],
+                                               "left_anti")
+    return untouched.select(*FACT_COLUMNS).unionByName(kept).unionByName(incoming)
+
+
+def override_if_positive(existing: DataFrame, billed: DataFrame, label: str = "bill") -> DataFrame:
+    """Replace an existing amount by the billed one where the bill is > 0.
+
+    ``billed`` has plant, period_start and amount, one row per key; rows
+    without a positive bill keep their amount and source.
+    """
+    bills = billed.select("plant", "period_start", F.col("amount").alias("_bill"))
+    j = existing.select(*FACT_COLUMNS).join(bills, ["plant", "period_start"], "left")
+    use = F.col("_bill") > 0
+    return j.select("plant", "period_start",
+                    F.when(use, F.col("_bill")).otherwise(F.col("amount")).alias("amount"),
+                    F.when(use, F.lit(label)).otherwise(F.col("source")).alias("source"))
+
+
+def insert_missing(existing: DataFrame, billed: DataFrame, exclude=(), label: str = "bill") -> DataFrame:
+    """Add billed plant-months that have no existing row, except for the
+    plants in ``exclude``."""
+    new = (billed.join(existing.select("plant", "period_start"), ["plant", "period_start"], "left_anti")
+           .where(~F.col("plant").isin(list(exclude)) if exclude else F.lit(True))
+           .select("plant", "period_start", "amount", F.lit(label).alias("source")))
+    return existing.select(*FACT_COLUMNS).unionByName(new)
+
+
 def roll_forward_config(yearly_config: DataFrame, year: int) -> DataFrame:
     """All rows, plus a copy in year+1 of every (site, kind) of ``year`` missing there."""
     cols = ["site", "year", "kind", "amount", "unit", "target_desc", "base_year"]
