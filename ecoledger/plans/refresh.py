@@ -77,11 +77,12 @@ def _months(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C.DEFAULT_AS_OF,
                     start: dt.date = C.DEFAULT_START_MONTH, resume: str | None = None,
-                    years: tuple[int, ...] | None = None) -> DataFrame:
+                    years: tuple[int, ...] | None = None, extra: dict | None = None) -> DataFrame:
     """Run the whole monthly job; returns the summary mart rows of the months published.
 
     ``resume`` continues a stopped run by id.  ``years`` restricts the
-    published months to those years (used by restatement).
+    published months to those years (used by restatement).  ``extra``
+    names further folders of rows per input table (late deliveries).
     """
     log = RunLog(spark, f"{out}/_runs")
     open_runs = log.unfinished()
@@ -93,7 +94,7 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
         log.write(run_id, "run", "started")
     end = closed_period(as_of)
     timings: dict = {}
-    lake = Lake(spark, root)
+    lake = Lake(spark, root, extra)
     f = Facts(lake)
 
     def step(name, action):
@@ -130,7 +131,10 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
         step(f"staged/{name}", lambda n=name, p=path:
              sinks.replace_partitions(kpis.staged(f, n).where(F.col("period_start") <= lit_date(end)), p,
                                       ["period_start"]))
-        lake._memo[("staged", name)] = spark.read.parquet(path)
+        # Read with the fact's schema: a staged fact with no rows leaves no data files.
+        schema = kpis.staged(f, name).schema
+        lake._memo[("staged", name)] = (spark.read.schema(schema).parquet(path) if sinks.path_exists(spark, path)
+                                        else spark.createDataFrame([], schema))
     for name, build in MARTS.items():
         path = f"{out}/app/{name}"
 
@@ -155,26 +159,38 @@ RECOVERY_METRICS = ("electricity_recovery", "water_recovery", "waste_recovery")
 
 
 def restate_period(spark: SparkSession, root: str, out: str, year: int,
-                   as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+                   as_of: dt.date = C.DEFAULT_AS_OF, extra: dict | None = None) -> DataFrame:
     """Recompute one past year; also the next year's constant-price metrics.
 
     Rows outside those periods in the written tables stay unchanged.
     """
-    summary = monthly_refresh(spark, root, out, as_of=as_of, start=dt.date(year, 1, 1), years=(year,))
-    f = Facts(Lake(spark, root))
-    nxt = None
+    return restate_years(spark, root, out, (year,), as_of, extra)
+
+
+def restate_years(spark: SparkSession, root: str, out: str, years, as_of: dt.date = C.DEFAULT_AS_OF,
+                  extra: dict | None = None, resume: str | None = None) -> DataFrame:
+    """Recompute the given past years in one run of the monthly job, then
+    each following year's constant-price metrics (they use the year
+    before as their base).  ``resume`` continues a stopped restatement."""
+    years = tuple(sorted(set(years)))
+    summary = monthly_refresh(spark, root, out, as_of=as_of, start=dt.date(years[0], 1, 1), years=years,
+                              extra=extra, resume=resume)
+    f = Facts(Lake(spark, root, extra))
+    following = [y + 1 for y in years]
+    schemas = {}
     for name in ("mart_electricity", "mart_water", "mart_waste"):
-        rows = (MARTS[name](f).where((F.year("period_start") == year + 1) &
+        rows = (MARTS[name](f).where(F.year("period_start").isin(following) &
                                      F.col("metric").isin(*RECOVERY_METRICS)))
-        rows = _months(rows, dt.date(year + 1, 1, 1), closed_period(as_of))
+        rows = _months(rows, dt.date(following[0], 1, 1), closed_period(as_of))
+        schemas[name] = rows.schema
         sinks.replace_partitions(rows, f"{out}/app/{name}", ["period_start"],
                                  keep_old=~F.col("metric").isin(*RECOVERY_METRICS))
-        part = rows.select("bo", "site", "plant", "period_start", "metric", "amount", "ytm_amount")
-        nxt = part if nxt is None else nxt.unionByName(part)
     written = None
     for name in ("mart_electricity", "mart_water", "mart_waste"):
-        t = (spark.read.parquet(f"{out}/app/{name}")
-             .where((F.year("period_start") == year + 1) & F.col("metric").isin(*RECOVERY_METRICS))
+        if not sinks.path_exists(spark, f"{out}/app/{name}"):
+            continue
+        t = (spark.read.schema(schemas[name]).parquet(f"{out}/app/{name}")
+             .where(F.year("period_start").isin(following) & F.col("metric").isin(*RECOVERY_METRICS))
              .select("bo", "site", "plant", "period_start", "metric", "amount", "ytm_amount"))
         written = t if written is None else written.unionByName(t)
-    return summary.unionByName(written)
+    return summary if written is None else summary.unionByName(written)

@@ -54,7 +54,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
     new = df
     if keep_old is not None and path_exists(spark, path):
         touched = df.select(*partition_by).distinct()
-        old = spark.read.parquet(path).join(touched, list(partition_by), "left_semi").where(keep_old)
+        old = spark.read.schema(df.schema).parquet(path).join(touched, list(partition_by), "left_semi").where(keep_old)
         new = materialize(old.select(*df.columns).unionByName(df))
     (new.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
@@ -66,7 +66,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence
     spark = df.sparkSession
     if path_exists(spark, path):
         touched = df.select(*partition_by).distinct()
-        old = spark.read.parquet(path).join(touched, list(partition_by), "left_semi")
+        old = spark.read.schema(df.schema).parquet(path).join(touched, list(partition_by), "left_semi")
         kept = old.join(df.select(*keys), list(keys), "left_anti")
         df = materialize(kept.select(*df.columns).unionByName(df))
     (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -78,7 +78,7 @@ def upsert_spans(df: DataFrame, path: str, entity: str, period: str, partition_b
     spark = df.sparkSession
     if path_exists(spark, path):
         spans = df.groupBy(entity).agg(F.min(period).alias("_lo"), F.max(period).alias("_hi"))
-        old = spark.read.parquet(path)
+        old = spark.read.schema(df.schema).parquet(path)
         inside = old.join(spans, entity).where(F.col(period).between(F.col("_lo"), F.col("_hi")))
         kept = old.join(inside.select(entity, period).distinct(), [entity, period], "left_anti")
         df = materialize(kept.select(*df.columns).unionByName(df))

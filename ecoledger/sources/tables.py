@@ -61,13 +61,23 @@ class Lake:
     plan for it (Spark then reuses the shuffle of identical sub-plans).
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, extra: dict | None = None):
         self.spark = spark
         self.root = root
+        # Further folders of rows per table (late or corrected deliveries),
+        # read with the table's schema and appended to it.
+        self.extra = extra or {}
         self._memo: dict = {}
 
+    def _read(self, name: str) -> DataFrame:
+        df = read_table(self.spark, self.root, name)
+        for path in self.extra.get(name, ()):
+            more = self.spark.read.schema(SCHEMAS[name]).parquet(path).select(*SCHEMAS[name].fieldNames())
+            df = df.unionByName(more)
+        return df
+
     def table(self, name: str) -> DataFrame:
-        return self.memo(("table", name), lambda: read_table(self.spark, self.root, name))
+        return self.memo(("table", name), lambda: self._read(name))
 
     def memo(self, key, build):
         if key not in self._memo:

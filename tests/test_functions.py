@@ -49,3 +49,10 @@ def test_closed_period_cutoff():
     assert closed_period(dt.date(2024, 1, 11), 12) == dt.date(2023, 11, 1)
     assert closed_period(dt.date(2024, 1, 12), 12) == dt.date(2023, 12, 1)
     assert closed_period(dt.date(2024, 3, 1), 12) == dt.date(2024, 1, 1)
+
+
+def test_machine_code(spark):
+    from ecoledger.functions.text import machine_code
+    df = spark.createDataFrame([("AC-07(B)",), ("ac 07",), (" AC07 ",), (None,), ("9#",)], "name string")
+    got = [r[0] for r in df.select(machine_code(F.col("name"))).collect()]
+    assert got == ["AC07", "AC07", "AC07", None, "9#"]
