@@ -78,3 +78,18 @@ SELECT site, plant, CAST(strptime(CAST(batch_id AS VARCHAR), '%Y%m%d') AS DATE)
        count(DISTINCT emplid) FILTER (WHERE labor_type IS NULL OR substr(labor_type, 2, 1) <> '1') AS idl
 FROM e GROUP BY site, plant, batch_id
 """
+
+# Mean daily headcount per plant-month over every snapshot, as SQL.
+MONTHLY_MEAN_HEADCOUNT_SQL = """
+WITH daily AS (
+  SELECT site, plant, CAST(strptime(CAST(batch_id AS VARCHAR), '%Y%m%d') AS DATE) AS day,
+         count(DISTINCT emplid) FILTER (WHERE substr(labor_type, 2, 1) = '1') AS dl,
+         count(DISTINCT emplid) FILTER (WHERE labor_type IS NULL OR substr(labor_type, 2, 1) <> '1') AS idl
+  FROM employees WHERE termination_dt IS NULL
+  GROUP BY site, plant, batch_id
+)
+SELECT site, plant, CAST(date_trunc('month', day) AS DATE) AS period_start,
+       CAST(sum(dl) AS DOUBLE) / count(*) AS dl, CAST(sum(idl) AS DOUBLE) / count(*) AS idl,
+       CAST(sum(dl) + sum(idl) AS DOUBLE) / count(*) AS headcount
+FROM daily GROUP BY site, plant, CAST(date_trunc('month', day) AS DATE)
+"""

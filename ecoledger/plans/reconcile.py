@@ -125,3 +125,13 @@ SELECT project_id, plant,
        make_date(year, month, 1) + INTERVAL 13 MONTH < DATE '{month_floor(C.DEFAULT_AS_OF).isoformat()}' AS expired
 FROM saving_projects
 """
+
+# The configuration rolled forward from the default as-of year, as SQL.
+ROLL_FORWARD_CONFIG_SQL = f"""
+WITH r AS (SELECT DISTINCT site, year, kind, amount, unit, target_desc, base_year FROM yearly_config)
+SELECT site, year, kind, amount, unit, target_desc, base_year FROM r
+UNION ALL
+SELECT site, {C.DEFAULT_AS_OF.year + 1} AS year, kind, amount, unit, target_desc, base_year FROM r
+WHERE year = {C.DEFAULT_AS_OF.year}
+  AND NOT EXISTS (SELECT 1 FROM r AS n WHERE n.year = {C.DEFAULT_AS_OF.year + 1} AND n.site = r.site AND n.kind = r.kind)
+"""

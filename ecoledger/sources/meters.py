@@ -74,3 +74,11 @@ SELECT site, plant, consumetype, day, max(power) AS power, max(batch_id) AS batc
 FROM newest WHERE batch_id = top_batch
 GROUP BY site, plant, consumetype, day
 """
+
+# Billing months with every cycle starting on the 1st (the default), as SQL.
+BILLING_CYCLE_SQL = f"""
+WITH meters AS ({DAILY_METERS_SQL})
+SELECT site, plant, consumetype, CAST(date_trunc('month', day) AS DATE) AS period_start,
+       coalesce(sum(power), 0) AS amount, count(DISTINCT day) AS days
+FROM meters GROUP BY site, plant, consumetype, CAST(date_trunc('month', day) AS DATE)
+"""

@@ -13,11 +13,11 @@ from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
 from ecoledger.plans.equipment import (CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
-from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL
-from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL
+from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
+from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import MONTH_TO_DATE_SQL
 from ecoledger.sources.indicators import LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
-from ecoledger.sources.meters import DAILY_METERS_SQL
+from ecoledger.sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 
 CASES = {
     "clean_telemetry_rows": (CLEAN_TELEMETRY_SQL, ["device_id", "channel", "evt_ms"]),
@@ -35,6 +35,9 @@ CASES = {
     "lenient_number": (LENIENT_NUMBER_SQL, ["value_text"]),
     "headcount_snapshot": (HEADCOUNT_SNAPSHOT_SQL, ["site", "plant", "day"]),
     "expand_emission_factors": (EMISSION_FACTORS_SQL, ["plant", "year"]),
+    "monthly_mean_headcount": (MONTHLY_MEAN_HEADCOUNT_SQL, ["site", "plant", "period_start"]),
+    "roll_forward_config": (ROLL_FORWARD_CONFIG_SQL, ["site", "year", "kind"]),
+    "billing_cycle_sum": (BILLING_CYCLE_SQL, ["site", "plant", "consumetype", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping")
