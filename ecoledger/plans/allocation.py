@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions.periods import lit_date
 from .facts import Facts
-from .headcount import monthly_mean_headcount
+from .headcount import MONTHLY_MEAN_HEADCOUNT_SQL, monthly_mean_headcount
 
 
 def _drivers(f: Facts, driver: str) -> DataFrame:
@@ -60,3 +60,13 @@ def allocate_site_total(f: Facts, ref_month: dt.date) -> DataFrame:
                            (F.col("site_amount") * F.col("ratio")).alias("amount")))
     out = single_rows.unionByName(shared_rows)
     return out.where(F.col("amount").isNotNull() & (F.col("amount") != 0))
+
+
+# Headcount shares of each site's plants per month, as SQL.
+HEADCOUNT_RATIOS_SQL = f"""
+WITH m AS ({MONTHLY_MEAN_HEADCOUNT_SQL}),
+v AS (SELECT site, plant, period_start, sum(headcount) AS value FROM m WHERE headcount IS NOT NULL
+      GROUP BY site, plant, period_start)
+SELECT site, plant, period_start, value / NULLIF(sum(value) OVER (PARTITION BY site, period_start), 0) AS ratio
+FROM v
+"""

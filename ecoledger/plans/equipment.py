@@ -442,3 +442,22 @@ SELECT service_id, before, after, after - before AS gain,
        power_r * {C.ENERGY_PRICE} * (after - before) * maintain_hour / NULLIF(before, 0) AS benefit
 FROM agg WHERE after - before > 0
 """
+
+# Busiest equal-power peer, stated with a plain self join of the machines.
+BACKUP_MACHINE_SQL = f"""
+WITH hours AS ({CLEAN_MACHINE_HOURS_SQL}),
+per AS (
+  SELECT h.machine_uid, m.building, m.power_r, count(*) FILTER (WHERE h.energy <> 0) AS running
+  FROM hours h JOIN machines m USING (machine_uid)
+  WHERE m.status = 'installed'
+  GROUP BY h.machine_uid, m.building, m.power_r
+  HAVING count(*) > 20
+),
+pairs AS (
+  SELECT a.machine_uid, b.machine_uid AS peer_uid, a.running, b.running AS peer_running,
+         max(b.running) OVER (PARTITION BY a.machine_uid) AS busiest
+  FROM per a JOIN per b ON a.building = b.building AND a.power_r = b.power_r AND a.machine_uid <> b.machine_uid
+)
+SELECT machine_uid, peer_uid, CAST(running AS DOUBLE) / NULLIF(running + peer_running, 0) AS runtime_rate
+FROM pairs WHERE peer_running = busiest
+"""

@@ -9,8 +9,9 @@ import pandas as pd
 import pytest
 
 from ecoledger import jobs
+from ecoledger.plans.allocation import HEADCOUNT_RATIOS_SQL
 from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
-from ecoledger.plans.equipment import (CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
+from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
@@ -38,6 +39,8 @@ CASES = {
     "monthly_mean_headcount": (MONTHLY_MEAN_HEADCOUNT_SQL, ["site", "plant", "period_start"]),
     "roll_forward_config": (ROLL_FORWARD_CONFIG_SQL, ["site", "year", "kind"]),
     "billing_cycle_sum": (BILLING_CYCLE_SQL, ["site", "plant", "consumetype", "period_start"]),
+    "backup_machine": (BACKUP_MACHINE_SQL, ["machine_uid", "peer_uid"]),
+    "allocation_ratios": (HEADCOUNT_RATIOS_SQL, ["site", "plant", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping")
@@ -70,13 +73,17 @@ def normalise(df: pd.DataFrame, key) -> pd.DataFrame:
     return out.sort_values(key, na_position="first").reset_index(drop=True)
 
 
-@pytest.mark.parametrize("name", sorted(CASES))
-def test_job_equals_sql(spark, duck, root, name):
+# Too few equal-power peers in the small tables: compared on sf0.1 as well.
+MAY_BE_EMPTY = {"backup_machine"}
+
+
+def compare(spark, duck, root, name):
     sql, key = CASES[name]
     got = getattr(jobs, name)(spark, root)
     got = normalise(got.toPandas(), key)
     want = normalise(duck.execute(sql).df()[list(got.columns)], key)
-    assert len(got) == len(want) > 0
+    assert len(got) == len(want)
+    assert len(got) > 0 or name in MAY_BE_EMPTY
     for c in got.columns:
         g, w = got[c], want[c]
         if pd.api.types.is_float_dtype(g) or pd.api.types.is_float_dtype(w):
@@ -84,3 +91,18 @@ def test_job_equals_sql(spark, duck, root, name):
                                        err_msg=c)
         else:
             assert g.astype(str).tolist() == w.astype(str).tolist(), c
+    return len(got)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_equals_sql(spark, duck, root, name):
+    compare(spark, duck, root, name)
+
+
+def test_backup_machine_on_larger_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    con = duckdb.connect()
+    for name in ("telemetry", "machines"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
+    assert compare(spark, con, root, "backup_machine") > 0
+    con.close()
