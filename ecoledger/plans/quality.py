@@ -17,6 +17,7 @@ from .. import config as C
 from ..config import ALL
 from ..functions.periods import add_months, closed_period, lit_date
 from ..operators.rollup import plant_level
+from ..sources.indicators import INDICATOR_FACTS_SQL
 from . import kpis
 from .facts import Facts
 
@@ -129,3 +130,25 @@ def infer_source(f: Facts) -> DataFrame:
     label = (F.when(F.col("has_report"), "report").when(F.col("ind") > 0, "indicator")
              .when(F.col("has_meter"), "meter").otherwise("none"))
     return g.select("plant", "period_start", label.alias("source"))
+
+
+def _bill_status_sql(as_of, ids=(C.IND_ELECTRICITY, C.IND_WATER, C.IND_SOLAR), cutoff_day=C.DEFAULT_CUTOFF_DAY):
+    last = closed_period(as_of, cutoff_day)
+    months = ", ".join(f"(DATE '{add_months(last, -i).isoformat()}')" for i in range(3))
+    id_rows = ", ".join(f"({int(i)})" for i in ids)
+    return f"""
+WITH f AS ({INDICATOR_FACTS_SQL}),
+grid AS (
+  SELECT p.plant, CAST(i.id AS INTEGER) AS indicatorid, m.month AS period_start
+  FROM (SELECT DISTINCT plant_name AS plant FROM plant_mapping) p
+  CROSS JOIN (VALUES {id_rows}) AS i(id) CROSS JOIN (VALUES {months}) AS m(month)
+)
+SELECT g.plant, g.indicatorid, g.period_start,
+       CASE WHEN f.amount IS NULL THEN 1 WHEN f.amount > 0 THEN 2 WHEN f.amount < 0 THEN 3 ELSE 0 END AS status,
+       f.amount
+FROM grid g LEFT JOIN f ON f.plant = g.plant AND f.indicatorid = g.indicatorid AND f.period_start = g.period_start
+"""
+
+
+# Bill status of the three months closed at the default as-of day, as SQL.
+BILL_STATUS_SQL = _bill_status_sql(C.DEFAULT_AS_OF)

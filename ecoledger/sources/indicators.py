@@ -96,3 +96,31 @@ SELECT value_text,
             WHEN regexp_full_match(digits, '[0-9]+(\\.[0-9]+)?') THEN TRY_CAST(digits AS DOUBLE) END AS amount
 FROM u
 """
+
+# The cleaned indicator facts (latest report per plant, indicator and month), as SQL.
+INDICATOR_FACTS_SQL = f"""
+WITH t AS (
+  SELECT {_TRIMMED.format('sitename')} AS plant, indicatorid, indicatoryear, indicatorvalue, updatedate,
+         {_TRIMMED.format('indicatormonth')} AS mt, {_TRIMMED.format('indicatorvalue')} AS vt
+  FROM indicator_feed
+), p AS (
+  SELECT plant, indicatorid, indicatorvalue, updatedate,
+         CASE WHEN regexp_full_match(mt, '[Mm]?[0-9]{{1,2}}') THEN indicatoryear
+              WHEN regexp_full_match(mt, '[0-9]{{4}}-[0-9]{{2}}') THEN CAST(substr(mt, 1, 4) AS INTEGER) END AS y,
+         CASE WHEN regexp_full_match(mt, '[0-9]{{1,2}}') THEN CAST(mt AS INTEGER)
+              WHEN regexp_full_match(mt, '[Mm][0-9]{{1,2}}') THEN CAST(substr(mt, 2) AS INTEGER)
+              WHEN regexp_full_match(mt, '[0-9]{{4}}-[0-9]{{2}}') THEN CAST(substr(mt, 6, 2) AS INTEGER) END AS m,
+         CASE WHEN vt = '' OR upper(vt) = 'NA' THEN 0.0
+              WHEN regexp_full_match(vt, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(vt AS DOUBLE)
+              WHEN regexp_full_match(regexp_replace(vt, '[^0-9.]', '', 'g'), '[0-9]+(\\.[0-9]+)?')
+                THEN TRY_CAST(regexp_replace(vt, '[^0-9.]', '', 'g') AS DOUBLE) END AS amount
+  FROM t
+), good AS (
+  SELECT plant, indicatorid, make_date(y, m, 1) AS period_start, amount, updatedate FROM p
+  WHERE m BETWEEN 1 AND 12 AND y IS NOT NULL AND indicatorvalue IS NOT NULL AND amount IS NOT NULL
+)
+SELECT plant, indicatorid, period_start, amount, updatedate FROM (
+  SELECT *, row_number() OVER (PARTITION BY plant, indicatorid, period_start ORDER BY updatedate DESC, amount DESC) AS pick
+  FROM good
+) WHERE pick = 1
+"""

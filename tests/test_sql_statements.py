@@ -14,10 +14,11 @@ from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
 from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
+from ecoledger.plans.quality import BILL_STATUS_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import MONTH_TO_DATE_SQL
-from ecoledger.sources.indicators import LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
+from ecoledger.sources.indicators import INDICATOR_FACTS_SQL, LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
 from ecoledger.sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 
 CASES = {
@@ -41,6 +42,8 @@ CASES = {
     "billing_cycle_sum": (BILLING_CYCLE_SQL, ["site", "plant", "consumetype", "period_start"]),
     "backup_machine": (BACKUP_MACHINE_SQL, ["machine_uid", "peer_uid"]),
     "allocation_ratios": (HEADCOUNT_RATIOS_SQL, ["site", "plant", "period_start"]),
+    "ingest_indicator_feed": (INDICATOR_FACTS_SQL, ["plant", "indicatorid", "period_start"]),
+    "bill_status": (BILL_STATUS_SQL, ["plant", "indicatorid", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping")
