@@ -18,6 +18,7 @@ from ..config import ALL
 from ..functions.periods import add_months, closed_period, lit_date
 from ..operators.rollup import plant_level
 from ..sources.indicators import INDICATOR_FACTS_SQL
+from ..sources.meters import DAILY_METERS_SQL
 from . import kpis
 from .facts import Facts
 
@@ -152,3 +153,38 @@ FROM grid g LEFT JOIN f ON f.plant = g.plant AND f.indicatorid = g.indicatorid A
 
 # Bill status of the three months closed at the default as-of day, as SQL.
 BILL_STATUS_SQL = _bill_status_sql(C.DEFAULT_AS_OF)
+
+
+def _meter_completeness_sql(month: dt.date) -> str:
+    m = month.isoformat()
+    days_in_month = (add_months(month, 1) - month).days
+    kind_list = ", ".join(f"'{k}'" for k in C.METER_KINDS)
+    kinds = ", ".join(f"({k})" for k in kind_list.split(", "))
+    site_kinds = f"('{C.METER_WATER}', '{C.METER_SOLAR}')"
+    return f"""
+WITH meters AS ({DAILY_METERS_SQL}),
+r AS (SELECT * FROM meters WHERE CAST(date_trunc('month', day) AS DATE) = DATE '{m}' AND consumetype IN ({kind_list})),
+pm AS (SELECT plant, consumetype, count(DISTINCT day) AS d, sum(power) AS s FROM r WHERE plant IS NOT NULL
+       GROUP BY plant, consumetype),
+sm AS (SELECT site, consumetype, count(DISTINCT day) AS d, sum(power) AS s FROM r WHERE plant IS NULL
+       GROUP BY site, consumetype),
+plants AS (SELECT plant_name AS plant, arg_min(site, plant_code) AS site FROM plant_mapping GROUP BY plant_name),
+shared AS (SELECT site FROM plant_mapping GROUP BY site HAVING count(DISTINCT plant_name) > 1),
+g AS (SELECT p.plant, p.site, k.consumetype,
+             coalesce(p.site IN (SELECT site FROM shared), false) AND k.consumetype IN {site_kinds} AS use_site
+      FROM plants p CROSS JOIN (VALUES {kinds}) AS k(consumetype)),
+j AS (SELECT g.plant, g.consumetype,
+             coalesce(CASE WHEN use_site THEN sm.d ELSE pm.d END, 0) AS days,
+             coalesce(CASE WHEN use_site THEN sm.s ELSE pm.s END, 0) AS total
+      FROM g LEFT JOIN pm ON pm.plant = g.plant AND pm.consumetype = g.consumetype
+             LEFT JOIN sm ON sm.site = g.site AND sm.consumetype = g.consumetype)
+SELECT plant, consumetype, DATE '{m}' AS period_start,
+       CASE WHEN days = {days_in_month} THEN CASE WHEN consumetype IN {site_kinds} AND total = 0 THEN 1 ELSE 2 END
+            WHEN days > 0 THEN 3 ELSE 1 END AS status,
+       CAST(total AS DOUBLE) AS amount
+FROM j
+"""
+
+
+# Meter completeness of the month closed at the default as-of day, as SQL.
+METER_COMPLETENESS_SQL = _meter_completeness_sql(closed_period(C.DEFAULT_AS_OF))

@@ -14,7 +14,7 @@ from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
 from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
-from ecoledger.plans.quality import BILL_STATUS_SQL
+from ecoledger.plans.quality import BILL_STATUS_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import MONTH_TO_DATE_SQL
@@ -44,6 +44,7 @@ CASES = {
     "allocation_ratios": (HEADCOUNT_RATIOS_SQL, ["site", "plant", "period_start"]),
     "ingest_indicator_feed": (INDICATOR_FACTS_SQL, ["plant", "indicatorid", "period_start"]),
     "bill_status": (BILL_STATUS_SQL, ["plant", "indicatorid", "period_start"]),
+    "meter_completeness": (METER_COMPLETENESS_SQL, ["plant", "consumetype", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping")
