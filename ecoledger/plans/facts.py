@@ -130,3 +130,19 @@ class Facts:
         """Sites holding more than one plant name."""
         return (self.mapping.groupBy("site").agg(F.countDistinct("plant_name").alias("plants"))
                 .where(F.col("plants") > 1).select("site"))
+
+
+# Reconciled electricity (report over indicator feed over meters), as SQL.
+ELECTRICITY_SQL = f"""
+WITH rep AS (SELECT plant, period_start, amount, 'report' AS source, 3 AS rank
+             FROM ({workbooks.MONTHLY_REPORT_SQL}) WHERE metric = 'electricity'),
+ind AS (SELECT plant, period_start, sum(amount) AS amount, 'indicator' AS source, 2 AS rank
+        FROM ({indicators.INDICATOR_FACTS_SQL}) WHERE indicatorid = {C.IND_ELECTRICITY} GROUP BY plant, period_start),
+met AS (SELECT plant, period_start, sum(amount) AS amount, 'meter' AS source, 1 AS rank
+        FROM ({meters.BILLING_CYCLE_SQL}) WHERE consumetype = '{C.METER_ELECTRICITY}' AND plant IS NOT NULL
+        GROUP BY plant, period_start),
+u AS (SELECT * FROM rep UNION ALL SELECT * FROM ind UNION ALL SELECT * FROM met)
+SELECT plant, period_start, amount, source FROM (
+  SELECT *, row_number() OVER (PARTITION BY plant, period_start ORDER BY rank DESC) AS pick FROM u
+) WHERE pick = 1
+"""

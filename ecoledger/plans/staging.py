@@ -17,7 +17,7 @@ from ..operators.rollup import stage, year_to_month
 from ..functions.periods import period_from_compact
 from . import headcount
 from ..sources.meters import DAILY_METERS_SQL
-from .facts import Facts
+from .facts import ELECTRICITY_SQL, Facts
 
 
 def stage_electricity(f: Facts) -> DataFrame:
@@ -152,3 +152,24 @@ SELECT plant, day, amount,
                                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd
 FROM daily
 """
+
+
+# Staged electricity at six organisation levels with year-to-month totals, as SQL.
+STAGED_ELECTRICITY_SQL = f"""
+WITH e AS ({ELECTRICITY_SQL}),
+g AS (SELECT plant, period_start, sum(amount) AS amount FROM e GROUP BY plant, period_start),
+dims AS (SELECT DISTINCT plant_name, site, bo FROM plant_mapping WHERE boundary),
+placed AS (SELECT d.bo, d.site, g.plant, g.period_start, g.amount FROM g JOIN dims d ON g.plant = d.plant_name),
+run AS (SELECT *, sum(amount) OVER (PARTITION BY bo, site, plant, year(period_start) ORDER BY period_start
+                                    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytm FROM placed),
+r AS (
+  SELECT bo, site, plant, period_start, sum(amount) AS amount, sum(ytm) AS ytm_amount,
+         grouping(bo) AS gb, grouping(site) AS gs, grouping(plant) AS gp
+  FROM run
+  GROUP BY GROUPING SETS ((period_start, bo, site, plant), (period_start, bo, site), (period_start, bo),
+                          (period_start, site, plant), (period_start, site), (period_start))
+)
+SELECT CASE WHEN gb = 1 THEN 'ALL' ELSE bo END AS bo, CASE WHEN gs = 1 THEN 'ALL' ELSE site END AS site,
+       CASE WHEN gp = 1 THEN 'ALL' ELSE plant END AS plant, period_start, amount, ytm_amount, 'kWh' AS unit
+FROM r
+"""

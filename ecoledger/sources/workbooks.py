@@ -134,3 +134,56 @@ def waste_rejects(cells: DataFrame) -> DataFrame:
     heads = _waste_headers(waste).where(F.col("period_start").isNull())
     return heads.select("path", F.concat(F.lit("bad month header: "),
                                          F.coalesce(F.col("header"), F.lit("<missing>"))).alias("reason"))
+
+
+def _values_sql(mapping: dict) -> str:
+    return ", ".join(f"('{k}', '{v}')" for k, v in mapping.items())
+
+
+_WS = "[\\s 　]"
+
+# Plant-month facts of the monthly-report workbooks, as SQL over ``report_cells``.
+MONTHLY_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM report_cells WHERE contains(path, 'monthly_report')),
+header AS (
+  SELECT c.path, c.sheet, c.col_idx, m.month
+  FROM c JOIN (VALUES {", ".join(f"('{n}', {i + 1})" for i, n in enumerate(MONTH_NAMES))}) AS m(name, month)
+    ON regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') = m.name
+  WHERE c.row_idx = 0
+),
+rowinfo AS (
+  SELECT path, sheet, row_idx,
+         max(CASE WHEN col_idx = 0 THEN TRY_CAST(nullif(regexp_extract(value, '([0-9]{{4}})', 1), '') AS INTEGER) END) AS y,
+         max(CASE WHEN col_idx = 1 THEN regexp_replace(value, '{_WS}+', '', 'g') END) AS item
+  FROM c WHERE row_idx >= 1 GROUP BY path, sheet, row_idx
+),
+filled AS (
+  SELECT path, sheet, row_idx, item,
+         last_value(y IGNORE NULLS) OVER (PARTITION BY path, sheet ORDER BY row_idx
+                                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS year
+  FROM rowinfo
+),
+items AS (SELECT * FROM (VALUES {_values_sql(REPORT_ITEMS)}) AS i(item, metric)),
+v AS (
+  SELECT regexp_replace(c.sheet, '^{_WS}+|{_WS}+$', '', 'g') AS plant, i.metric, f.year, h.month, c.path,
+         CAST(nullif(regexp_extract(c.path, '(?:^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:/|$)', 1), '') AS DATE) AS upload,
+         regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') AS t
+  FROM c JOIN header h USING (path, sheet, col_idx)
+         JOIN filled f USING (path, sheet, row_idx)
+         JOIN items i ON f.item = i.item
+  WHERE c.row_idx >= 1 AND f.year IS NOT NULL
+),
+latest AS (
+  SELECT plant, year, arg_max(path, (upload, path)) AS path FROM (SELECT DISTINCT plant, year, upload, path FROM v)
+  GROUP BY plant, year
+),
+n AS (
+  SELECT v.plant, v.metric, make_date(v.year, v.month, 1) AS period_start,
+         CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE)
+              WHEN regexp_full_match(regexp_replace(t, '[^0-9.]', '', 'g'), '[0-9]+(\\.[0-9]+)?')
+                THEN TRY_CAST(regexp_replace(t, '[^0-9.]', '', 'g') AS DOUBLE) END AS amount
+  FROM v JOIN latest USING (plant, year, path)
+)
+SELECT plant, metric, period_start, sum(amount) AS amount FROM n WHERE amount IS NOT NULL
+GROUP BY plant, metric, period_start
+"""

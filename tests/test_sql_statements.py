@@ -15,11 +15,13 @@ from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_S
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
 from ecoledger.plans.quality import BILL_STATUS_SQL, METER_COMPLETENESS_SQL
+from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
-from ecoledger.plans.staging import MONTH_TO_DATE_SQL
+from ecoledger.plans.staging import MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL
 from ecoledger.sources.indicators import INDICATOR_FACTS_SQL, LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
 from ecoledger.sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
+from ecoledger.sources.workbooks import MONTHLY_REPORT_SQL
 
 CASES = {
     "clean_telemetry_rows": (CLEAN_TELEMETRY_SQL, ["device_id", "channel", "evt_ms"]),
@@ -45,9 +47,12 @@ CASES = {
     "ingest_indicator_feed": (INDICATOR_FACTS_SQL, ["plant", "indicatorid", "period_start"]),
     "bill_status": (BILL_STATUS_SQL, ["plant", "indicatorid", "period_start"]),
     "meter_completeness": (METER_COMPLETENESS_SQL, ["plant", "consumetype", "period_start"]),
+    "ingest_monthly_report": (MONTHLY_REPORT_SQL, ["plant", "metric", "period_start"]),
+    "reconcile_electricity": (ELECTRICITY_SQL, ["plant", "period_start"]),
+    "stage_electricity": (STAGED_ELECTRICITY_SQL, ["bo", "site", "plant", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
-          "yearly_config", "plant_mapping")
+          "yearly_config", "plant_mapping", "report_cells")
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
