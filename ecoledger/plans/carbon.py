@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators.latest import pick_max
-from .facts import Facts
+from ..sources.indicators import INDICATOR_FACTS_SQL
+from .facts import ELECTRICITY_SQL, Facts
 
 
 def config_rows(yearly_config: DataFrame, kind: str) -> DataFrame:
@@ -111,3 +112,34 @@ SELECT plant, year, coalesce(own.amount, inherited.amount) AS factor
 FROM own FULL OUTER JOIN inherited USING (plant, year)
 WHERE coalesce(own.amount, inherited.amount) <> 0
 """
+
+
+# Gross and net scope 2 tonnes per plant-month, as SQL.
+SCOPE2_GROSS_SQL = f"""
+WITH e AS ({ELECTRICITY_SQL}), f AS ({EMISSION_FACTORS_SQL})
+SELECT e.plant, e.period_start, CASE WHEN f.factor IS NULL THEN 0.0 ELSE e.amount * f.factor / 1000 END AS tonnes
+FROM e LEFT JOIN f ON f.plant = e.plant AND f.year = year(e.period_start)
+"""
+
+SCOPE2_NET_SQL = f"""
+WITH e AS ({ELECTRICITY_SQL}), f AS ({EMISSION_FACTORS_SQL}),
+ind AS (SELECT plant, period_start, indicatorid, sum(amount) AS amount FROM ({INDICATOR_FACTS_SQL})
+        WHERE indicatorid IN ({C.IND_SOLAR}, {C.IND_CERTIFICATES}, {C.IND_GREEN_PURCHASE}, {C.IND_HEAT})
+        GROUP BY plant, period_start, indicatorid),
+k AS (SELECT plant, period_start FROM e UNION SELECT plant, period_start FROM ind),
+w AS (
+  SELECT k.plant, k.period_start, e.amount AS elec, e.source,
+         coalesce(max(ind.amount) FILTER (WHERE ind.indicatorid = {C.IND_SOLAR}), 0) AS s,
+         coalesce(max(ind.amount) FILTER (WHERE ind.indicatorid = {C.IND_CERTIFICATES}), 0) AS g,
+         coalesce(max(ind.amount) FILTER (WHERE ind.indicatorid = {C.IND_GREEN_PURCHASE}), 0) AS p,
+         coalesce(max(ind.amount) FILTER (WHERE ind.indicatorid = {C.IND_HEAT}), 0) AS h
+  FROM k LEFT JOIN e ON e.plant = k.plant AND e.period_start = k.period_start
+         LEFT JOIN ind ON ind.plant = k.plant AND ind.period_start = k.period_start
+  GROUP BY k.plant, k.period_start, e.amount, e.source
+)
+SELECT w.plant, w.period_start,
+       CASE WHEN f.factor IS NULL THEN h
+            ELSE (coalesce(elec, 0) - CASE WHEN source = 'meter' THEN s ELSE 0 END - g - p) * f.factor / 1000 + h
+       END AS tonnes
+FROM w LEFT JOIN f ON f.plant = w.plant AND f.year = year(w.period_start)
+"""

@@ -17,7 +17,7 @@ from ..operators.rollup import stage, year_to_month
 from ..functions.periods import period_from_compact
 from . import headcount
 from ..sources.meters import DAILY_METERS_SQL
-from .facts import ELECTRICITY_SQL, Facts
+from .facts import ELECTRICITY_SQL, WATER_SQL, Facts
 
 
 def stage_electricity(f: Facts) -> DataFrame:
@@ -154,9 +154,11 @@ FROM daily
 """
 
 
-# Staged electricity at six organisation levels with year-to-month totals, as SQL.
-STAGED_ELECTRICITY_SQL = f"""
-WITH e AS ({ELECTRICITY_SQL}),
+def staged_sql(fact_sql: str, unit: str) -> str:
+    """Plant-month facts placed in the organisation, with year-to-month
+    totals, summed to six levels per month, as SQL."""
+    return f"""
+WITH e AS ({fact_sql}),
 g AS (SELECT plant, period_start, sum(amount) AS amount FROM e GROUP BY plant, period_start),
 dims AS (SELECT DISTINCT plant_name, site, bo FROM plant_mapping WHERE boundary),
 placed AS (SELECT d.bo, d.site, g.plant, g.period_start, g.amount FROM g JOIN dims d ON g.plant = d.plant_name),
@@ -170,6 +172,10 @@ r AS (
                           (period_start, site, plant), (period_start, site), (period_start))
 )
 SELECT CASE WHEN gb = 1 THEN 'ALL' ELSE bo END AS bo, CASE WHEN gs = 1 THEN 'ALL' ELSE site END AS site,
-       CASE WHEN gp = 1 THEN 'ALL' ELSE plant END AS plant, period_start, amount, ytm_amount, 'kWh' AS unit
+       CASE WHEN gp = 1 THEN 'ALL' ELSE plant END AS plant, period_start, amount, ytm_amount, '{unit}' AS unit
 FROM r
 """
+
+
+STAGED_ELECTRICITY_SQL = staged_sql(ELECTRICITY_SQL, "kWh")
+STAGED_WATER_SQL = staged_sql(WATER_SQL, "m3")

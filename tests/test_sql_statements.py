@@ -10,7 +10,7 @@ import pytest
 
 from ecoledger import jobs
 from ecoledger.plans.allocation import HEADCOUNT_RATIOS_SQL
-from ecoledger.plans.carbon import EMISSION_FACTORS_SQL
+from ecoledger.plans.carbon import EMISSION_FACTORS_SQL, SCOPE2_GROSS_SQL, SCOPE2_NET_SQL
 from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
@@ -18,7 +18,7 @@ from ecoledger.plans.quality import BILL_STATUS_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
-from ecoledger.plans.staging import MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL
+from ecoledger.plans.staging import MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_WATER_SQL
 from ecoledger.sources.indicators import INDICATOR_FACTS_SQL, LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
 from ecoledger.sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 from ecoledger.sources.workbooks import MONTHLY_REPORT_SQL
@@ -50,6 +50,9 @@ CASES = {
     "ingest_monthly_report": (MONTHLY_REPORT_SQL, ["plant", "metric", "period_start"]),
     "reconcile_electricity": (ELECTRICITY_SQL, ["plant", "period_start"]),
     "stage_electricity": (STAGED_ELECTRICITY_SQL, ["bo", "site", "plant", "period_start"]),
+    "scope2_gross": (SCOPE2_GROSS_SQL, ["plant", "period_start"]),
+    "scope2_net": (SCOPE2_NET_SQL, ["plant", "period_start"]),
+    "stage_water": (STAGED_WATER_SQL, ["bo", "site", "plant", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping", "report_cells")
