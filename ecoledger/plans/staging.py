@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import ALL
 from ..operators.latest import table_max_rows
-from ..operators.rollup import stage, year_to_month
 from ..functions.periods import period_from_compact
-from . import headcount
+from ..operators.rollup import stage, year_to_month
 from ..sources.meters import DAILY_METERS_SQL
+from ..sources.workbooks import MONTHLY_REPORT_SQL
+from . import headcount
 from .facts import ELECTRICITY_SQL, WATER_SQL, Facts
 
 
@@ -179,3 +180,32 @@ FROM r
 
 STAGED_ELECTRICITY_SQL = staged_sql(ELECTRICITY_SQL, "kWh")
 STAGED_WATER_SQL = staged_sql(WATER_SQL, "m3")
+
+
+def _finance_facts_sql(column: str, scale: float, report_metric: str, report_scale: float) -> str:
+    """Plant-month figures of the newest finance snapshot (positive values
+    only), replaced by the manual report where it has the plant-month."""
+    return f"""
+WITH fin0 AS (
+  SELECT m.plant_name AS plant, f.{column} AS v,
+         regexp_extract(trim(f.period), '^([0-9]{{4}})-?([0-9]{{2}})$', 1) AS y,
+         regexp_extract(trim(f.period), '^([0-9]{{4}})-?([0-9]{{2}})$', 2) AS m
+  FROM finance_feed f JOIN (SELECT DISTINCT plant_code, plant_name FROM plant_mapping) m ON f.plant = m.plant_code
+  WHERE f.batch_id = (SELECT max(batch_id) FROM finance_feed) AND f.{column} > 0
+),
+fin AS (
+  SELECT plant, make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1) AS period_start, sum(v) / {scale} AS amount
+  FROM fin0 WHERE y <> '' AND CAST(m AS INTEGER) BETWEEN 1 AND 12
+  GROUP BY plant, make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1)
+),
+rep AS (SELECT plant, period_start, amount * {report_scale} AS amount
+        FROM ({MONTHLY_REPORT_SQL}) WHERE metric = '{report_metric}')
+SELECT plant, period_start, amount FROM rep
+UNION ALL
+SELECT plant, period_start, amount FROM fin
+WHERE NOT EXISTS (SELECT 1 FROM rep WHERE rep.plant = fin.plant AND rep.period_start = fin.period_start)
+"""
+
+
+STAGED_REVENUE_SQL = staged_sql(_finance_facts_sql("revenue", 1e6, "revenue", 1000), "million")
+STAGED_SHIPMENTS_SQL = staged_sql(_finance_facts_sql("output", 1, "shipments", 1), "units")
