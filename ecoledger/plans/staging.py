@@ -15,6 +15,7 @@ from ..config import ALL
 from ..operators.latest import table_max_rows
 from ..functions.periods import period_from_compact
 from ..operators.rollup import stage, year_to_month
+from ..sources.indicators import INDICATOR_FACTS_SQL
 from ..sources.meters import DAILY_METERS_SQL
 from ..sources.workbooks import MONTHLY_REPORT_SQL
 from . import headcount
@@ -155,25 +156,27 @@ FROM daily
 """
 
 
-def staged_sql(fact_sql: str, unit: str) -> str:
+def staged_sql(fact_sql: str, unit: str | None = None, extra: tuple = ()) -> str:
     """Plant-month facts placed in the organisation, with year-to-month
-    totals, summed to six levels per month, as SQL."""
+    totals, summed to six levels per month (and per ``extra`` key), as SQL."""
+    ex = "".join(f", {c}" for c in extra)
+    sets = ", ".join(f"(period_start{g}{ex})" for g in (", bo, site, plant", ", bo, site", ", bo", ", site, plant",
+                                                           ", site", ""))
+    unit_col = f", '{unit}' AS unit" if unit else ""
     return f"""
 WITH e AS ({fact_sql}),
-g AS (SELECT plant, period_start, sum(amount) AS amount FROM e GROUP BY plant, period_start),
+g AS (SELECT plant, period_start{ex}, sum(amount) AS amount FROM e GROUP BY plant, period_start{ex}),
 dims AS (SELECT DISTINCT plant_name, site, bo FROM plant_mapping WHERE boundary),
-placed AS (SELECT d.bo, d.site, g.plant, g.period_start, g.amount FROM g JOIN dims d ON g.plant = d.plant_name),
-run AS (SELECT *, sum(amount) OVER (PARTITION BY bo, site, plant, year(period_start) ORDER BY period_start
+placed AS (SELECT d.bo, d.site, g.* FROM g JOIN dims d ON g.plant = d.plant_name),
+run AS (SELECT *, sum(amount) OVER (PARTITION BY bo, site, plant{ex}, year(period_start) ORDER BY period_start
                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS ytm FROM placed),
 r AS (
-  SELECT bo, site, plant, period_start, sum(amount) AS amount, sum(ytm) AS ytm_amount,
+  SELECT bo, site, plant, period_start{ex}, sum(amount) AS amount, sum(ytm) AS ytm_amount,
          grouping(bo) AS gb, grouping(site) AS gs, grouping(plant) AS gp
-  FROM run
-  GROUP BY GROUPING SETS ((period_start, bo, site, plant), (period_start, bo, site), (period_start, bo),
-                          (period_start, site, plant), (period_start, site), (period_start))
+  FROM run GROUP BY GROUPING SETS ({sets})
 )
 SELECT CASE WHEN gb = 1 THEN 'ALL' ELSE bo END AS bo, CASE WHEN gs = 1 THEN 'ALL' ELSE site END AS site,
-       CASE WHEN gp = 1 THEN 'ALL' ELSE plant END AS plant, period_start, amount, ytm_amount, '{unit}' AS unit
+       CASE WHEN gp = 1 THEN 'ALL' ELSE plant END AS plant, period_start, amount, ytm_amount{ex}{unit_col}
 FROM r
 """
 
@@ -209,3 +212,12 @@ WHERE NOT EXISTS (SELECT 1 FROM rep WHERE rep.plant = fin.plant AND rep.period_s
 
 STAGED_REVENUE_SQL = staged_sql(_finance_facts_sql("revenue", 1e6, "revenue", 1000), "million")
 STAGED_SHIPMENTS_SQL = staged_sql(_finance_facts_sql("output", 1, "shipments", 1), "units")
+
+STAGED_PRODUCTION_SQL = staged_sql(
+    f"SELECT plant, period_start, amount FROM ({MONTHLY_REPORT_SQL}) WHERE metric = 'production'", "units")
+_RENEWABLE_FACTS_SQL = f"""
+SELECT plant, period_start, amount,
+       CASE indicatorid {" ".join(f"WHEN {i} THEN '{c}'" for i, c in C.RENEWABLE_INDICATORS.items())} END AS category
+FROM ({INDICATOR_FACTS_SQL}) WHERE indicatorid IN ({", ".join(str(i) for i in C.RENEWABLE_INDICATORS)})
+"""
+STAGED_RENEWABLES_SQL = staged_sql(_RENEWABLE_FACTS_SQL, extra=("category",))

@@ -18,8 +18,9 @@ from ecoledger.plans.quality import BILL_STATUS_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
-from ecoledger.plans.staging import (MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_REVENUE_SQL,
-                                     STAGED_SHIPMENTS_SQL, STAGED_WATER_SQL)
+from ecoledger.plans.staging import (MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_PRODUCTION_SQL,
+                                     STAGED_RENEWABLES_SQL, STAGED_REVENUE_SQL, STAGED_SHIPMENTS_SQL,
+                                     STAGED_WATER_SQL)
 from ecoledger.sources.indicators import INDICATOR_FACTS_SQL, LENIENT_NUMBER_SQL, PARSE_PERIOD_SQL
 from ecoledger.sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 from ecoledger.sources.workbooks import MONTHLY_REPORT_SQL
@@ -56,6 +57,8 @@ CASES = {
     "stage_water": (STAGED_WATER_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_revenue": (STAGED_REVENUE_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_shipments": (STAGED_SHIPMENTS_SQL, ["bo", "site", "plant", "period_start"]),
+    "stage_production": (STAGED_PRODUCTION_SQL, ["bo", "site", "plant", "period_start"]),
+    "stage_renewables": (STAGED_RENEWABLES_SQL, ["bo", "site", "plant", "period_start", "category"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping", "report_cells", "finance_feed")
