@@ -18,7 +18,8 @@ from ..config import ALL
 from ..functions.periods import add_months, closed_period, lit_date
 from ..operators.rollup import plant_level
 from ..sources.indicators import INDICATOR_FACTS_SQL
-from ..sources.meters import DAILY_METERS_SQL
+from ..sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
+from ..sources.workbooks import MONTHLY_REPORT_SQL
 from . import kpis
 from .facts import Facts
 
@@ -188,3 +189,20 @@ FROM j
 
 # Meter completeness of the month closed at the default as-of day, as SQL.
 METER_COMPLETENESS_SQL = _meter_completeness_sql(closed_period(C.DEFAULT_AS_OF))
+
+
+# Source label of each plant-month's electricity, as SQL.
+INFER_SOURCE_SQL = f"""
+WITH rep AS (SELECT DISTINCT plant, period_start FROM ({MONTHLY_REPORT_SQL}) WHERE metric = 'electricity'),
+ind AS (SELECT plant, period_start, sum(amount) AS amount FROM ({INDICATOR_FACTS_SQL})
+        WHERE indicatorid = {C.IND_ELECTRICITY} GROUP BY plant, period_start),
+met AS (SELECT DISTINCT plant, period_start FROM ({BILLING_CYCLE_SQL})
+        WHERE consumetype = '{C.METER_ELECTRICITY}' AND plant IS NOT NULL),
+k AS (SELECT plant, period_start FROM rep UNION SELECT plant, period_start FROM ind
+      UNION SELECT plant, period_start FROM met)
+SELECT k.plant, k.period_start,
+       CASE WHEN rep.plant IS NOT NULL THEN 'report' WHEN ind.amount > 0 THEN 'indicator'
+            WHEN met.plant IS NOT NULL THEN 'meter' ELSE 'none' END AS source
+FROM k LEFT JOIN rep USING (plant, period_start) LEFT JOIN ind USING (plant, period_start)
+       LEFT JOIN met USING (plant, period_start)
+"""

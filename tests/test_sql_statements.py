@@ -14,7 +14,7 @@ from ecoledger.plans.carbon import EMISSION_FACTORS_SQL, SCOPE2_GROSS_SQL, SCOPE
 from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
                                        HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
-from ecoledger.plans.quality import BILL_STATUS_SQL, METER_COMPLETENESS_SQL
+from ecoledger.plans.quality import BILL_STATUS_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
@@ -59,6 +59,7 @@ CASES = {
     "stage_shipments": (STAGED_SHIPMENTS_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_production": (STAGED_PRODUCTION_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_renewables": (STAGED_RENEWABLES_SQL, ["bo", "site", "plant", "period_start", "category"]),
+    "infer_source": (INFER_SOURCE_SQL, ["plant", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
           "yearly_config", "plant_mapping", "report_cells", "finance_feed")
