@@ -11,12 +11,12 @@ import pytest
 from ecoledger import jobs
 from ecoledger.plans.allocation import HEADCOUNT_RATIOS_SQL
 from ecoledger.plans.carbon import EMISSION_FACTORS_SQL, SCOPE2_GROSS_SQL, SCOPE2_NET_SQL
-from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL, HOURLY_MACHINE_STATE_SQL,
-                                       HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL, MACHINE_UTILISATION_SQL,
-                                       SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
-from ecoledger.plans.quality import BILL_STATUS_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
+from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL,
+                                       HOURLY_MACHINE_STATE_SQL, HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL,
+                                       MACHINE_UTILISATION_SQL, SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
 from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
+from ecoledger.plans.quality import BILL_STATUS_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import (MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_PRODUCTION_SQL,
                                      STAGED_RENEWABLES_SQL, STAGED_REVENUE_SQL, STAGED_SHIPMENTS_SQL,
