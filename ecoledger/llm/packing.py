@@ -6,47 +6,85 @@ so neither long documents nor common sources burden a single task.
 
 from __future__ import annotations
 
+import json
 import os
+import struct
 from bisect import bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 ID_BYTES = 4
-CACHED_WORDS = 300_000
+MARKS = frozenset(".,;:!?")
+CACHED_WORDS = 500_000
 VOCABULARY = "word_bpe_49k.json"
 
 
+class Remembered(dict):
+    """Values of a function, kept until there are too many."""
+
+    def __init__(self, function: Callable[[str], bytes]):
+        super().__init__()
+        self.function = function
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        value = self[key] = self.function(key)
+        return value
+
+
 class WordEncoder:
     """Token ids of whole texts as little-endian 32-bit numbers.
 
-    The tokenizer never joins what white space separates, so each distinct
-    word is encoded once and then looked up.
+    The tokenizer splits texts into pieces that never hold white space, and
+    encodes each by itself. So every distinct word and piece is encoded once
+    and then looked up, which gives the same ids in a fraction of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.known: dict[str, bytes] = {}
+        splits = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
+        self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
+        # The vocabulary spells bytes as printable characters. A text with all bytes of UTF-8 shows which.
+        sample = "".join(map(chr, [*range(0x800), *range(0x800, 0xD800, 0x800), 0xE000, 0xF000,
+                                   *range(0x10000, 0x110000, 0x10000)]))
+        spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)[0][0]
+        self.spelling = dict(zip(sample.encode(), spelled))
+        self.pieces = Remembered(self._encode_piece)
+        self.words = Remembered(self._encode_word)
 
     def encode(self, text: str) -> bytes:
-        words = text.replace("\n", " ").split(" ")
-        known = self.known
-        new = [w for w in dict.fromkeys(words) if w not in known]
-        if new:
-            if len(known) + len(new) > CACHED_WORDS:
-                known.clear()
-                new = list(dict.fromkeys(words))
-            for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
-        return b"".join(map(known.__getitem__, words))
+        return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def _encode_word(self, word: str) -> bytes:
+        if "<" in word or not word.isprintable():  # may hold a special token or white space
+            return self._joined(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        # Lower case and composed characters need the tokenizer's own rules beyond Latin-1 only.
+        plain = word.lower() if word.isascii() or max(word) <= "\xff" else self.tokenizer.normalizer.normalize_str(word)
+        if plain.isalpha():
+            return self.pieces[plain]
+        if plain[-1:] in MARKS and plain[:-1].isalpha():
+            return self.pieces[plain[:-1]] + self.pieces[plain[-1]]
+        return b"".join(map(self.pieces.__getitem__, self.pattern.findall(plain)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.spelling)
+        return self._joined([token.id for token in self.tokenizer.model.tokenize(symbols)])
+
+    @staticmethod
+    def _joined(ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=1)

@@ -2,13 +2,14 @@
 
 No rule decides alone. Each votes good or bad on a document, or abstains, and
 expectation-maximisation estimates from the votes of the whole corpus how
-often every rule is right on good and on bad documents. The probability that
+often every rule is right. The probability that
 follows from a document's votes replaces a test that all rules must pass.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from operator import eq
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,7 +20,8 @@ from .common import stored, with_text_columns
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\x0b\x0c\r"
 STATS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-         "n_lines long, n_upper long, n_exclaimed long, n_same_neighbours long")
+         "n_lines long, n_upper long, n_exclaimed long, n_same_neighbours long, "
+         "n_plain long")
 
 
 def text_stats(text: str) -> tuple:
@@ -37,53 +39,53 @@ def text_stats(text: str) -> tuple:
         repeated = int(covered.sum())
     return (len(words), len(text) - sum(map(text.count, BLANKS)), sum(map(text.count, SYMBOLS)),
             len(lines) - len(set(lines)), repeated, len(lines), sum(1 for w in words if len(w) > 1 and w.isupper()),
-            sum(1 for w in words if w.endswith(b"!")), sum(a == b for a, b in zip(words, words[1:])))
-
-
-def _vote(value: Column, good_to: float, bad_from: float) -> Column:
-    """Good up to one value, bad from another, no vote in between or without a value."""
-    return F.when(value <= good_to, 1).when(value >= bad_from, -1).otherwise(0)
+            sum(1 for w in words if w.endswith(b"!")), sum(map(eq, words, words[1:])),
+            sum(1 for w in text.split() if w.isalnum() or w[:-1].isalnum()))
 
 
 def rule_votes() -> dict[str, Column]:
-    """Every rule's vote (1 good, -1 bad, 0 none) over the columns of ``STATS``."""
+    """Every rule's vote (1 good, -1 bad, 0 none) over the columns of ``STATS``.
+
+    Most rules know one fault and abstain on texts without it, as these may have others.
+    """
     words = F.nullif(F.col("n_words"), F.lit(0))
-    length = F.col("word_chars") / words
+    lines = F.nullif(F.col("n_lines"), F.lit(0))
+    plain, same = F.col("n_plain") / words, F.col("n_same_neighbours") / words
+
+    def fault(found: Column) -> Column:
+        return F.when(found, -1).otherwise(0)
+
     return {
-        "symbols": _vote(F.col("n_symbols") / words, 0.05, 0.2),
-        "repeated_windows": _vote(F.col("n_repeat_words") / words, 0.2, 0.5),
-        "repeated_neighbours": _vote(F.col("n_same_neighbours") / words, 0.05, 0.2),
-        "repeated_lines": _vote(F.col("n_dup_lines") / F.nullif(F.col("n_lines"), F.lit(0)), 0.1, 0.6),
-        "capitals": _vote(F.col("n_upper") / words, 0.1, 0.3),
-        "exclamations": _vote(F.col("n_exclaimed") / words, 0.05, 0.2),
-        "word_length": F.when(length.between(3, 12), 1).when((length < 2) | (length > 20), -1).otherwise(0),
+        "symbols": fault(F.col("n_symbols") / words >= 0.2),
+        "repeated_windows": fault(F.col("n_repeat_words") / words >= 0.5),
+        "repeated_lines": fault(F.col("n_dup_lines") / lines >= 0.6),
+        "capitals": fault(F.col("n_upper") / words >= 0.3),
+        "exclamations": fault(F.col("n_exclaimed") / words >= 0.2),
+        "word_length": fault(~(F.col("word_chars") / words).between(2, 20)),
+        "repeated_neighbours": fault(same >= 0.2),
+        "plain_words": F.when((plain >= 0.8) & (same < 0.2), 1).when(plain <= 0.3, -1).otherwise(0),
     }
 
 
 def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Chance of good quality for every pattern of votes, given how often each pattern occurs.
 
-    Both classes start from the votes themselves: a document with a bad vote
-    is probably bad. The assumed counts that every estimate starts from keep a
-    rule that hardly ever votes from gaining certainty.
+    Each rule's accuracy is the share of its votes that the current chances agree
+    with, and the chances follow from the accuracies of the rules that voted. The two are
+    estimated in turn. Documents on which all votes agree keep that verdict
+    throughout, so the estimate can't settle on another division of the corpus, and
+    conflicts are decided by what these documents show of each rule.
     """
-    votes = np.array([p for p, _ in patterns], np.int64).reshape(len(patterns), -1)
+    votes = np.array([p for p, _ in patterns], np.float64).reshape(len(patterns), -1)
     count = np.array([n for _, n in patterns], np.float64)
-    good = np.where((votes < 0).any(axis=1), 0.1, 0.95)
-    total = count.sum()
+    agreed = np.where((votes >= 0).all(axis=1), 1.0, np.where((votes <= 0).all(axis=1), 0.0, np.nan))
+    chances = np.full(len(votes), 0.5)
     for _ in range(rounds):
-        share = (count @ good + 9) / (total + 10)
-        odds = np.full(len(votes), np.log(share / (1 - share)))
-        for rule in range(votes.shape[1]):
-            column = votes[:, rule]
-            cast_good, cast_bad = count * (column > 0), count * (column < 0)
-            # How often the rule, when it votes, says good of good documents and bad of bad ones.
-            right_good = (cast_good @ good + 99) / ((cast_good + cast_bad) @ good + 100)
-            right_bad = (cast_bad @ (1 - good) + 1) / ((cast_good + cast_bad) @ (1 - good) + 5)
-            odds += np.where(column > 0, np.log(right_good / (1 - right_bad)), 0)
-            odds += np.where(column < 0, np.log((1 - right_good) / right_bad), 0)
-        good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-    return {pattern: float(p) for (pattern, _), p in zip(patterns, good)}
+        good = np.where(np.isnan(agreed), chances, agreed)
+        right = np.where(votes > 0, good[:, None], 1 - good[:, None]) * (votes != 0)
+        accuracy = (count @ right + 4) / (count @ (votes != 0) + 5)
+        chances = 1 / (1 + np.exp(-np.clip(votes @ np.log(accuracy / (1 - accuracy)), -500, 500)))
+    return {pattern: float(p) for (pattern, _), p in zip(patterns, chances)}
 
 
 def with_quality_probability(stats: DataFrame) -> DataFrame:
