@@ -20,7 +20,8 @@ from ..session import scratch_path
 from .common import stored
 
 GAP = b"\r\n\r\n"  # ends a record's header, and its content
-START = re.compile(rb"(?:\r\n)?(?=WARC/1\.[01]\r\n)")
+MAGIC = b"WARC/1."
+BETWEEN = GAP + MAGIC  # unlike GAP alone, it can't overlap itself, so blocks agree on where it stands
 LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.I)
 SHORTEST_REVISITED = 100
 
@@ -56,49 +57,57 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     records.write.option("lineSep", GAP.decode()).text(path)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[bytes]]]:
-    """Split a task's lines by file and block: (file, first byte asked for, lines)."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, Iterator[tuple[int, bytes]]]]:
+    """Split a task's lines by file and block: (file, first byte asked for, possible records).
+
+    A possible record is what follows a magic word, with its place from the block's first line on.
+    """
     def lines():
         for batch in batches:
-            for file, block, value in zip(*(column.to_pylist() for column in batch.columns)):
-                yield file, block, value
+            yield from zip(*(column.to_pylist() for column in batch.columns))
 
     source = lines()
     ahead = next(source, None)
 
-    def one(file: str, block: int) -> Iterator[bytes]:
+    def possible(file: str, block: int) -> Iterator[tuple[int, bytes]]:
         nonlocal ahead
+        at = 0
         while ahead is not None and ahead[:2] == (file, block):
             value, ahead = ahead[2], next(source, None)
-            yield value
+            if block == at == 0 and value.startswith(MAGIC):
+                at, value = len(MAGIC), value[len(MAGIC):]
+            for piece in value.split(BETWEEN):
+                yield at, piece
+                at += len(piece) + len(BETWEEN)
 
     while ahead is not None:
         file, block = ahead[:2]
-        yield file, block, one(file, block)
+        yield file, block, possible(file, block)
 
 
-def _record_at(line: bytes, at: int) -> tuple[int, int] | None:
-    """(start, successor) if the line that begins at ``at`` may be a record's header."""
-    start = START.match(line)
-    length = start and LENGTH.search(line)
-    return (at + start.end(), at + len(line) + int(length[1]) + 2 * len(GAP)) if length else None
+def _successor(at: int, piece: bytes) -> int | None:
+    """Where the next record would begin if ``piece`` is one."""
+    header = piece.partition(GAP)[0]
+    length = header[:3] in (b"0\r\n", b"1\r\n") and LENGTH.search(header)
+    return at + len(header) + len(GAP) + int(length[1]) + len(BETWEEN) if length else None
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per block its length, and each candidate with the last record and the exit of the chain it starts."""
-    for file, block, lines in _blocks(batches):
-        size, after = 0, {}
-        for line in lines:
-            if found := _record_at(line, size):
-                after[found[0]] = found[1]
-            size += len(line) + len(GAP)
+    for file, block, pieces in _blocks(batches):
+        size = at = 0
+        after: dict[int, int] = {}
+        for at, piece in pieces:
+            if successor := _successor(at, piece):
+                after[at] = successor
+            size = at + len(piece) + len(BETWEEN)
         chains: dict[int, tuple[int, int]] = {}
         for start in sorted(after, reverse=True):
             successor = after[start]
-            if successor >= size:
-                chains[start] = (start, successor)
-            elif successor in chains:
+            if successor in chains:
                 chains[start] = chains[successor]
+            elif successor > at:  # beyond the last place where a record can begin
+                chains[start] = (start, successor)
         starts = sorted(chains)
         n = len(starts) + 1
         yield pa.RecordBatch.from_arrays(
@@ -119,7 +128,7 @@ def _reachable(found: DataFrame) -> dict[tuple[str, int], tuple]:
     nodes = stored(found.where("start IS NOT NULL").join(places, ["file", "block"]).select(
         "file", "block", *[(F.col("place") + F.col(c)).alias(c) for c in ("start", "last", "next")]), "warc-candidates")
 
-    reached, jumps = nodes.where("start = 0").select("file", "start"), nodes.select("file", "start", "next")
+    reached, jumps = nodes.where(F.col("start") == len(MAGIC)).select("file", "start"), nodes.select("file", "start", "next")
     longest = places.groupBy("file").count().agg(F.max("count")).first()[0] or 1
     for _ in range((longest - 1).bit_length()):
         ahead = reached.join(jumps, ["file", "start"]).select("file", F.col("next").alias("start"))
@@ -132,7 +141,7 @@ def _reachable(found: DataFrame) -> dict[tuple[str, int], tuple]:
                for r in nodes.join(reached, ["file", "start"], "left_semi").collect()}
     known, owner, last_file = {}, None, None
     for file, block, place in sorted(tuple(row) for row in places.collect()):
-        if file != last_file or owner and place >= owner[1] - len(GAP):
+        if file != last_file or owner and place >= owner[1] - len(BETWEEN):
             owner = None
         entry, last_file = entries.get((file, block)), file
         known[file, block] = (place, entry and entry[0], owner and owner[0])
@@ -144,20 +153,26 @@ RECORD = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("place", pa.
                     ("content", pa.binary())])
 
 
-def _record_parts(lines: Iterator[bytes], place: int, entry: int | None, owner: int | None) -> Iterator[tuple]:
+def _record_parts(pieces: Iterator[tuple[int, bytes]], place: int, entry: int | None,
+                  owner: int | None) -> Iterator[tuple]:
     """(complete, record, place, header, content) of every record in a block, and of what belongs to ``owner``."""
-    record, header, following, parts, at = owner, None, entry, [], place
-    for line in lines:
-        if following is not None and following - at in (0, 2):
+    def part(end: int) -> tuple:
+        data = b"".join(parts)
+        if record == owner:
+            return False, record, place, None, data
+        header, _, content = data.partition(GAP)
+        return end >= following - len(BETWEEN), record, place, header.decode("utf-8", "replace"), content
+
+    record, following, parts, end = owner, entry, [], place
+    for at, piece in pieces:
+        if place + at == following:
             if record is not None:
-                yield header is not None, record, place, header, b"".join(parts)
-            record, following = _record_at(line, at)
-            header, parts, place = line.strip().decode("utf-8", "replace"), [], at + len(line) + len(GAP)
-        else:
-            parts.append(line + GAP)
-        at += len(line) + len(GAP)
+                yield part(end)
+            record, following, parts = following, place + _successor(at, piece), []
+        parts += [piece, BETWEEN]
+        end = place + at + len(piece) + len(BETWEEN)
     if record is not None:
-        yield header is not None and at >= following - len(GAP), record, place, header, b"".join(parts)
+        yield part(end)
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -166,7 +181,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     Archives may be of any size and are read in blocks. What follows a damaged record in the
     same file can't be told from quoted text and is left out.
     """
-    lines = (spark.read.option("lineSep", GAP.decode()).text(path)
+    lines = (spark.read.option("lineSep", BETWEEN.decode()).text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
                      F.col("value").cast("binary").alias("value")))
     known = _reachable(stored(lines.mapInArrow(
@@ -176,8 +191,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
         """The records that end in the block where they start, or else the parts of the others."""
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows, size = [], 0
-            for file, block, block_lines in _blocks(batches):
-                for whole, *row in _record_parts(block_lines, *known[file, block]):
+            for file, block, pieces in _blocks(batches):
+                for whole, *row in _record_parts(pieces, *known[file, block]):
                     if whole == complete:
                         rows.append((file, *row))
                         size += len(row[-1])
