@@ -26,7 +26,7 @@ TIERS = (512, 1024, 2048, 4096)
 END_ID = 2
 ID_BYTES = 4
 MARKS = frozenset(".,;:!?")
-CACHED_WORDS = 500_000
+CACHED_WORDS = 250_000
 VOCABULARY = "word_bpe_49k.json"
 
 
