@@ -14,20 +14,28 @@ from ecoledger.llm import mixing, packing, quality, rules, simhash
 from ecoledger.llm.common import stored
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """Documents are long, so Python workers get fewer of them at once than the 10,000 rows that are usual."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
+    send_small_batches(spark)
     model = quality.train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return quality.score_quality(docs, model).where(F.col("score") >= quality.ACCEPTED_FROM).select(*docs.columns)
 
 
 def accept_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject together."""
+    send_small_batches(spark)
     judged = rules.with_quality_probability(rules.with_text_stats(docs))
     return judged.where(rules.kept()).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near duplicates."""
+    send_small_batches(spark)
     groups = simhash.near_duplicates(docs)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
@@ -40,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise the mix and pack it into training sequences."""
+    send_small_batches(spark)
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
 
 
