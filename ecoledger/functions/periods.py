@@ -29,8 +29,8 @@ def period_from_year_month_text(year: Column, month_text: Column) -> Column:
     """
     t = trim_ws(month_text)
     plain = F.regexp_extract(t, r"^[Mm]?([0-9]{1,2})$", 1)
-    ym_year = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{1,2})$", 1)
-    ym_month = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{1,2})$", 2)
+    ym_year = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{2})$", 1)
+    ym_month = F.regexp_extract(t, r"^([0-9]{4})-([0-9]{2})$", 2)
     return (F.when(plain != "", month_start(year, plain.cast("int")))
             .when(ym_year != "", month_start(ym_year.cast("int"), ym_month.cast("int"))))
 

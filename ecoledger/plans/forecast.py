@@ -202,10 +202,11 @@ def _lasso_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
     plant, target = key
     X, y, names = _series_matrix(pdf)
     if len(y) < 2 or not names:
-        return pd.DataFrame(columns=["plant", "target", "feature", "coefficient"])
+        # Too short to fit: next month repeats the last one.
+        return pd.DataFrame({"plant": [plant], "target": [target], "feature": ["lag1"], "coefficient": [1.0]})
     alpha = stats.kfold_lasso_alpha(X, y, ALPHAS, folds=10)
     w = stats.lasso_cd(X, y, alpha)
-    keep = np.abs(w) > 1e-4
+    keep = w != 0
     return pd.DataFrame({"plant": plant, "target": target, "feature": [n for n, k in zip(names, keep) if k],
                          "coefficient": w[keep]})
 
@@ -216,11 +217,16 @@ def fit_lasso(features: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def score(features: DataFrame, coefficients: DataFrame, model: str) -> DataFrame:
-    """Linear predictions: join model rows to feature values and sum per month."""
+    """Linear predictions: join model rows to feature values and sum per month.
+
+    A month that lacks a value for any term of its model has no prediction.
+    """
+    coefficients = coefficients.join(coefficients.groupBy("plant", "target").agg(F.count("*").alias("_terms")),
+                                     ["plant", "target"])
     vals = features.select("plant", "target", "period_start", "y", F.explode("features").alias("feature", "value"))
     j = vals.join(coefficients, ["plant", "target", "feature"])
     return (j.groupBy("plant", "target", "period_start", "y")
-            .agg(F.sum(F.col("value") * F.col("coefficient")).alias("yhat"))
+            .agg(F.when(F.count("value") == F.first("_terms"), F.sum(F.col("value") * F.col("coefficient"))).alias("yhat"))
             .withColumn("model", F.lit(model)))
 
 

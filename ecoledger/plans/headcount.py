@@ -43,7 +43,7 @@ def monthly_mean_headcount(employees: DataFrame) -> DataFrame:
             .select("site", "plant", "period_start", "dl", "idl", "headcount"))
 
 
-def approx_daily_headcount(employees: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_daily_headcount(employees: DataFrame, rsd: float = 0.005) -> DataFrame:
     """Approximate distinct active staff per site and batch day (HyperLogLog++)."""
     rows = _active(employees)
     return (rows.groupBy("site", "day")

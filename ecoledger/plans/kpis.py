@@ -124,10 +124,10 @@ def carbon_offset_need(f: Facts) -> DataFrame:
 
 
 def asp(f: Facts) -> DataFrame:
-    """Average selling price per level key: revenue x 1e6 / shipments."""
+    """Average selling price per level key: revenue x 1e6 / shipments, null without shipments."""
     rev = staged(f, "revenue").select(*KEY, F.col("amount").alias("r_a"), F.col("ytm_amount").alias("r_y"))
     shp = staged(f, "shipments").select(*KEY, F.col("amount").alias("s_a"), F.col("ytm_amount").alias("s_y"))
-    j = rev.join(shp, KEY, "inner")
+    j = rev.join(shp, KEY, "left")
     return j.select(*KEY, F.try_divide(F.col("r_a") * 1e6, F.col("s_a")).alias("amount"),
                     F.try_divide(F.col("r_y") * 1e6, F.col("s_y")).alias("ytm_amount"))
 

@@ -116,7 +116,7 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
     }
     for name, (build, parts) in raw.items():
         step(f"raw/{name}", lambda b=build, p=parts, n=name:
-             (b().repartition(*p) if p else b()).write.mode("overwrite").partitionBy(*p).parquet(f"{out}/raw/{n}"))
+             (b().hint("rebalance", *p) if p else b()).write.mode("overwrite").partitionBy(*p).parquet(f"{out}/raw/{n}"))
     quarantine = {
         "indicators": lambda: ind_src.indicator_quarantine(lake.indicator_feed),
         "daily_meters": lambda: meter_src.meter_quarantine(lake.daily_meter),

@@ -56,7 +56,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str],
         touched = df.select(*partition_by).distinct()
         old = spark.read.schema(df.schema).parquet(path).join(touched, list(partition_by), "left_semi").where(keep_old)
         new = materialize(old.select(*df.columns).unionByName(df))
-    (new.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (new.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 
@@ -69,7 +69,7 @@ def upsert(df: DataFrame, path: str, keys: Sequence[str], partition_by: Sequence
         old = spark.read.schema(df.schema).parquet(path).join(touched, list(partition_by), "left_semi")
         kept = old.join(df.select(*keys), list(keys), "left_anti")
         df = materialize(kept.select(*df.columns).unionByName(df))
-    (df.repartition(*partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
 
 

@@ -14,10 +14,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..functions.periods import period_from_year_month_text
 from ..plans import refresh
 from ..sources.sinks import path_exists
 from ..sources.tables import SCHEMAS
@@ -25,14 +26,18 @@ from ..sources.tables import SCHEMAS
 FEED = "indicator_feed"
 
 
+def report_year() -> Column:
+    """Year of a feed row's period; a month given as YYYY-MM names its own."""
+    return F.year(period_from_year_month_text(F.col("indicatoryear"), F.col("indicatormonth")))
+
+
 def restate_batch(batch: DataFrame, batch_id: int, root: str, out: str, as_of: dt.date) -> list[int]:
     """Land one micro-batch of late feed rows and restate the years it touches."""
     spark = batch.sparkSession
     landed = f"{out}/late/{FEED}"
     batch.select(*SCHEMAS[FEED].fieldNames()).write.mode("overwrite").parquet(f"{landed}/batch={batch_id}")
     # Distinct report years of one batch: a handful of values.
-    years = sorted(r[0] for r in batch.select("indicatoryear").where(F.col("indicatoryear").isNotNull())
-                   .distinct().collect())
+    years = sorted(r[0] for r in batch.select(report_year().alias("y")).where("y IS NOT NULL").distinct().collect())
     if not years:
         return years
     published = f"{out}/published"
@@ -61,7 +66,7 @@ def stream_late_restate(spark: SparkSession, root: str, incoming: str, out: str,
     if not path_exists(spark, landed) or not path_exists(spark, summary):
         return spark.createDataFrame([], "bo string, site string, plant string, period_start date, metric string, "
                                          "amount double, ytm_amount double")
-    years = spark.read.schema(SCHEMAS[FEED]).parquet(landed).select(F.col("indicatoryear").alias("_y")).distinct()
+    years = spark.read.schema(SCHEMAS[FEED]).parquet(landed).select(report_year().alias("_y")).distinct()
     rows = spark.read.parquet(summary)
     return (rows.join(years, F.year("period_start") == F.col("_y"), "left_semi")
             .select("bo", "site", "plant", "period_start", "metric", "amount", "ytm_amount"))
