@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 from hashlib import sha256
 
 import pandas as pd
@@ -27,6 +28,7 @@ _TURN = re.compile(r"\[INST\] (.*?) \[/INST\]|\[SYS\] (.*?) \[/SYS\]|<s> (.*?) <
                    r"|\[ROLE\] (.*?) \[/ROLE\]\[TURN\] (.*?) \[/TURN\]", re.S)
 
 
+@lru_cache(maxsize=4096)  # every prefix of a conversation repeats its earlier turns
 def escape(text: str) -> str:
     """Break every control string with a backslash after its first character, and double backslashes."""
     return _ESCAPED.sub(lambda found: found[0] + "\\", text)
