@@ -10,6 +10,7 @@ scored with a join and a grouped sum, never collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -331,55 +332,68 @@ def chosen_coefficients(best: DataFrame, models: dict) -> DataFrame:
     return out.join(best, ["plant", "target", "model"], "left_semi")
 
 
-def score_baseline(features: DataFrame, best: DataFrame, models: dict) -> DataFrame:
-    """Every month scored from last month's actuals with the chosen model, one column per target."""
-    coefs = chosen_coefficients(best, models)
-    preds = score(features, coefs.drop("model"), "chosen")
-    return (preds.groupBy("plant", "period_start")
-            .agg(*[F.max(F.when(F.col("target") == t, F.col("yhat"))).alias(t) for t in TARGETS]))
+def _by_target(scores: DataFrame, value: str) -> DataFrame:
+    """One row per plant and month with a column per target."""
+    return scores.groupBy("plant", "period_start").agg(
+        *[F.max(F.when(F.col("target") == t, F.col(value))).alias(t) for t in TARGETS])
+
+
+def _score_next_month(loads: DataFrame, drivers: DataFrame, coefs: DataFrame) -> DataFrame:
+    """Predictions of the month after each row of ``loads`` (plant, period_start, one column per target)."""
+    last = loads.select("plant", F.add_months("period_start", 1).alias("period_start"),
+                        *[F.col(t).alias(f"_last_{t}") for t in TARGETS])
+    rows = drivers.join(last, ["plant", "period_start"])
+    inputs = [rows.select("plant", F.lit(t).alias("target"), "period_start", F.lit(None).cast("double").alias("y"),
+                          feature_map(t, F.col(f"_last_{t}"), F.col(f"_last_{CROSS_LAG[t]}") if t in CROSS_LAG else None)
+                          .alias("features")) for t in TARGETS]
+    return score(reduce(DataFrame.unionByName, inputs), coefs, "chosen")
+
+
+def _drivers(ft: DataFrame, breakpoint: DataFrame) -> DataFrame:
+    return (ft.join(breakpoint.select("plant", "period_start", "flag"), ["plant", "period_start"], "left")
+            .select("plant", "period_start", *DRIVERS, "flag"))
+
+
+def score_baseline(ft: DataFrame, breakpoint: DataFrame, features: DataFrame, best: DataFrame,
+                   models: dict) -> DataFrame:
+    """Every month scored with each series' chosen model, one column per target.
+
+    A month starts from the actual loads of the month before, and December
+    from November's scores.  A December without them has no score.
+    """
+    coefs = chosen_coefficients(best, models).drop("model")
+    direct = _by_target(score(features.where(F.month("period_start") != 12), coefs, "chosen"), "yhat")
+    november = direct.where(F.month("period_start") == 11)
+    december = _by_target(_score_next_month(november, _drivers(ft, breakpoint), coefs), "yhat")
+    return direct.unionByName(december)
 
 
 def recursive_forecast(ft: DataFrame, breakpoint: DataFrame, best: DataFrame, models: dict,
                        metrics: DataFrame) -> DataFrame:
     """November from October actuals, then December from November's forecast.
 
-    Uses each plant's latest October with loads; the factory total is
-    adjusted by the chosen model's training bias.
+    Covers every year in which a plant has October loads; the factory
+    total is adjusted by the chosen model's training bias.
     """
-    coefs = chosen_coefficients(best, models)
+    coefs = chosen_coefficients(best, models).drop("model")
     bias = metrics.join(best, ["plant", "target", "model"], "left_semi").select("plant", "target", "bias")
-    base = ft.join(breakpoint.select("plant", "period_start", "flag"), ["plant", "period_start"], "left")
-    octo = (base.where((F.month("period_start") == 10) & F.col("factory").isNotNull())
-            .groupBy("plant").agg(F.max("period_start").alias("oct")))
-    rows = base.join(octo, "plant")
-    actual = rows.where(F.col("period_start") == F.col("oct")).select(
-        "plant", *[F.col(t).alias(f"{t}_act") for t in TARGETS])
-
-    def predict(month_rows: DataFrame, lags: DataFrame, suffix: str, period_offset: int) -> DataFrame:
-        step = month_rows.where(F.col("period_start") == F.add_months("oct", period_offset)).join(lags, "plant")
-        out = None
-        for t in TARGETS:
-            cross = F.col(f"{CROSS_LAG[t]}_{suffix}") if t in CROSS_LAG else None
-            part = step.select("plant", F.lit(t).alias("target"), "period_start", F.lit(None).cast("double").alias("y"),
-                               feature_map(t, F.col(f"{t}_{suffix}"), cross).alias("features"))
-            out = part if out is None else out.unionByName(part)
-        scored = score(out, coefs.drop("model"), "chosen")
-        adj = scored.join(bias, ["plant", "target"], "left").withColumn(
-            "yhat", F.when(F.col("target") == "factory", F.col("yhat") * (1 + F.coalesce(F.col("bias"), F.lit(0.0))))
-            .otherwise(F.col("yhat")))
-        return adj.select("plant", "target", "period_start", F.col("yhat").alias("forecast"))
-
-    nov = predict(rows, actual, "act", 1)
-    nov_wide = nov.groupBy("plant").agg(*[F.max(F.when(F.col("target") == t, F.col("forecast"))).alias(f"{t}_nov")
-                                          for t in TARGETS])
-    dec = predict(rows, nov_wide, "nov", 2)
-    return nov.unionByName(dec)
+    drivers = _drivers(ft, breakpoint)
+
+    def next_month(loads: DataFrame) -> DataFrame:
+        scored = _score_next_month(loads, drivers, coefs).join(bias, ["plant", "target"], "left")
+        factor = F.when(F.col("target") == "factory", 1 + F.coalesce(F.col("bias"), F.lit(0.0))).otherwise(1.0)
+        return scored.select("plant", "target", "period_start", (F.col("yhat") * factor).alias("forecast"))
+
+    october = ft.where((F.month("period_start") == 10) & F.col("factory").isNotNull())
+    november = next_month(october.select("plant", "period_start", *TARGETS))
+    return november.unionByName(next_month(_by_target(november, "forecast")))
 
 
 def annual_outlook(ft: DataFrame, dorm: DataFrame, forecasts: DataFrame) -> DataFrame:
     """Ten actual months + 12 x mean dormitory month + the Nov and Dec forecasts.
 
-    Only plant-years with exactly ten January-October factory rows.
+    Only plant-years with exactly ten January-October factory rows; the
+    outlook is null where one of the two forecasts is missing.
     """
     jan_oct = ft.where((F.month("period_start") <= 10) & F.col("factory").isNotNull()).withColumn(
         "year", F.year("period_start"))
@@ -387,9 +401,10 @@ def annual_outlook(ft: DataFrame, dorm: DataFrame, forecasts: DataFrame) -> Data
     d = (dorm.where(F.month("period_start") <= 10).groupBy("plant", F.year("period_start").alias("year"))
          .agg(F.sum("amount").alias("dorm")))
     fc = (forecasts.where(F.col("target") == "factory")
-          .groupBy("plant", F.year("period_start").alias("year")).agg(F.sum("forecast").alias("fc")))
+          .groupBy("plant", F.year("period_start").alias("year"))
+          .agg(F.when(F.count("forecast") == 2, F.sum("forecast")).alias("fc")))
     j = years.where(F.col("n") == 10).join(d, ["plant", "year"], "left").join(fc, ["plant", "year"], "left")
-    outlook = F.col("actual") + 12 * F.coalesce(F.col("dorm"), F.lit(0.0)) / 10 + F.coalesce(F.col("fc"), F.lit(0.0))
+    outlook = F.col("actual") + 12 * F.coalesce(F.col("dorm"), F.lit(0.0)) / 10 + F.col("fc")
     return j.select("plant", F.col("year").cast("int").alias("year"), outlook.alias("outlook"))
 
 

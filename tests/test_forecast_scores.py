@@ -32,3 +32,44 @@ def test_month_text_with_a_year_needs_two_digits(spark):
     df = spark.createDataFrame([("2024-7",), ("2024-07",), ("7",)], "m string")
     got = [r[0] for r in df.select(period_from_year_month_text(F.lit(2023), F.col("m"))).collect()]
     assert got == [None, dt.date(2024, 7, 1), dt.date(2023, 7, 1)]
+
+
+def _year(plant="p"):
+    """Loads of 100 a month until October 2023 and 2022; drivers for every month."""
+    return [(plant, dt.date(y, m, 1), *([100.0] * 4 if m <= 10 else [None] * 4), 20.0, 5.0, 1.0, 1.0)
+            for y in (2022, 2023) for m in range(1, 13)]
+
+
+FEATURES = ("plant string, period_start date, ac double, ap double, production double, factory double, "
+            "average_temperature double, member_counts double, revenue double, production_qty double")
+
+
+def _chosen(spark, growth=1.1):
+    best = spark.createDataFrame([("p", "factory", "m")], "plant string, target string, model string")
+    coefs = spark.createDataFrame([("p", "factory", "lag1", growth)],
+                                  "plant string, target string, feature string, coefficient double")
+    metrics = spark.createDataFrame([("p", "factory", "m", 0.0)], "plant string, target string, model string, bias double")
+    return best, {"m": coefs}, metrics
+
+
+def test_forecasts_chain_december_in_every_year(spark):
+    ft = spark.createDataFrame(_year(), FEATURES)
+    bp = forecast.temperature_breakpoint(ft)
+    best, models, metrics = _chosen(spark)
+    fc = forecast.recursive_forecast(ft, bp, best, models, metrics)
+    got = {(r.period_start.year, r.period_start.month): round(r.forecast, 6) for r in fc.where("target = 'factory'").collect()}
+    assert got == {(y, m): v for y in (2022, 2023) for m, v in ((11, 110.0), (12, 121.0))}
+    scored = forecast.score_baseline(ft, bp, forecast.lag_interaction_features(ft, bp), best, models)
+    by_month = {r.period_start.month: r.factory for r in scored.where("year(period_start) = 2023").collect()}
+    assert round(by_month[10], 6) == 110.0 and round(by_month[12], 6) == 121.0
+
+
+def test_annual_outlook_adds_dormitory_and_both_forecasts(spark):
+    ft = spark.createDataFrame(_year() + _year("q"), FEATURES)
+    dorm = spark.createDataFrame([("p", dt.date(2023, m, 1), 10.0) for m in range(1, 11)],
+                                 "plant string, period_start date, amount double")
+    fc = spark.createDataFrame([("p", "factory", dt.date(2023, 11, 1), 110.0), ("p", "factory", dt.date(2023, 12, 1), 120.0),
+                                ("q", "factory", dt.date(2023, 11, 1), 110.0)],
+                               "plant string, target string, period_start date, forecast double")
+    got = {(r.plant, r.year): r.outlook for r in forecast.annual_outlook(ft, dorm, fc).collect()}
+    assert got == {("p", 2023): 1350.0, ("p", 2022): None, ("q", 2022): None, ("q", 2023): None}
