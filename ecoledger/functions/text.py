@@ -19,11 +19,6 @@ def strip_all_ws(col: Column) -> Column:
     return F.regexp_replace(col, rf"{_WS}+", "")
 
 
-def keep_cjk(col: Column) -> Column:
-    """Keep only CJK ideographs (used to normalise item labels)."""
-    return F.regexp_replace(col, r"[^\u4e00-\u9fff]", "")
-
-
 def machine_code(col: Column) -> Column:
     """Comparable code of a typed machine name: upper case, without a
     parenthesised note, hyphens or white space ('AC-07(B)' and 'ac 07'

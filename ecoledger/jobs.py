@@ -20,7 +20,7 @@ from .streaming import telemetry as telemetry_stream
 from .plans import (advice, allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile,
                     refresh, staging)
 from .plans.facts import Facts
-from .sources import indicators, meters, payloads, workbooks
+from .sources import indicators, meters, payloads, sinks, workbooks
 from .sources.tables import Lake
 
 
@@ -28,6 +28,17 @@ def facts(spark: SparkSession, root: str, cycle_start: dict | None = None) -> Fa
     return Facts(Lake(spark, root), cycle_start)
 
 
+def _stored(spark: SparkSession, rows: DataFrame, table: str | None, name: str, keys: list[str], partition: str,
+            replaced: DataFrame | None = None) -> DataFrame:
+    """Upsert ``rows`` into the Parquet table ``table`` and return the whole table.
+
+    Without ``table`` a fresh one is made under the shared folder.
+    """
+    path = table or scratch_path(spark, name)
+    sinks.upsert(rows, path, keys, partition, replaced)
+    return sinks.stored_rows(spark, path, rows.schema)
+
+
 # -- feeds ---------------------------------------------------------------
 def parse_period(spark: SparkSession, root: str) -> DataFrame:
     """Feed year/month text -> first-of-month date, per distinct pair."""
@@ -54,14 +65,25 @@ def billing_cycle_sum(spark: SparkSession, root: str, cycle_start: dict | None =
     return facts(spark, root, cycle_start).billing
 
 
-def ingest_monthly_report(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly-report workbooks -> plant-month facts, latest upload per plant-year."""
-    return facts(spark, root).report
+def ingest_monthly_report(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Monthly-report workbooks -> plant-month facts, latest upload per plant-year.
 
+    Every plant-year uploaded is replaced in ``table``; other rows stay.
+    """
+    cells = Lake(spark, root).report_cells
+    rows = workbooks.ingest_monthly_report(cells).withColumn("year", F.year("period_start"))
+    return _stored(spark, rows, table, "monthly-report", ["plant", "year"], "year",
+                   workbooks.report_uploads(cells)).drop("year")
 
-def ingest_waste_workbook(spark: SparkSession, root: str) -> DataFrame:
-    """Waste workbooks -> plant-month waste facts; bad-header files rejected."""
-    return facts(spark, root).waste_book
+
+def ingest_waste_workbook(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Waste workbooks -> plant-month waste facts; bad-header files rejected.
+
+    Every plant-month uploaded is replaced in ``table``; other rows stay.
+    """
+    rows = workbooks.ingest_waste_workbook(Lake(spark, root).report_cells)
+    rows = rows.withColumn("year", F.year("period_start"))
+    return _stored(spark, rows, table, "waste-workbook", ["plant", "period_start"], "year").drop("year")
 
 
 # -- headcount -----------------------------------------------------------
@@ -222,9 +244,10 @@ def hourly_meter_delta(spark: SparkSession, root: str) -> DataFrame:
     return equipment.hourly_meter_delta(_equipment(spark, root)[2])
 
 
-def machine_efficiency(spark: SparkSession, root: str) -> DataFrame:
-    """Machine-hour efficiency table."""
-    return _equipment(spark, root)[3]
+def machine_efficiency(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Machine-hour efficiency; hours computed again are replaced in ``table``."""
+    rows = _equipment(spark, root)[3].withColumn("month", F.to_date(F.date_trunc("month", "hour_start")))
+    return _stored(spark, rows, table, "machine-hours", ["machine_uid", "hour_start"], "month").drop("month")
 
 
 def clean_machine_hours(spark: SparkSession, root: str, strict_buildings=()) -> DataFrame:
@@ -287,10 +310,16 @@ def approx_eer_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def history_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF,
-                      snapshots: DataFrame | None = None) -> DataFrame:
-    """Snapshot rotation of the machine-hour table (first run: one snapshot)."""
-    eff = _equipment(spark, root)[3]
-    return equipment.history_retention(eff, snapshots, as_of)
+                      table: str | None = None) -> DataFrame:
+    """Snapshots of the machine-hours kept in ``table``, rotated and purged as of a day.
+
+    The retained rows replace the old table.  The first run stores one snapshot.
+    """
+    path = table or scratch_path(spark, "machine-hour-snapshots")
+    old = spark.read.schema(equipment.SNAPSHOT_SCHEMA).parquet(path) if sinks.path_exists(spark, path) else None
+    rows = equipment.history_retention(_equipment(spark, root)[3], old, as_of)
+    sinks.replace_periods(rows, path, "snapshot")
+    return sinks.stored_rows(spark, path, rows.schema)
 
 
 def _advice(spark: SparkSession, root: str):
@@ -331,9 +360,11 @@ def daily_efficiency_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 # -- adjustments and configuration -------------------------------------------
-def roll_forward_config(spark: SparkSession, root: str, year: int = C.DEFAULT_AS_OF.year) -> DataFrame:
-    """Yearly configuration with ``year``'s settings copied into the next year where missing."""
-    return reconcile.roll_forward_config(Lake(spark, root).yearly_config, year)
+def roll_forward_config(spark: SparkSession, root: str, year: int = C.DEFAULT_AS_OF.year,
+                        table: str | None = None) -> DataFrame:
+    """Yearly configuration with ``year``'s settings copied into the next year where missing, written to ``table``."""
+    rows = reconcile.roll_forward_config(Lake(spark, root).yearly_config, year)
+    return _stored(spark, rows, table, "yearly-config", ["site", "year", "kind"], "year").select(*rows.columns)
 
 
 def expire_projects(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
@@ -414,8 +445,10 @@ def _features(spark: SparkSession, root: str):
     return f, ft, bp, lif, split
 
 
-def feature_table(spark: SparkSession, root: str) -> DataFrame:
-    return _features(spark, root)[1]
+def feature_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Plant-month inputs of the baselines; months computed again are replaced in ``table``."""
+    rows = forecast.feature_table(facts(spark, root)).withColumn("year", F.year("period_start"))
+    return _stored(spark, rows, table, "feature-table", ["period_start"], "year").drop("year")
 
 
 def temperature_breakpoint(spark: SparkSession, root: str) -> DataFrame:
@@ -430,9 +463,11 @@ def chronological_split(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root)[4]
 
 
-def fit_stepwise_ols(spark: SparkSession, root: str) -> DataFrame:
+def fit_stepwise_ols(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Stepwise linear model of each series; series fitted again are replaced in the model table ``table``."""
     _, _, _, lif, split = _features(spark, root)
-    return forecast.fit_stepwise_ols(lif, split)
+    rows = forecast.fit_stepwise_ols(lif, split)
+    return _stored(spark, rows, table, "stepwise-models", ["plant", "target"], "target").select(*rows.columns)
 
 
 def fit_lasso(spark: SparkSession, root: str) -> DataFrame:
@@ -538,8 +573,9 @@ def _chosen(spark: SparkSession, root: str):
 
 def score_baseline(spark: SparkSession, root: str) -> DataFrame:
     """Monthly baseline per plant and load from each series' chosen model."""
-    f, _, _, best, models = _chosen(spark, root)
-    return forecast.score_baseline(_features(spark, root)[3], best, models)
+    _, _, _, best, models = _chosen(spark, root)
+    _, ft, bp, lif, _ = _features(spark, root)
+    return forecast.score_baseline(ft, bp, lif, best, models)
 
 
 def recursive_forecast(spark: SparkSession, root: str) -> DataFrame:

@@ -308,6 +308,9 @@ def approx_eer_quantiles(hours: DataFrame, machines: DataFrame, accuracy: int =
         "building", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
 
 
+SNAPSHOT_SCHEMA = "snapshot date, machine_uid string, hour_start timestamp"
+
+
 def history_retention(detail: DataFrame, snapshots: DataFrame | None, as_of: dt.date,
                       keep_days: int = 90, rotate_days: int = 28) -> DataFrame:
     """Rotate and purge stored machine-hour snapshots.

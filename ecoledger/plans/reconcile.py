@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..config import SOURCE_RANK
 from ..functions.periods import add_months, lit_date, month_floor
-from ..operators.latest import pick_max
 
 RANKS = {**SOURCE_RANK, "zero_fill": 0}
 
@@ -111,14 +110,6 @@ def expire_projects(projects: DataFrame, as_of: dt.date) -> DataFrame:
     return projects.select("project_id", "plant", expired.alias("expired"))
 
 
-def latest_config_year(yearly_config: DataFrame) -> DataFrame:
-    return yearly_config.agg(F.max("year").alias("year"))
-
-
-def pick_latest_config(yearly_config: DataFrame) -> DataFrame:
-    return pick_max(yearly_config, ["site", "kind"], ["year"], ["amount", "unit", "target_desc", "base_year"])
-
-
 # Project expiry at the default as-of day stated as SQL over ``saving_projects``.
 EXPIRED_PROJECTS_SQL = f"""
 SELECT project_id, plant,

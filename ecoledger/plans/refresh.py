@@ -2,13 +2,14 @@
 
 Layout under ``out``:
 
-* ``raw/<name>``, ``quarantine/<name>``: cleaned feeds, reconciled and
-  carbon facts, rejected rows and files;
+* ``raw/<name>``: cleaned feeds, reconciled and carbon facts by month;
+* ``quarantine/<name>``: rejected rows and files;
 * ``staged/<name>``: staged facts partitioned by ``period_start``;
 * ``app/<mart>``: marts partitioned by ``period_start``;
 * ``_runs``: one row per (run, step, status).
 
-Each step replaces whole partitions, so a rerun gives the same tables,
+Each step replaces whole months, also those left without rows, so a
+rerun gives the same tables,
 and a stopped run resumes by skipping the steps it logged as done.  A
 new run refuses to start while another is unfinished.
 """
@@ -77,12 +78,12 @@ def _months(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C.DEFAULT_AS_OF,
                     start: dt.date = C.DEFAULT_START_MONTH, resume: str | None = None,
-                    years: tuple[int, ...] | None = None, extra: dict | None = None) -> DataFrame:
+                    years: tuple[int, ...] | None = None, f: Facts | None = None) -> DataFrame:
     """Run the whole monthly job; returns the summary mart rows of the months published.
 
-    ``resume`` continues a stopped run by id.  ``years`` restricts the
-    published months to those years (used by restatement).  ``extra``
-    names further folders of rows per input table (late deliveries).
+    ``resume`` continues a stopped run by id.  ``years`` restricts every
+    write to the months of those years (used by restatement).  ``f`` holds
+    the facts to publish where the caller shares them with other work.
     """
     log = RunLog(spark, f"{out}/_runs")
     open_runs = log.unfinished()
@@ -94,8 +95,9 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
         log.write(run_id, "run", "started")
     end = closed_period(as_of)
     timings: dict = {}
-    lake = Lake(spark, root, extra)
-    f = Facts(lake)
+    shared = f is not None
+    f = f or Facts(Lake(spark, root))
+    lake = f.lake
 
     def step(name, action):
         if name in done:
@@ -105,18 +107,22 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
         log.write(run_id, name, "done")
         timings[name] = time.perf_counter() - t0
 
+    def rewrite(rows, path, month="period_start", keep_old=None):
+        chosen = F.year(month).isin(list(years)) if years else F.lit(True)
+        sinks.replace_periods(rows.where(chosen), path, month, chosen, keep_old)
+
     raw = {
-        "indicators": (lambda: f.indicators, ["indicatorid"]),
-        "daily_meters": (lambda: f.meters, []),
-        "monthly_report": (lambda: f.report, ["metric"]),
-        "waste_workbook": (lambda: f.waste_book, []),
-        "electricity": (lambda: f.electricity, []),
-        "water": (lambda: f.water, []),
-        "carbon_scope2": (lambda: carbon.scope2_net(f), []),
+        "indicators": lambda: f.indicators,
+        "monthly_report": lambda: f.report,
+        "waste_workbook": lambda: f.waste_book,
+        "electricity": lambda: f.electricity,
+        "water": lambda: f.water,
+        "carbon_scope2": lambda: carbon.scope2_net(f),
     }
-    for name, (build, parts) in raw.items():
-        step(f"raw/{name}", lambda b=build, p=parts, n=name:
-             (b().hint("rebalance", *p) if p else b()).write.mode("overwrite").partitionBy(*p).parquet(f"{out}/raw/{n}"))
+    for name, build in raw.items():
+        step(f"raw/{name}", lambda b=build, n=name: rewrite(b(), f"{out}/raw/{n}"))
+    step("raw/daily_meters", lambda: rewrite(f.meters.withColumn("month", F.trunc("day", "month")),
+                                             f"{out}/raw/daily_meters", "month"))
     quarantine = {
         "indicators": lambda: ind_src.indicator_quarantine(lake.indicator_feed),
         "daily_meters": lambda: meter_src.meter_quarantine(lake.daily_meter),
@@ -128,25 +134,20 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
              b().write.mode("overwrite").parquet(f"{out}/quarantine/{n}"))
     for name in STAGED:
         path = f"{out}/staged/{name}"
-        step(f"staged/{name}", lambda n=name, p=path:
-             sinks.replace_partitions(kpis.staged(f, n).where(F.col("period_start") <= lit_date(end)), p,
-                                      ["period_start"]))
-        # Read with the fact's schema: a staged fact with no rows leaves no data files.
-        schema = kpis.staged(f, name).schema
-        lake._memo[("staged", name)] = (spark.read.schema(schema).parquet(path) if sinks.path_exists(spark, path)
-                                        else spark.createDataFrame([], schema))
+        step(f"staged/{name}", lambda n=name, p=path: rewrite(kpis.staged(f, n), p))
+        if not years:
+            # The marts start from the written facts; a restatement's folder may hold its own years only.
+            lake.replace_memo(("staged", name), sinks.stored_rows(spark, path, kpis.staged(f, name).schema))
     for name, build in MARTS.items():
         path = f"{out}/app/{name}"
 
         def publish(b=build, p=path, n=name):
-            rows = _months(b(f), start, end)
-            if years:
-                rows = rows.where(F.year("period_start").isin(list(years)))
             keep = (F.col("status") != "actual") if n == "mart_decarbonisation" else None
-            sinks.replace_partitions(rows, p, ["period_start"], keep_old=keep)
+            rewrite(_months(b(f), start, end), p, keep_old=keep)
         step(f"app/{name}", publish)
     log.write(run_id, "run", "finished")
-    f.release()
+    if not shared:
+        f.release()
     _last_timings.clear()
     _last_timings.update(timings)
     result = _months(spark.read.parquet(f"{out}/app/mart_summary"), start, end)
@@ -171,11 +172,13 @@ def restate_years(spark: SparkSession, root: str, out: str, years, as_of: dt.dat
                   extra: dict | None = None, resume: str | None = None) -> DataFrame:
     """Recompute the given past years in one run of the monthly job, then
     each following year's constant-price metrics (they use the year
-    before as their base).  ``resume`` continues a stopped restatement."""
+    before as their base).  ``extra`` names further folders of rows per
+    input table (late deliveries).  ``resume`` continues a stopped
+    restatement."""
     years = tuple(sorted(set(years)))
-    summary = monthly_refresh(spark, root, out, as_of=as_of, start=dt.date(years[0], 1, 1), years=years,
-                              extra=extra, resume=resume)
     f = Facts(Lake(spark, root, extra))
+    summary = monthly_refresh(spark, root, out, as_of=as_of, start=dt.date(years[0], 1, 1), years=years,
+                              resume=resume, f=f)
     following = [y + 1 for y in years]
     schemas = {}
     for name in ("mart_electricity", "mart_water", "mart_waste"):
@@ -183,8 +186,9 @@ def restate_years(spark: SparkSession, root: str, out: str, years, as_of: dt.dat
                                      F.col("metric").isin(*RECOVERY_METRICS)))
         rows = _months(rows, dt.date(following[0], 1, 1), closed_period(as_of))
         schemas[name] = rows.schema
-        sinks.replace_partitions(rows, f"{out}/app/{name}", ["period_start"],
-                                 keep_old=~F.col("metric").isin(*RECOVERY_METRICS))
+        sinks.replace_periods(rows, f"{out}/app/{name}", "period_start", F.year("period_start").isin(following),
+                              keep_old=~F.col("metric").isin(*RECOVERY_METRICS))
+    f.release()
     written = None
     for name in ("mart_electricity", "mart_water", "mart_waste"):
         if not sinks.path_exists(spark, f"{out}/app/{name}"):

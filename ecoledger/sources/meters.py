@@ -50,12 +50,6 @@ def billing_cycle_sum(daily: DataFrame, cycle_start: dict | None = None) -> Data
                  F.count("day").alias("days")))
 
 
-def calendar_month_sums(daily: DataFrame, kind: str) -> DataFrame:
-    """Calendar-month sums of one kind for plant meters: plant, period_start, amount."""
-    return (billing_cycle_sum(daily.where((F.col("consumetype") == kind) & F.col("plant").isNotNull()))
-            .groupBy("plant", "period_start").agg(F.sum("amount").alias("amount")))
-
-
 # The same cleaning stated as SQL over the raw ``daily_meter`` table; the
 # tests run it on an independent engine and compare.
 DAILY_METERS_SQL = """

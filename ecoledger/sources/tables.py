@@ -84,6 +84,9 @@ class Lake:
             self._memo[key] = build()
         return self._memo[key]
 
+    def replace_memo(self, key, df: DataFrame) -> None:
+        self._memo[key] = df
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in SCHEMAS:
             return self.table(name)

@@ -14,7 +14,7 @@ workbooks are read in parallel with no per-file driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import MONTH_NAMES, REPORT_ITEMS, WASTE_LABELS
@@ -57,13 +57,27 @@ def _report_values(cells: DataFrame) -> DataFrame:
     values = (report.where(F.col("row_idx") >= 1)
               .join(header, ["path", "sheet", "col_idx"])
               .join(rows, ["path", "sheet", "row_idx"]))
-    upload = F.to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1))
     return values.select(
         "path", "sheet", "row_idx", "col_idx", "value", "metric", "year",
         trim_ws(F.col("sheet")).alias("plant"),
         month_start(F.col("year"), F.col("month")).alias("period_start"),
         lenient_number(F.col("value")).alias("amount"),
-        upload.alias("upload_date"))
+        _upload_date().alias("upload_date"))
+
+
+def _upload_date() -> Column:
+    return F.to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1))
+
+
+def report_uploads(cells: DataFrame) -> DataFrame:
+    """Latest upload of each plant and year (plant, year, upload_date, path).
+
+    An upload covers a year by naming it beside an item, even where all of
+    that year's month cells are empty.
+    """
+    rows = _report_rows(cells.where(F.col("path").contains("monthly_report"))).where(F.col("year").isNotNull())
+    uploads = rows.select(trim_ws(F.col("sheet")).alias("plant"), "year", _upload_date().alias("upload_date"), "path")
+    return pick_max(uploads.distinct(), ["plant", "year"], ["upload_date", "path"], [])
 
 
 def ingest_monthly_report(cells: DataFrame) -> DataFrame:
@@ -73,12 +87,8 @@ def ingest_monthly_report(cells: DataFrame) -> DataFrame:
     months of earlier uploads.  Missing or unreadable cells give no row;
     the two production stages are summed.
     """
-    all_values = _report_values(cells)
-    uploads = (all_values.where(F.col("year").isNotNull())
-               .select("plant", "year", "upload_date", "path").distinct())
-    values = all_values.where(F.col("amount").isNotNull() & F.col("period_start").isNotNull())
-    latest = pick_max(uploads, ["plant", "year"], ["upload_date", "path"], [])
-    kept = values.join(latest, ["plant", "year", "upload_date", "path"], "left_semi")
+    values = _report_values(cells).where(F.col("amount").isNotNull() & F.col("period_start").isNotNull())
+    kept = values.join(report_uploads(cells), ["plant", "year", "upload_date", "path"], "left_semi")
     return (kept.groupBy("plant", "metric", "period_start")
             .agg(F.sum("amount").alias("amount"))
             .select("plant", "metric", "period_start", "amount"))
@@ -166,17 +176,18 @@ filled AS (
 items AS (SELECT * FROM (VALUES {_values_sql(REPORT_ITEMS)}) AS i(item, metric)),
 v AS (
   SELECT regexp_replace(c.sheet, '^{_WS}+|{_WS}+$', '', 'g') AS plant, i.metric, f.year, h.month, c.path,
-         CAST(nullif(regexp_extract(c.path, '(?:^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:/|$)', 1), '') AS DATE) AS upload,
          regexp_replace(c.value, '^{_WS}+|{_WS}+$', '', 'g') AS t
   FROM c JOIN header h USING (path, sheet, col_idx)
          JOIN filled f USING (path, sheet, row_idx)
          JOIN items i ON f.item = i.item
   WHERE c.row_idx >= 1 AND f.year IS NOT NULL
 ),
-latest AS (
-  SELECT plant, year, arg_max(path, (upload, path)) AS path FROM (SELECT DISTINCT plant, year, upload, path FROM v)
-  GROUP BY plant, year
+uploads AS (
+  SELECT DISTINCT regexp_replace(f.sheet, '^{_WS}+|{_WS}+$', '', 'g') AS plant, f.year, f.path,
+         CAST(nullif(regexp_extract(f.path, '(?:^|/)([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})(?:/|$)', 1), '') AS DATE) AS upload
+  FROM filled f JOIN items i ON f.item = i.item WHERE f.year IS NOT NULL
 ),
+latest AS (SELECT plant, year, arg_max(path, (upload, path)) AS path FROM uploads GROUP BY plant, year),
 n AS (
   SELECT v.plant, v.metric, make_date(v.year, v.month, 1) AS period_start,
          CASE WHEN regexp_full_match(t, '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(t AS DOUBLE)
