@@ -319,7 +319,7 @@ def history_retention(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT
     old = spark.read.schema(equipment.SNAPSHOT_SCHEMA).parquet(path) if sinks.path_exists(spark, path) else None
     rows = equipment.history_retention(_equipment(spark, root)[3], old, as_of)
     sinks.replace_periods(rows, path, "snapshot")
-    return sinks.stored_rows(spark, path, rows.schema)
+    return sinks.stored_rows(spark, path, rows.schema).select(*rows.columns)
 
 
 def _advice(spark: SparkSession, root: str):
