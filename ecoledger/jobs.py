@@ -102,6 +102,12 @@ def approx_daily_headcount(spark: SparkSession, root: str) -> DataFrame:
     return headcount.approx_daily_headcount(Lake(spark, root).employees)
 
 
+def assign_reporting_plant(spark: SparkSession, root: str, rules=()) -> DataFrame:
+    """The plant each active employee is reported under, by ordered rules and then by name, code and site."""
+    lake = Lake(spark, root)
+    return headcount.assign_reporting_plant(lake.employees, lake.plant_mapping, rules)
+
+
 # -- reconciliation and staging -----------------------------------------
 def reconcile_electricity(spark: SparkSession, root: str) -> DataFrame:
     """One electricity figure per plant-month: report over indicator over meters."""
@@ -271,6 +277,17 @@ def service_windows(spark: SparkSession, root: str) -> DataFrame:
     return equipment.service_windows(hours, lake.machines, lake.services)
 
 
+def peak_load_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Hours with both the highest energy use and the highest pressure of a machine's day."""
+    return equipment.peak_load_hours(_equipment(spark, root)[3])
+
+
+def nearest_service_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Up to 60 efficiency readings on each side of a service, nearest first."""
+    lake, _, _, _, hours = _equipment(spark, root)
+    return equipment.nearest_service_readings(hours, lake.machines, lake.services)
+
+
 def service_uplift(spark: SparkSession, root: str, price: float = C.ENERGY_PRICE) -> DataFrame:
     lake, _, _, _, hours = _equipment(spark, root)
     return equipment.service_uplift(hours, lake.machines, lake.services, price)
@@ -451,6 +468,11 @@ def feature_table(spark: SparkSession, root: str, table: str | None = None) -> D
     return _stored(spark, rows, table, "feature-table", ["period_start"], "year").drop("year")
 
 
+def training_window(spark: SparkSession, root: str) -> DataFrame:
+    """Plant-months with a usable load, up to each plant's last complete month."""
+    return forecast.training_window(forecast.feature_table(facts(spark, root)))
+
+
 def temperature_breakpoint(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root)[2]
 

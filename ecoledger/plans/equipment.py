@@ -111,6 +111,19 @@ def clean_machine_hours(efficiency: DataFrame, strict_buildings=()) -> DataFrame
     return efficiency.where(keep).select(*HOUR_COLUMNS)
 
 
+def peak_load_hours(efficiency: DataFrame) -> DataFrame:
+    """Hours that hold both the highest energy and the highest pressure of their machine's day.
+
+    Only hours with energy count.  Ties in both all stay; a day whose two
+    peaks fall into different hours gives no row.
+    """
+    day = Window.partitionBy("machine_uid", F.to_date("hour_start"))
+    rows = (efficiency.where(F.col("energy") > 0)
+            .withColumn("_energy", F.max("energy").over(day)).withColumn("_pressure", F.max("pressure").over(day)))
+    return (rows.where((F.col("energy") == F.col("_energy")) & (F.col("pressure") == F.col("_pressure")))
+            .select("machine_uid", "hour_start", "energy", "pressure"))
+
+
 def _with_building(hours: DataFrame, machines: DataFrame) -> DataFrame:
     return hours.join(machines.select("machine_uid", "building", "power_r", "flow_r", "status"), "machine_uid")
 
@@ -186,6 +199,33 @@ def service_windows(hours: DataFrame, machines: DataFrame, services: DataFrame,
             .select("service_id", "day", "side", "ratio", "pressure", "temperature", "runtime"))
 
 
+def nearest_service_readings(hours: DataFrame, machines: DataFrame, services: DataFrame, days: int = 180,
+                             most: int = 60, enough_days: int = 5) -> DataFrame:
+    """The ``most`` efficiency readings nearest to each service, before and after it.
+
+    A side with more than ``enough_days`` days of plausible hours gives
+    daily readings (median ratio, mean pressure and temperature), any
+    other side its single hours.  A side spans at most ``days`` + 1 days,
+    so its windows stay small.
+    """
+    rows = _service_hours(hours, machines, services, days, days + 1)
+    rows = (rows.withColumn("side", F.when(F.col("before"), "before").otherwise("after"))
+            .withColumn("ratio", F.when(F.col("before"), F.col("ratio_b")).otherwise(F.col("eer")))
+            .where((F.col("ratio") > 0) & (F.col("ratio") < 15)))
+    side = Window.partitionBy("service_id", "side")
+    midnight = F.date_trunc("day", "hour_start")
+    rows = (rows.withColumn("grain", F.when(F.size(F.collect_set(midnight).over(side)) > enough_days, "day")
+                            .otherwise("hour"))
+            .withColumn("at", F.when(F.col("grain") == "day", midnight).otherwise(F.col("hour_start"))))
+    readings = (rows.groupBy("service_id", "side", "grain", "at")
+                .agg(F.median("ratio").alias("ratio"), F.avg("pressure").alias("pressure"),
+                     F.avg("temperature").alias("temperature")))
+    seconds = F.unix_timestamp("at")
+    nearest = side.orderBy(F.when(F.col("side") == "before", -seconds).otherwise(seconds))
+    return (readings.withColumn("_rank", F.row_number().over(nearest)).where(F.col("_rank") <= most)
+            .select("service_id", "side", "grain", "at", "ratio", "pressure", "temperature"))
+
+
 def service_uplift(hours: DataFrame, machines: DataFrame, services: DataFrame,
                    price: float = C.ENERGY_PRICE, days_before: int = 35, days_after: int = 20) -> DataFrame:
     """Efficiency gain of each service and its money benefit over one interval.
@@ -393,6 +433,12 @@ FROM delta d JOIN state s USING (machine_uid, hour_start) JOIN machines m USING
 WHERE d.energy IS NOT NULL AND d.flow IS NOT NULL
 """
 
+PEAK_LOAD_HOURS_SQL = f"""
+WITH e AS (SELECT *, CAST(hour_start AS DATE) AS day FROM ({MACHINE_EFFICIENCY_SQL}) WHERE energy > 0),
+top AS (SELECT machine_uid, day, max(energy) AS energy, max(pressure) AS pressure FROM e GROUP BY machine_uid, day)
+SELECT machine_uid, hour_start, energy, pressure FROM e JOIN top USING (machine_uid, day, energy, pressure)
+"""
+
 CLEAN_MACHINE_HOURS_SQL = f"""
 SELECT machine_uid, hour_start, energy, flow, eer, pressure, temperature, runtime
 FROM ({MACHINE_EFFICIENCY_SQL}) WHERE flow <> 0
@@ -431,6 +477,27 @@ FROM r WHERE ratio > 0 AND ratio < 15
 GROUP BY service_id, CAST(hour_start AS DATE), before
 """
 
+NEAREST_SERVICE_READINGS_SQL = _SERVICE_HOURS + """,
+r AS (SELECT *, CASE WHEN before THEN 'before' ELSE 'after' END AS side,
+             CASE WHEN before THEN ratio_b ELSE eer END AS ratio FROM rows
+      WHERE hour_start >= CAST(svc - INTERVAL 180 DAY AS TIMESTAMP)
+        AND hour_start < CAST(svc + INTERVAL 181 DAY AS TIMESTAMP)),
+ok AS (SELECT * FROM r WHERE ratio > 0 AND ratio < 15),
+daily AS (SELECT service_id, side, 'day' AS grain, date_trunc('day', hour_start) AS "at", median(ratio) AS ratio,
+                 avg(pressure) AS pressure, avg(temperature) AS temperature
+          FROM ok GROUP BY service_id, side, date_trunc('day', hour_start)),
+long_sides AS (SELECT service_id, side FROM daily GROUP BY service_id, side HAVING count(*) > 5),
+readings AS (
+  SELECT daily.* FROM daily SEMI JOIN long_sides USING (service_id, side)
+  UNION ALL
+  SELECT service_id, side, 'hour', hour_start, ratio, pressure, temperature
+  FROM ok ANTI JOIN long_sides USING (service_id, side)
+)
+SELECT service_id, side, grain, CAST("at" AS TIMESTAMP) AS "at", ratio, pressure, temperature FROM readings
+QUALIFY row_number() OVER (PARTITION BY service_id, side
+                           ORDER BY CASE WHEN side = 'before' THEN -epoch("at") ELSE epoch("at") END) <= 60
+"""
+
 SERVICE_UPLIFT_SQL = _SERVICE_HOURS + f""",
 agg AS (
   SELECT service_id, maintain_hour, power_r,

@@ -86,6 +86,25 @@ def feature_table(f: Facts) -> DataFrame:
             .select("plant", "period_start", "bo", *FEATURE_COLUMNS))
 
 
+def training_window(features: DataFrame) -> DataFrame:
+    """Plant-months that baselines may learn from.
+
+    Months up to the plant's last complete one (cooling load, revenue and
+    production all known, leaving out what the plant never reports) whose
+    total load is neither missing nor zero.  ``drivers`` names the drivers
+    known in at least one of those months.
+    """
+    plant = Window.partitionBy("plant")
+    complete = F.lit(True)
+    for c in ("ac", "revenue", "production_qty"):
+        complete = complete & (F.col(c).isNotNull() | (F.count(c).over(plant) == 0))
+    rows = (features.withColumn("_complete", complete)
+            .withColumn("last_complete", F.max(F.when(F.col("_complete"), F.col("period_start"))).over(plant))
+            .where((F.col("period_start") <= F.col("last_complete")) & (F.col("factory") != 0)))
+    known = F.array(*[F.when(F.count(d).over(plant) > 0, F.lit(d)) for d in sorted(DRIVERS)])
+    return rows.select("plant", "period_start", "factory", "last_complete", F.array_compact(known).alias("drivers"))
+
+
 def temperature_breakpoint(features: DataFrame) -> DataFrame:
     """Temperature where cooling load bends, per plant, and each month's flag.
 

@@ -134,24 +134,24 @@ def stage_digital_savings(f: Facts) -> DataFrame:
 
 
 def month_to_date(f: Facts) -> DataFrame:
-    """Daily plant electricity in MWh with a running total that resets monthly."""
+    """Daily plant electricity in MWh with a running total that resets monthly; a missing reading counts as 0."""
     daily = (f.meters.where((F.col("consumetype") == C.METER_ELECTRICITY) & F.col("plant").isNotNull())
-             .groupBy("plant", "day").agg((F.sum("power") / 1000).alias("amount")))
+             .groupBy("plant", "day").agg((F.coalesce(F.sum("power"), F.lit(0.0)) / 1000).alias("amount")))
     w = (Window.partitionBy("plant", F.trunc("day", "month")).orderBy("day")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return daily.select("plant", "day", "amount", F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).over(w).alias("mtd"))
+    return daily.select("plant", "day", "amount", F.sum("amount").over(w).alias("mtd"))
 
 
 # Month-to-date electricity stated as SQL over the raw ``daily_meter`` table.
 MONTH_TO_DATE_SQL = f"""
 WITH meters AS ({DAILY_METERS_SQL}), daily AS (
-  SELECT plant, day, sum(power) / 1000 AS amount
+  SELECT plant, day, coalesce(sum(power), 0) / 1000 AS amount
   FROM meters WHERE consumetype = '{C.METER_ELECTRICITY}' AND plant IS NOT NULL
   GROUP BY plant, day
 )
 SELECT plant, day, amount,
-       sum(coalesce(amount, 0)) OVER (PARTITION BY plant, date_trunc('month', day) ORDER BY day
-                                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd
+       sum(amount) OVER (PARTITION BY plant, date_trunc('month', day) ORDER BY day
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS mtd
 FROM daily
 """
 

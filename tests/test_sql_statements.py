@@ -13,9 +13,10 @@ from ecoledger.plans.allocation import HEADCOUNT_RATIOS_SQL
 from ecoledger.plans.carbon import EMISSION_FACTORS_SQL, SCOPE2_GROSS_SQL, SCOPE2_NET_SQL
 from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_SQL, CLEAN_TELEMETRY_SQL,
                                        HOURLY_MACHINE_STATE_SQL, HOURLY_METER_DELTA_SQL, MACHINE_EFFICIENCY_SQL,
-                                       MACHINE_UTILISATION_SQL, SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
+                                       MACHINE_UTILISATION_SQL, NEAREST_SERVICE_READINGS_SQL, PEAK_LOAD_HOURS_SQL,
+                                       SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
 from ecoledger.plans.facts import ELECTRICITY_SQL
-from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL
+from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL, REPORTING_PLANT_SQL
 from ecoledger.plans.quality import BILL_STATUS_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import (MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_PRODUCTION_SQL,
@@ -36,6 +37,9 @@ CASES = {
     "clean_machine_hours": (CLEAN_MACHINE_HOURS_SQL, ["machine_uid", "hour_start"]),
     "machine_utilisation": (MACHINE_UTILISATION_SQL, ["machine_uid"]),
     "service_windows": (SERVICE_WINDOWS_SQL, ["service_id", "day"]),
+    "peak_load_hours": (PEAK_LOAD_HOURS_SQL, ["machine_uid", "hour_start"]),
+    "nearest_service_readings": (NEAREST_SERVICE_READINGS_SQL, ["service_id", "at"]),
+    "assign_reporting_plant": (REPORTING_PLANT_SQL, ["emplid", "site", "plant", "location"]),
     "service_uplift": (SERVICE_UPLIFT_SQL, ["service_id"]),
     "parse_period": (PARSE_PERIOD_SQL, ["indicatoryear", "indicatormonth"]),
     "lenient_number": (LENIENT_NUMBER_SQL, ["value_text"]),
