@@ -533,16 +533,16 @@ def feature_drift(spark: SparkSession, root: str, split_month: dt.date = dt.date
 # -- quality boards ------------------------------------------------------------
 def meter_completeness(spark: SparkSession, root: str, month: dt.date = closed_period(C.DEFAULT_AS_OF),
                        exempt=()) -> DataFrame:
-    return quality.meter_completeness(facts(spark, root), month, exempt)
+    return quality.meter_completeness(facts(spark, root), [month], exempt)
 
 
 def feed_presence(spark: SparkSession, root: str, month: dt.date = closed_period(C.DEFAULT_AS_OF),
                   exempt=()) -> DataFrame:
-    return quality.feed_presence(facts(spark, root), month, exempt)
+    return quality.feed_presence(facts(spark, root), [month], exempt)
 
 
 def bill_status(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
-    return quality.bill_status(facts(spark, root), as_of)
+    return quality.bill_status(facts(spark, root), quality.last_closed_months(as_of))
 
 
 def source_lineage(spark: SparkSession, root: str) -> DataFrame:
@@ -553,6 +553,13 @@ def infer_source(spark: SparkSession, root: str) -> DataFrame:
     return quality.infer_source(facts(spark, root))
 
 
+def quality_board(spark: SparkSession, root: str, out: str | None = None, exempt_meters=(),
+                  exempt_feeds=()) -> DataFrame:
+    """Open items of every month with meter data; the full boards and the lineage are written into ``out``."""
+    return quality.quality_board(facts(spark, root), out or scratch_path(spark, "quality-board"), exempt_meters,
+                                 exempt_feeds)
+
+
 # -- streaming -----------------------------------------------------------------
 def stream_dedup_ingest(spark: SparkSession, root: str, target: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:

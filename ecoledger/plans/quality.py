@@ -9,14 +9,16 @@ product), left-joined to per-item aggregates.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..config import ALL
-from ..functions.periods import add_months, closed_period, lit_date
+from ..functions.periods import add_months, closed_period, lit_date, month_floor, month_start
 from ..operators.rollup import plant_level
+from ..sources import sinks
 from ..sources.indicators import INDICATOR_FACTS_SQL
 from ..sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 from ..sources.workbooks import MONTHLY_REPORT_SQL
@@ -29,89 +31,133 @@ def _exempt_frame(spark, exempt, item_col: str) -> DataFrame:
     return spark.createDataFrame([tuple(x) for x in (exempt or [])], schema)
 
 
-def meter_completeness(f: Facts, month: dt.date, exempt=()) -> DataFrame:
-    """Whether each plant's daily meters of a month are complete.
+def _month_rows(grid: DataFrame, months) -> DataFrame:
+    """The grid once for every month."""
+    return grid.withColumn("period_start", F.explode(F.array(*[lit_date(m) for m in months])))
+
+
+def meter_completeness(f: Facts, months, exempt=()) -> DataFrame:
+    """Whether each plant's daily meters of each month are complete.
 
     For plants of shared sites, water and solar are read from the
     site-level meter.  2 if every day of the month is present (1 if a
     water or solar total is 0), 3 if some days are, 1 if none, 0 if exempt.
     """
-    m = lit_date(month)
-    rows = f.meters.where((F.trunc("day", "month") == m) & F.col("consumetype").isin(*C.METER_KINDS))
-    plant_meter = (rows.where(F.col("plant").isNotNull()).groupBy("plant", "consumetype")
+    month = F.trunc("day", "month")
+    rows = (f.meters.where(month.isin(list(months)) & F.col("consumetype").isin(*C.METER_KINDS))
+            .withColumn("period_start", month))
+    plant_meter = (rows.where(F.col("plant").isNotNull()).groupBy("plant", "consumetype", "period_start")
                    .agg(F.countDistinct("day").alias("p_days"), F.sum("power").alias("p_sum")))
-    site_meter = (rows.where(F.col("plant").isNull()).groupBy("site", "consumetype")
+    site_meter = (rows.where(F.col("plant").isNull()).groupBy("site", "consumetype", "period_start")
                   .agg(F.countDistinct("day").alias("s_days"), F.sum("power").alias("s_sum")))
     shared = f.shared_sites.withColumn("_shared", F.lit(True))
     grid = (f.plant_names.select("plant", "site")
             .withColumn("consumetype", F.explode(F.array(*[F.lit(k) for k in C.METER_KINDS])))
             .join(shared, "site", "left"))
-    j = (grid.join(plant_meter, ["plant", "consumetype"], "left")
-         .join(site_meter, ["site", "consumetype"], "left")
+    j = (_month_rows(grid, months).join(plant_meter, ["plant", "consumetype", "period_start"], "left")
+         .join(site_meter, ["site", "consumetype", "period_start"], "left")
          .join(_exempt_frame(f.spark, exempt, "consumetype").withColumn("_ex", F.lit(True)),
                ["plant", "consumetype"], "left"))
     use_site = F.coalesce(F.col("_shared"), F.lit(False)) & F.col("consumetype").isin(C.METER_WATER, C.METER_SOLAR)
     days = F.coalesce(F.when(use_site, F.col("s_days")).otherwise(F.col("p_days")), F.lit(0))
     total = F.coalesce(F.when(use_site, F.col("s_sum")).otherwise(F.col("p_sum")), F.lit(0.0))
-    in_month = F.dayofmonth(F.last_day(m))
+    in_month = F.dayofmonth(F.last_day("period_start"))
     zero_kind = F.col("consumetype").isin(C.METER_WATER, C.METER_SOLAR) & (total == 0)
     status = (F.when(F.coalesce(F.col("_ex"), F.lit(False)), 0)
               .when(days == in_month, F.when(zero_kind, 1).otherwise(2))
               .when(days > 0, 3).otherwise(1))
-    return j.select("plant", "consumetype", m.alias("period_start"), status.alias("status"),
-                    total.alias("amount"))
+    return j.select("plant", "consumetype", "period_start", status.alias("status"), total.alias("amount"))
 
 
 FEEDS = ("savings", "output", "revenue", "headcount", "shipments", "waste")
 
 
-def feed_presence(f: Facts, month: dt.date, exempt=()) -> DataFrame:
-    """Per plant and monthly feed: 2 delivered, 1 missing, 0 exempt."""
-    m = lit_date(month)
-
-    def at_month(df):
-        return df.where(F.col("period_start") == m)
-
-    def rows_exist(df, feed):
-        return at_month(plant_level(df)).select("plant", F.lit(feed).alias("feed"))
+def feed_presence(f: Facts, months, exempt=()) -> DataFrame:
+    """Per plant, month and monthly feed: 2 delivered, 1 missing, 0 exempt."""
+    def hits(df, feed):
+        return df.select("plant", "period_start", F.lit(feed).alias("feed"))
 
     def positive(df, feed):
-        return at_month(plant_level(df)).where(F.col("amount") > 0).select("plant", F.lit(feed).alias("feed"))
-
-    waste = (at_month(kpis.staged(f, "waste")).where((F.col("bo") != ALL) & (F.col("plant") != ALL))
-             .groupBy("bo", "site", "plant").agg(F.sum("amount").alias("amount"))
-             .where(F.col("amount") > 0).select("plant", F.lit("waste").alias("feed")))
-    savings = (f.lake.saving_projects.where((F.col("year") == month.year) & (F.col("month") == month.month))
-               .select("plant", F.lit("savings").alias("feed")))
-    present = (savings.unionByName(rows_exist(kpis.staged(f, "production"), "output"))
-               .unionByName(rows_exist(kpis.staged(f, "revenue"), "revenue"))
-               .unionByName(positive(kpis.staged(f, "headcount"), "headcount"))
-               .unionByName(positive(kpis.staged(f, "shipments"), "shipments"))
-               .unionByName(waste).distinct().withColumn("_hit", F.lit(True)))
+        return hits(df.where(F.col("amount") > 0), feed)
+
+    waste = (kpis.staged(f, "waste").where((F.col("bo") != ALL) & (F.col("plant") != ALL))
+             .groupBy("bo", "site", "plant", "period_start").agg(F.sum("amount").alias("amount")))
+    savings = f.lake.saving_projects.withColumn("period_start", month_start(F.col("year"), F.col("month")))
+    present = (hits(savings, "savings")
+               .unionByName(hits(plant_level(kpis.staged(f, "production")), "output"))
+               .unionByName(hits(plant_level(kpis.staged(f, "revenue")), "revenue"))
+               .unionByName(positive(plant_level(kpis.staged(f, "headcount")), "headcount"))
+               .unionByName(positive(plant_level(kpis.staged(f, "shipments")), "shipments"))
+               .unionByName(positive(waste, "waste"))
+               .where(F.col("period_start").isin(list(months))).distinct().withColumn("_hit", F.lit(True)))
     grid = f.plant_names.select("plant", F.explode(F.array(*[F.lit(x) for x in FEEDS])).alias("feed"))
-    j = (grid.join(present, ["plant", "feed"], "left")
+    j = (_month_rows(grid, months).join(present, ["plant", "feed", "period_start"], "left")
          .join(_exempt_frame(f.spark, exempt, "feed").withColumn("_ex", F.lit(True)), ["plant", "feed"], "left"))
     status = (F.when(F.coalesce(F.col("_ex"), F.lit(False)), 0)
               .when(F.coalesce(F.col("_hit"), F.lit(False)), 2).otherwise(1))
-    return j.select("plant", "feed", m.alias("period_start"), status.alias("status"))
+    return j.select("plant", "feed", "period_start", status.alias("status"))
 
 
-def bill_status(f: Facts, as_of: dt.date, ids=(C.IND_ELECTRICITY, C.IND_WATER, C.IND_SOLAR),
-                cutoff_day: int = C.DEFAULT_CUTOFF_DAY) -> DataFrame:
-    """Billed indicator values of the last three closed months: 2 > 0, 3 < 0, 0 zero, 1 absent."""
+def last_closed_months(as_of: dt.date, cutoff_day: int = C.DEFAULT_CUTOFF_DAY, count: int = 3) -> list[dt.date]:
     last = closed_period(as_of, cutoff_day)
-    months = [add_months(last, -i) for i in range(3)]
-    grid = (f.plant_names.select("plant")
-            .withColumn("indicatorid", F.explode(F.array(*[F.lit(int(i)) for i in ids])))
-            .withColumn("period_start", F.explode(F.array(*[lit_date(x) for x in months]))))
+    return [add_months(last, -i) for i in range(count)]
+
+
+def bill_status(f: Facts, months, ids=(C.IND_ELECTRICITY, C.IND_WATER, C.IND_SOLAR)) -> DataFrame:
+    """Billed indicator values of the given months: 2 > 0, 3 < 0, 0 zero, 1 absent."""
+    grid = f.plant_names.select("plant", F.explode(F.array(*[F.lit(int(i)) for i in ids])).alias("indicatorid"))
     vals = f.indicators.where(F.col("indicatorid").isin(list(ids))).select(
         "plant", "indicatorid", "period_start", "amount")
-    j = grid.join(vals, ["plant", "indicatorid", "period_start"], "left")
+    j = _month_rows(grid, months).join(vals, ["plant", "indicatorid", "period_start"], "left")
     a = F.col("amount")
     status = F.when(a.isNull(), 1).when(a > 0, 2).when(a < 0, 3).otherwise(0)
     return j.select("plant", "indicatorid", "period_start", status.alias("status"), "amount")
 
 
+def metered_months(f: Facts) -> list[dt.date]:
+    """All calendar months from the first to the last day with meter data."""
+    first, last = f.meters.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return []
+    count = (last.year - first.year) * 12 + last.month - first.month + 1
+    return [add_months(month_floor(first), i) for i in range(count)]
+
+
+OPEN_STATUS = (1, 3)  # missing; partial or suspect
+
+
+def quality_board(f: Facts, out: str, exempt_meters=(), exempt_feeds=()) -> DataFrame:
+    """What each plant still owes in every month with meter data, and for how long.
+
+    Writes the meter, feed and bill boards with their good rows to
+    ``out``/boards and the source of every figure to ``out``/lineage; a
+    rerun replaces both.  Returns the open items: ``months_open`` counts
+    the unbroken run of open months that ends with the row's month.
+    """
+    months = metered_months(f)
+    path = f"{out}/boards"
+    schema = f.spark.createDataFrame([], "plant string, board string, item string, period_start date, "
+                                         "status int, amount double").schema
+    if months:
+        boards = (("meter", "consumetype", meter_completeness(f, months, exempt_meters)),
+                  ("feed", "feed", feed_presence(f, months, exempt_feeds).withColumn("amount", F.lit(None).cast("double"))),
+                  ("bill", "indicatorid", bill_status(f, months)))
+        rows = reduce(DataFrame.unionByName, [
+            df.select("plant", F.lit(board).alias("board"), F.col(item).cast("string").alias("item"),
+                      "period_start", "status", "amount") for board, item, df in boards])
+    else:
+        rows = f.spark.createDataFrame([], schema)
+    sinks.replace_periods(rows, path, "board")
+    sinks.replace_periods(source_lineage(f), f"{out}/lineage", "period_start")
+    stored = sinks.stored_rows(f.spark, path, schema)
+    in_order = Window.partitionBy("plant", "board", "item").orderBy("period_start")
+    is_open = F.col("status").isin(*OPEN_STATUS)
+    return (stored.withColumn("_closed", F.count_if(~is_open).over(in_order)).where(is_open)
+            .withColumn("months_open", F.row_number().over(
+                Window.partitionBy("plant", "board", "item", "_closed").orderBy("period_start")))
+            .select("plant", "board", "item", "period_start", "status", "months_open"))
+
+
 def source_lineage(f: Facts) -> DataFrame:
     """Which source delivered each item per plant-month, under its bo and under 'ALL'."""
     elec = f.electricity.select(F.lit("electricity").alias("item"), "plant", "period_start", "source")
