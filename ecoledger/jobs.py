@@ -17,8 +17,8 @@ from . import config as C
 from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
-from .plans import (advice, allocation, carbon, equipment, forecast, headcount, kpis, marts, quality, reconcile,
-                    refresh, staging)
+from .plans import (advice, allocation, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
+                    reconcile, refresh, staging)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, sinks, workbooks
 from .sources.tables import Lake
@@ -351,16 +351,16 @@ def machine_model_score(spark: SparkSession, root: str) -> DataFrame:
     return advice.machine_model_score(hours, model)
 
 
-def replacement_advice(spark: SparkSession, root: str, price_per_kw: float = advice.DEFAULT_PRICE_PER_KW) -> DataFrame:
+def replacement_advice(spark: SparkSession, root: str) -> DataFrame:
     """Replace, service or keep per installed machine and catalogue candidate."""
     lake, hours, model = _advice(spark, root)
-    return advice.replacement_advice(hours, lake.machines, model, price_per_kw=price_per_kw)
+    return advice.replacement_advice(hours, lake.machines, model, lake.catalogue_prices)
 
 
 def efficiency_summary(spark: SparkSession, root: str) -> DataFrame:
     """Capped hourly predicted eer and payback with machine and peer medians."""
     lake, hours, model = _advice(spark, root)
-    adv = advice.replacement_advice(hours, lake.machines, model)
+    adv = advice.replacement_advice(hours, lake.machines, model, lake.catalogue_prices)
     return advice.efficiency_summary(hours, model, adv, equipment.backup_machine(hours, lake.machines))
 
 
@@ -376,6 +376,11 @@ def daily_efficiency_trend(spark: SparkSession, root: str) -> DataFrame:
     return advice.daily_efficiency_trend(hours, lake.services, model)
 
 
+def equipment_refresh(spark: SparkSession, root: str, out: str | None = None, as_of: dt.date | None = None) -> DataFrame:
+    """Whole air-compressor job into ``out``, with one overview row per installed machine."""
+    return fleet.equipment_refresh(Lake(spark, root), out or scratch_path(spark, "equipment-refresh"), as_of)
+
+
 # -- adjustments and configuration -------------------------------------------
 def roll_forward_config(spark: SparkSession, root: str, year: int = C.DEFAULT_AS_OF.year,
                         table: str | None = None) -> DataFrame:

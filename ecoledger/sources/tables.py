@@ -41,6 +41,7 @@ SCHEMAS = {
     "weather_monthly": _schema(("city", S), ("year", I), ("fetched_at", TS),
                                ("climate", T.ArrayType(_schema(("month", I), ("max_temp", D),
                                                                ("min_temp", D), ("mean_temp", D))))),
+    "catalogue_prices": _schema(("quote_id", L), ("machine_uid", S), ("quoted_on", DT), ("price", D)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 
