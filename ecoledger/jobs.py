@@ -598,6 +598,12 @@ def restate_period(spark: SparkSession, root: str, out: str | None = None, year:
     return refresh.restate_period(spark, root, out or scratch_path(spark, "restatement"), year, as_of)
 
 
+def upload_refresh(spark: SparkSession, root: str, out: str | None = None,
+                   as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Apply the newest monthly-report uploads to the tables in ``out`` and list every figure they changed."""
+    return refresh.upload_refresh(spark, root, out or scratch_path(spark, "upload-refresh"), as_of)
+
+
 def _chosen(spark: SparkSession, root: str):
     f, preds, metrics = _metrics(spark, root)
     best = f.lake.memo("best", lambda: forecast.select_best_model(metrics))

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions.periods import closed_period, lit_date
+from ..session import materialize
 from ..sources import indicators as ind_src
 from ..sources import meters as meter_src
 from ..sources import sinks
@@ -198,3 +199,51 @@ def restate_years(spark: SparkSession, root: str, out: str, years, as_of: dt.dat
              .select("bo", "site", "plant", "period_start", "metric", "amount", "ytm_amount"))
         written = t if written is None else written.unionByName(t)
     return summary if written is None else summary.unionByName(written)
+
+
+UPLOAD_CHANGES = ("plant string, metric string, period_start date, old_amount double, new_amount double, "
+                  "change string")
+
+
+def apply_newest_uploads(spark: SparkSession, cells: DataFrame, path: str) -> tuple[DataFrame, list[int]]:
+    """Replace the plant-years that the newest day's report uploads contain in the facts stored at ``path``.
+
+    Where nothing is stored yet, the older uploads are stored first.
+    Returns every figure of those plant-years before and after, and their
+    years.
+    """
+    day = workbooks.newest_upload_day(cells)
+    if day is None:
+        return spark.createDataFrame([], UPLOAD_CHANGES), []
+    newest = cells.where(workbooks.uploaded_on(day))
+    if not sinks.path_exists(spark, path):
+        sinks.replace_periods(workbooks.ingest_monthly_report(cells.where(~workbooks.uploaded_on(day))), path,
+                              "period_start")
+    fresh = materialize(workbooks.ingest_monthly_report(newest))
+    touched = materialize(workbooks.report_uploads(newest).select("plant", "year").distinct())
+    year = F.year("period_start").alias("year")
+    old = (sinks.stored_rows(spark, path, fresh.schema).select("*", year).join(touched, ["plant", "year"], "left_semi")
+           .select("plant", "metric", "period_start", F.col("amount").alias("old_amount")))
+    both = old.join(fresh.withColumnRenamed("amount", "new_amount"), ["plant", "metric", "period_start"], "full")
+    change = (F.when(F.col("old_amount").isNull(), "added").when(F.col("new_amount").isNull(), "removed")
+              .when(F.col("old_amount") == F.col("new_amount"), "same").otherwise("changed"))
+    changes = materialize(both.withColumn("change", change))
+    months = touched.select("plant", F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month"), "year").select(
+        "plant", F.make_date("year", "month", F.lit(1)).alias("period_start"))
+    sinks.upsert(fresh, path, ["plant", "period_start"], "period_start", months)
+    return changes, sorted(r.year for r in touched.select("year").distinct().collect())
+
+
+def upload_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Apply the newest day's report uploads to the tables in ``out``; returns what they changed.
+
+    The touched years are staged and published again, with the following
+    years' constant-price metrics.  A folder without published marts gets
+    all years.
+    """
+    changes, years = apply_newest_uploads(spark, Lake(spark, root).report_cells, f"{out}/raw/monthly_report")
+    if not sinks.path_exists(spark, f"{out}/app/mart_summary"):
+        monthly_refresh(spark, root, out, as_of)
+    elif years:
+        restate_years(spark, root, out, years, as_of)
+    return changes

@@ -14,6 +14,8 @@ workbooks are read in parallel with no per-file driver loop.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -69,6 +71,16 @@ def _upload_date() -> Column:
     return F.to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1))
 
 
+def newest_upload_day(cells: DataFrame) -> dt.date | None:
+    """Day of the latest monthly-report upload."""
+    return cells.where(F.col("path").contains("monthly_report")).agg(F.max(_upload_date())).first()[0]
+
+
+def uploaded_on(day: dt.date) -> Column:
+    """Whether a cell belongs to an upload of ``day``."""
+    return F.coalesce(_upload_date() == F.lit(day), F.lit(False))
+
+
 def report_uploads(cells: DataFrame) -> DataFrame:
     """Latest upload of each plant and year (plant, year, upload_date, path).
 
