@@ -18,7 +18,7 @@ from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
 from .plans import (advice, allocation, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
-                    reconcile, refresh, staging)
+                    reconcile, refresh, retraining, staging)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, sinks, workbooks
 from .sources.tables import Lake
@@ -655,3 +655,11 @@ def fit_kernel(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_stack(spark: SparkSession, root: str) -> DataFrame:
     return forecast.fit_stack(_metrics(spark, root)[1])
+
+
+def retrain_baselines(spark: SparkSession, root: str, out: str | None = None, trees: int = 1000,
+                      rounds: int = 200) -> DataFrame:
+    """Whole retraining job for electricity baselines into ``out``, with one row per plant and load."""
+    f, ft, bp, lif, _ = _features(spark, root)
+    return retraining.retrain_baselines(ft, bp, lif, f.indicator(C.IND_DORM_ELECTRICITY),
+                                        out or scratch_path(spark, "retraining"), trees, rounds)

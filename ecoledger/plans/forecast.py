@@ -10,6 +10,7 @@ scored with a join and a grouped sum, never collected to the driver.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 from itertools import combinations
 
@@ -357,7 +358,7 @@ def _by_target(scores: DataFrame, value: str) -> DataFrame:
         *[F.max(F.when(F.col("target") == t, F.col(value))).alias(t) for t in TARGETS])
 
 
-def _score_next_month(loads: DataFrame, drivers: DataFrame, coefs: DataFrame) -> DataFrame:
+def _score_next_month(loads: DataFrame, drivers: DataFrame, scorer: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Predictions of the month after each row of ``loads`` (plant, period_start, one column per target)."""
     last = loads.select("plant", F.add_months("period_start", 1).alias("period_start"),
                         *[F.col(t).alias(f"_last_{t}") for t in TARGETS])
@@ -365,7 +366,7 @@ def _score_next_month(loads: DataFrame, drivers: DataFrame, coefs: DataFrame) ->
     inputs = [rows.select("plant", F.lit(t).alias("target"), "period_start", F.lit(None).cast("double").alias("y"),
                           feature_map(t, F.col(f"_last_{t}"), F.col(f"_last_{CROSS_LAG[t]}") if t in CROSS_LAG else None)
                           .alias("features")) for t in TARGETS]
-    return score(reduce(DataFrame.unionByName, inputs), coefs, "chosen")
+    return scorer(reduce(DataFrame.unionByName, inputs))
 
 
 def _drivers(ft: DataFrame, breakpoint: DataFrame) -> DataFrame:
@@ -383,7 +384,8 @@ def score_baseline(ft: DataFrame, breakpoint: DataFrame, features: DataFrame, be
     coefs = chosen_coefficients(best, models).drop("model")
     direct = _by_target(score(features.where(F.month("period_start") != 12), coefs, "chosen"), "yhat")
     november = direct.where(F.month("period_start") == 11)
-    december = _by_target(_score_next_month(november, _drivers(ft, breakpoint), coefs), "yhat")
+    december = _by_target(_score_next_month(november, _drivers(ft, breakpoint),
+                                            lambda rows: score(rows, coefs, "chosen")), "yhat")
     return direct.unionByName(december)
 
 
@@ -396,10 +398,16 @@ def recursive_forecast(ft: DataFrame, breakpoint: DataFrame, best: DataFrame, mo
     """
     coefs = chosen_coefficients(best, models).drop("model")
     bias = metrics.join(best, ["plant", "target", "model"], "left_semi").select("plant", "target", "bias")
+    return forecast_year_end(ft, breakpoint, lambda rows: score(rows, coefs, "chosen"), bias)
+
+
+def forecast_year_end(ft: DataFrame, breakpoint: DataFrame, scorer: Callable[[DataFrame], DataFrame],
+                      bias: DataFrame) -> DataFrame:
+    """November and December forecasts from any ``scorer`` of model inputs (plant, target, period_start -> yhat)."""
     drivers = _drivers(ft, breakpoint)
 
     def next_month(loads: DataFrame) -> DataFrame:
-        scored = _score_next_month(loads, drivers, coefs).join(bias, ["plant", "target"], "left")
+        scored = _score_next_month(loads, drivers, scorer).join(bias, ["plant", "target"], "left")
         factor = F.when(F.col("target") == "factory", 1 + F.coalesce(F.col("bias"), F.lit(0.0))).otherwise(1.0)
         return scored.select("plant", "target", "period_start", (F.col("yhat") * factor).alias("forecast"))
 
@@ -479,11 +487,8 @@ def fit_pooled_trees(features: DataFrame, split: DataFrame, kind: str, seed: int
     return spark.createDataFrame(out, "target string, feature string, importance double")
 
 
-def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
-    plant, target = key
-    X, y, names = _series_matrix(pdf)
-    if len(y) < 3 or not names:
-        return pd.DataFrame(columns=["plant", "target", "n_features", "train_mape"])
+def kernel_model(X: np.ndarray, y: np.ndarray):
+    """RBF kernel ridge on the features most correlated with ``y``: (prediction function, number of features)."""
     mu, sd = X.mean(axis=0), X.std(axis=0)
     sd[sd == 0] = 1.0
     Z = (X - mu) / sd
@@ -491,10 +496,19 @@ def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
     top = np.argsort(-corr)[: max(1, Z.shape[1] // 2)]
     Zt = Z[:, top]
     dual = stats.rbf_kernel_ridge(Zt, y, gamma=0.001)
-    fit = stats.rbf_predict(Zt, dual, Zt, gamma=0.001)
+    return lambda new: stats.rbf_predict(Zt, dual, ((new - mu) / sd)[:, top], gamma=0.001), len(top)
+
+
+def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
+    plant, target = key
+    X, y, names = _series_matrix(pdf)
+    if len(y) < 3 or not names:
+        return pd.DataFrame(columns=["plant", "target", "n_features", "train_mape"])
+    predict, n_features = kernel_model(X, y)
+    fit = predict(X)
     ok = y != 0
     mape = float(np.mean(np.abs(y[ok] - fit[ok]) / np.abs(y[ok]))) if ok.any() else float("nan")
-    return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [len(top)], "train_mape": [mape]})
+    return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [n_features], "train_mape": [mape]})
 
 
 def fit_kernel(features: DataFrame, split: DataFrame) -> DataFrame:
