@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def document_id(key: str, text: str) -> Column:
+    """Tells documents apart by key and text, so that a missing or repeated key is enough."""
+    return F.concat_ws(" ", F.md5(text), F.col(key).cast("string"))
+
+
 def with_text_columns(df: DataFrame, column: str, function: Callable[[str], tuple], fields: str) -> DataFrame:
     """Add the columns ``fields`` that ``function`` computes from each whole text.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .common import WORD, stored
+from .common import WORD, document_id, stored
 
 BUCKETS = 1024
 # How far the expected copies of long and short documents lie apart, as a share of the room between 0 and 2 copies.
@@ -48,8 +48,9 @@ def _crossing(sums: DataFrame, bucket: str) -> DataFrame:
     return passing.select("source", bucket, (F.col("upto") - F.col("words")).alias("before"))
 
 
-def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 7, key: str = "doc_id") -> DataFrame:
-    """One row per document: key, size, source_size, target and ``taken``.
+def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 7, key: str = "doc_id",
+                also: tuple[str, ...] = ()) -> DataFrame:
+    """One row per document: key, the columns ``also``, size, source_size, target and ``taken``.
 
     ``taken`` counts the words of the document that the mix takes, repeats
     included: whole copies, and for one document of each source a part of one.
@@ -58,7 +59,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 7, key: st
     is a source of its own.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sized = stored(documents.select(key, "source", size.alias("size")), "document-sizes")
+    # Documents without a key are drawn by their text, each by itself.
+    drawn = F.when(F.col(key).isNull(), F.xxhash64(F.lit(seed), "text")).otherwise(F.xxhash64(F.lit(seed), key))
+    draw = (F.pmod(drawn, F.lit(1 << 52)) + 0.5) / float(1 << 52)
+    sized = stored(documents.select(key, *also, "source", size.alias("size"), draw.alias("draw")), "document-sizes")
     value = F.col("size") / (F.col("size") + 512)
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"),
                                          F.sum(F.col("size") * value).alias("source_value"))
@@ -76,20 +80,18 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 7, key: st
     expected = F.col("ratio") + SPREAD * room * (value - F.col("mean_value"))
     joined = sized.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     chance = F.col("expected") - F.col("copies")
-    draw = (F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     odds_in = chance * (1 - F.col("draw"))
     odds_out = F.col("draw") * (1 - chance)
     ranked = (joined.withColumn("expected", expected).withColumn("copies", F.floor("expected"))
-              .withColumn("draw", draw)
               # The ratio of odds q as q / (1 + q), which lies between 0 and 1 and keeps the order.
               .withColumn("rank", F.coalesce(F.try_divide(odds_out, odds_out + odds_in), F.lit(1.0)))
               .withColumn("coarse", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)))
               .withColumn("fine", F.floor(F.col("rank") * BUCKETS * BUCKETS)))
     ranked = stored(ranked.drop("expected", "draw", "ratio", "mean_value"), "ranked-documents")
-    return _taken(ranked, key)
+    return _taken(ranked, [key, *also])
 
 
-def _taken(ranked: DataFrame, key: str) -> DataFrame:
+def _taken(ranked: DataFrame, keys: list[str]) -> DataFrame:
     """Find each source's last document in rank order by sums over ever finer buckets of ranks."""
     certain = ranked.groupBy("source").agg(F.first("target").alias("target"),
                                            F.sum(F.col("copies") * F.col("size")).alias("certain"))
@@ -119,7 +121,7 @@ def _taken(ranked: DataFrame, key: str) -> DataFrame:
                | ((F.col("coarse") == F.col("last_coarse"))
                   & (F.col("last_fine").isNull() | (F.col("fine") < F.col("last_fine")))))
     at_cut = (F.col("coarse") == F.col("last_coarse")) & (F.col("fine") == F.col("last_fine"))
-    order = Window.partitionBy("source").orderBy("rank", key, "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("rank", *keys, "size").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.col("before") + F.col("before_fine") + F.coalesce(F.sum("size").over(order), F.lit(0))
     last = (placed.where(at_cut)
             .withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - ahead))))
@@ -127,7 +129,7 @@ def _taken(ranked: DataFrame, key: str) -> DataFrame:
               .withColumn("extra", F.when((F.col("quota") > 0) & earlier, F.col("size")).otherwise(0)))
     both = others.unionByName(last)
     taken = F.least(F.col("copies") * F.col("size") + F.col("extra"), 2 * F.col("size"))
-    return both.select(key, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
+    return both.select(*keys, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))
 
 
 def cycled_weights(documents: DataFrame, cycle: tuple = (3, 1, 2)) -> DataFrame:
@@ -138,14 +140,19 @@ def cycled_weights(documents: DataFrame, cycle: tuple = (3, 1, 2)) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mix itself: whole copies as repeated rows, and part of a text where the mix takes a part."""
-    mix = (mix_sources(documents, weights, key=key).where("taken > 0")
-           .select(F.col(key).alias("_key"), "size", "taken").dropDuplicates(["_key"]))
+    """The mix itself: whole copies as repeated rows, and part of a text where the mix takes a part.
+
+    Rows that agree in key, source and text are taken alike.
+    """
+    marked = documents.withColumn("_id", document_id(key, "text"))
+    mix = (mix_sources(marked, weights, key=key, also=("_id",)).where("taken > 0")
+           .select("_id", F.col("source").alias("_source"), "size", "taken").dropDuplicates(["_id", "_source"]))
     part = (F.col("taken") % F.col("size")).cast("int")
     words = F.regexp_extract_all("text", F.lit(f"([\\x20\\x09-\\x0D]*{WORD})"))
     whole = F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int"))
     cut = F.when(part > 0, F.array(F.array_join(F.slice(words, 1, part), ""))).otherwise(F.array().cast("array<string>"))
-    joined = documents.join(mix, F.col(key).eqNullSafe(F.col("_key"))).withColumn("_texts", F.concat(whole, cut))
+    same = (marked["_id"] == mix["_id"]) & F.col("source").eqNullSafe(F.col("_source"))
+    joined = marked.join(mix, same).withColumn("_texts", F.concat(whole, cut))
     return joined.withColumn("text", F.explode("_texts")).select(*[F.col(f"`{c}`") for c in documents.columns])
 
 

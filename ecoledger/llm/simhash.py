@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .common import stored, with_text_columns
+from .common import document_id, stored, with_text_columns
 from .components import connected_components
 
 HASH_SEED = 42
@@ -127,6 +127,24 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     return found.select(key, "fingerprint", F.when(F.col(key).isNotNull(), F.col("component_id")).alias("component_id"))
 
 
+def without_near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text",
+                            shingle_words: int = 3) -> DataFrame:
+    """Keep one document of each group of near duplicates: the one with the smallest key.
+
+    Texts alone form the groups, so different texts stay even if they share a
+    key or have none. A document without a key stays if its whole group has none.
+    """
+    marked = documents.withColumn("_id", document_id(key, text))
+    prints = stored(with_fingerprints(marked.select(key, "_id", text), text, shingle_words)
+                    .select(key, "_id", "fingerprint"), "fingerprints")
+    order = F.struct(F.col(key).isNull().alias("keyless"), F.col(key).alias("key"), F.col("_id").alias("id"))
+    nodes = stored(prints.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(order).alias("first")), "simhash-nodes")
+    roots = connected_components(near_links(nodes.select(F.col("fp").alias("node"), "fp")))
+    first = stored(nodes.join(roots, F.col("fp") == F.col("node"), "left").groupBy(F.coalesce("component", "fp"))
+                   .agg(F.min("first").alias("first")).select(F.col("first.id").alias("_id")), "first-documents")
+    return marked.join(first, "_id", "left_semi").dropDuplicates(["_id"]).select(*[F.col(f"`{c}`") for c in documents.columns])
+
+
 def find_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprint and duplicate group of every document."""
     found = near_duplicates(spark.read.parquet(f"{root}/documents.parquet"))
