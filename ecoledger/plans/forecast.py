@@ -503,17 +503,25 @@ def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
     plant, target = key
     X, y, names = _series_matrix(pdf)
     if len(y) < 3 or not names:
-        return pd.DataFrame(columns=["plant", "target", "n_features", "train_mape"])
-    predict, n_features = kernel_model(X, y)
-    fit = predict(X)
-    ok = y != 0
+        # Too short to fit: each month repeats the last one.
+        n_features = 1
+        fit = X[:, names.index("lag1")] if "lag1" in names else np.full(len(y), np.nan)
+    else:
+        predict, n_features = kernel_model(X, y)
+        fit = predict(X)
+    ok = (y != 0) & ~np.isnan(fit)
     mape = float(np.mean(np.abs(y[ok] - fit[ok]) / np.abs(y[ok]))) if ok.any() else float("nan")
     return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [n_features], "train_mape": [mape]})
 
 
 def fit_kernel(features: DataFrame, split: DataFrame) -> DataFrame:
     """Per-series RBF kernel ridge on standardised features, refitted on the
-    features most correlated with the target; reports the training MAPE."""
+    features most correlated with the target; reports the training MAPE.
+
+    A series with fewer than three complete months repeats its last month
+    instead. That counts as one feature, and the error is null where no month
+    can be compared.
+    """
     schema = "plant string, target string, n_features int, train_mape double"
     return _long_train(features, split).groupBy("plant", "target").applyInPandas(_kernel_group, schema)
 
@@ -523,14 +531,20 @@ def _stack_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
     wide = pdf.pivot_table(index=["period_start", "y"], columns="model", values="yhat").reset_index().dropna()
     models = [c for c in wide.columns if c not in ("period_start", "y")]
     if len(wide) <= len(models):
-        return pd.DataFrame(columns=["plant", "target", "term", "weight"])
+        # Too short to fit: the mean of the base models.
+        models = models or sorted(pdf["model"].unique())
+        return pd.DataFrame({"plant": plant, "target": target, "term": ["intercept", *models],
+                             "weight": [0.0] + [1 / len(models)] * len(models)})
     X = np.column_stack([np.ones(len(wide)), wide[models].to_numpy(dtype=float)])
     w, *_ = np.linalg.lstsq(X, wide["y"].to_numpy(dtype=float), rcond=None)
     return pd.DataFrame({"plant": plant, "target": target, "term": ["intercept", *models], "weight": w})
 
 
 def fit_stack(preds: DataFrame) -> DataFrame:
-    """Linear model with intercept over the base models' training predictions, per series."""
+    """Linear model with intercept over the base models' training predictions, per series.
+
+    A series with no more common months than base models gets their mean.
+    """
     train = preds.where(F.col("split") == "train").select("plant", "target", "model", "period_start", "y", "yhat")
     return train.groupBy("plant", "target").applyInPandas(
         _stack_group, "plant string, target string, term string, weight double")

@@ -73,3 +73,28 @@ def test_annual_outlook_adds_dormitory_and_both_forecasts(spark):
                                "plant string, target string, period_start date, forecast double")
     got = {(r.plant, r.year): r.outlook for r in forecast.annual_outlook(ft, dorm, fc).collect()}
     assert got == {("p", 2023): 1350.0, ("p", 2022): None, ("q", 2022): None, ("q", 2023): None}
+
+
+def test_series_too_short_for_a_kernel_repeat_their_last_month(spark):
+    rows = [("two", dt.date(2024, 2, 1), 100.0, {"lag1": 80.0, "revenue": 3.0}),
+            ("two", dt.date(2024, 3, 1), 200.0, {"lag1": 100.0, "revenue": 4.0}),
+            ("new", dt.date(2024, 3, 1), 50.0, {"lag1": None, "revenue": 4.0}),
+            ("blank", dt.date(2024, 3, 1), 50.0, {"lag1": None, "revenue": None})]
+    features = spark.createDataFrame(rows, "plant string, period_start date, y double, features map<string,double>").withColumn(
+        "target", F.lit("factory"))
+    split = features.select("plant", "target", "period_start", F.lit("train").alias("split"))
+    got = {r["plant"]: (r["n_features"], r["train_mape"]) for r in forecast.fit_kernel(features, split).collect()}
+    assert got == {"two": (1, 0.35), "new": (1, None), "blank": (1, None)}
+
+
+def test_series_too_short_to_stack_take_the_mean_of_the_base_models(spark):
+    month = dt.date(2024, 1, 1)
+    rows = [("both", "lasso", 1.0), ("both", "stepwise", 2.0), ("one", "lasso", 1.0), ("one", "stepwise", None),
+            ("none", "lasso", None), ("none", "stepwise", None)]
+    preds = spark.createDataFrame([(plant, "factory", model, month, "train", 1.5, yhat) for plant, model, yhat in rows],
+                                  "plant string, target string, model string, period_start date, split string, y double, yhat double")
+    got = {}
+    for r in forecast.fit_stack(preds).collect():
+        got.setdefault(r["plant"], {})[r["term"]] = r["weight"]
+    half = {"intercept": 0.0, "lasso": 0.5, "stepwise": 0.5}
+    assert got == {"both": half, "one": {"intercept": 0.0, "lasso": 1.0}, "none": half}
