@@ -40,6 +40,10 @@ def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float = 1.
     return known.select("source", "source_size", F.least(cap, F.col("weight") * level).cast("double").alias("target"))
 
 
+def _same(a: Column, b: Column) -> Column:
+    return a.eqNullSafe(b)
+
+
 def _crossing(sums: DataFrame, bucket: str) -> DataFrame:
     """Per source, the bucket in which the running sum of words passes the quota, and the words before it."""
     w = Window.partitionBy("source").orderBy(bucket)
@@ -84,49 +88,55 @@ def mix_sources(documents: DataFrame, weights: DataFrame, seed: int = 7, key: st
     odds_out = F.col("draw") * (1 - chance)
     ranked = (joined.withColumn("expected", expected).withColumn("copies", F.floor("expected"))
               # The ratio of odds q as q / (1 + q), which lies between 0 and 1 and keeps the order.
-              .withColumn("rank", F.coalesce(F.try_divide(odds_out, odds_out + odds_in), F.lit(1.0)))
+              # Documents without a chance of one more copy have no rank.
+              .withColumn("rank", F.when(chance > 0, odds_out / (odds_out + odds_in)))
               .withColumn("coarse", F.least(F.floor(F.col("rank") * BUCKETS), F.lit(BUCKETS - 1)))
               .withColumn("fine", F.floor(F.col("rank") * BUCKETS * BUCKETS)))
     ranked = stored(ranked.drop("expected", "draw", "ratio", "mean_value"), "ranked-documents")
-    return _taken(ranked, [key, *also])
+    return _taken(ranked, _cuts(ranked), [key, *also])
 
 
-def _taken(ranked: DataFrame, keys: list[str]) -> DataFrame:
-    """Find each source's last document in rank order by sums over ever finer buckets of ranks."""
+def _cuts(ranked: DataFrame) -> DataFrame:
+    """Find the bucket of each source's last document in rank order by sums over ever finer buckets of ranks.
+
+    Sources that take nothing beyond whole copies have no such document.
+    """
     certain = ranked.groupBy("source").agg(F.first("target").alias("target"),
                                            F.sum(F.col("copies") * F.col("size")).alias("certain"))
     quota = stored(certain.select(F.col("source").alias("_s"),
                                   F.greatest(F.lit(0), F.floor(F.col("target") - F.col("certain") + 1e-6))
                                   .alias("quota")), "quotas")
 
-    def same(a: Column, b: Column) -> Column:
-        return a.eqNullSafe(b)
-
+    ranked, open_quota = ranked.where("rank IS NOT NULL"), quota.where("quota > 0")
     sums = stored(ranked.groupBy("source", "coarse").agg(F.sum("size").alias("words")), "coarse-sums")
-    first = stored(_crossing(sums.join(quota, same(F.col("source"), F.col("_s"))).drop("_s"), "coarse")
+    first = stored(_crossing(sums.join(open_quota, _same(F.col("source"), F.col("_s"))).drop("_s"), "coarse")
                    .select(F.col("source").alias("_s"), F.col("coarse").alias("last_coarse"), "before"), "coarse-cut")
-    inside = ranked.join(first, same(F.col("source"), F.col("_s")) & (F.col("coarse") == F.col("last_coarse")))
+    inside = ranked.join(first, _same(F.col("source"), F.col("_s")) & (F.col("coarse") == F.col("last_coarse")))
     fine = stored(inside.groupBy("source", "fine").agg(F.sum("size").alias("words"), F.first("before").alias("before")),
                   "fine-sums")
-    left = fine.join(quota, same(F.col("source"), F.col("_s"))).drop("_s").withColumn(
+    left = fine.join(quota, _same(F.col("source"), F.col("_s"))).drop("_s").withColumn(
         "quota", F.col("quota") - F.col("before"))
     second = stored(_crossing(left, "fine").select(F.col("source").alias("_f"), F.col("fine").alias("last_fine"),
                                                    F.col("before").alias("before_fine")), "fine-cut")
-    cuts = stored(quota.join(first.withColumnRenamed("_s", "_c"), same(F.col("_s"), F.col("_c")), "left").drop("_c")
-                  .join(second, same(F.col("_s"), F.col("_f")), "left").drop("_f"), "cuts")
-    placed = ranked.join(cuts, same(F.col("source"), F.col("_s"))).drop("_s")
+    return stored(quota.join(first.withColumnRenamed("_s", "_c"), _same(F.col("_s"), F.col("_c")), "left").drop("_c")
+                  .join(second, _same(F.col("_s"), F.col("_f")), "left").drop("_f"), "cuts")
+
+
+def _taken(ranked: DataFrame, cuts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the words that documents up to the cut give beyond their whole copies."""
+    placed = ranked.join(cuts, _same(F.col("source"), F.col("_s"))).drop("_s")
 
     # Without a bucket that passes the quota, every document fits.
     earlier = (F.col("last_coarse").isNull() | (F.col("coarse") < F.col("last_coarse"))
                | ((F.col("coarse") == F.col("last_coarse"))
                   & (F.col("last_fine").isNull() | (F.col("fine") < F.col("last_fine")))))
-    at_cut = (F.col("coarse") == F.col("last_coarse")) & (F.col("fine") == F.col("last_fine"))
+    at_cut = F.col("rank").isNotNull() & (F.col("coarse") == F.col("last_coarse")) & (F.col("fine") == F.col("last_fine"))
     order = Window.partitionBy("source").orderBy("rank", *keys, "size").rowsBetween(Window.unboundedPreceding, -1)
     ahead = F.col("before") + F.col("before_fine") + F.coalesce(F.sum("size").over(order), F.lit(0))
     last = (placed.where(at_cut)
             .withColumn("extra", F.greatest(F.lit(0), F.least(F.col("size"), F.col("quota") - ahead))))
     others = (placed.where(~F.coalesce(at_cut, F.lit(False)))
-              .withColumn("extra", F.when((F.col("quota") > 0) & earlier, F.col("size")).otherwise(0)))
+              .withColumn("extra", F.when(F.col("rank").isNotNull() & (F.col("quota") > 0) & earlier, F.col("size")).otherwise(0)))
     both = others.unionByName(last)
     taken = F.least(F.col("copies") * F.col("size") + F.col("extra"), 2 * F.col("size"))
     return both.select(*keys, "source", "size", "source_size", "target", taken.cast("long").alias("taken"))

@@ -1,3 +1,4 @@
+from ecoledger.llm import mixing
 from ecoledger.llm.mixing import cycled_weights, mix_sources, mixed_documents
 
 SCHEMA = "doc_id long, text string, source string, target string"
@@ -40,6 +41,17 @@ def test_texts_of_the_mix_hold_the_words_taken(spark):
     assert words == taken
 
 
+def test_only_sources_with_a_part_to_choose_rank_documents(spark, monkeypatch):
+    rows = [(i, "word " * (i % 37 + 1), "small" if i < 30 else "large", "extra") for i in range(400)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    weights = spark.createDataFrame([("small", 50), ("large", 50)], "source string, weight int")
+    kept, store = {}, mixing.stored
+    monkeypatch.setattr(mixing, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    mix = mix_sources(docs, weights).collect()
+    assert all(r["taken"] == 2 * r["size"] for r in mix if r["source"] == "small")
+    assert [r["source"] for r in kept["coarse-cut"].withColumnRenamed("_s", "source").collect()] == ["large"]
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mix_sources(docs, cycled_weights(docs)).count() == 0
