@@ -73,8 +73,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = 20_000, tr
     """Add host, path, ``rule`` and ``verdict`` (allow or block) to rows with a ``url``.
 
     A rule decides where one fits. Elsewhere the trees do, trained on up to
-    ``sample`` of the URLs that rules decide, chosen by hash and as many of
-    either verdict at most. Where these show one verdict only, it holds for
+    ``sample`` of the distinct URLs that rules decide, chosen by hash and as many
+    of either verdict at most. Where these show one verdict only, it holds for
     all other URLs; with none at all, they are allowed.
     """
     names = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
@@ -91,10 +91,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], sample: int = 20_000, tr
     data = with_lexical_features(matched)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="keep")
     labelled = data.where("ruled IS NOT NULL")
-    halves = [labelled.where(F.col("ruled") == kind).orderBy(F.xxhash64("url"), "url").limit(sample // 2)
-              for kind in ("allow", "block")]
-    chosen = stored(halves[0].unionByName(halves[1]).select(*FEATURES, (F.col("ruled") == "block").cast("double")
-                                                            .alias("label")), "labelled-urls")
+    examples = labelled.select("url", *FEATURES, (F.col("ruled") == "block").cast("double").alias("label"))
+    halves = [examples.where(F.col("label") == label).dropDuplicates(["url"]).orderBy(F.xxhash64("url"), "url")
+              .limit(sample // 2) for label in (0, 1)]
+    chosen = stored(halves[0].unionByName(halves[1]).drop("url"), "labelled-urls")
     model = GBTClassifier(maxIter=trees, maxDepth=4, seed=1).fit(assembler.transform(chosen))
     judged = model.transform(assembler.transform(data))
     learned = F.when(F.col("prediction") == 1, "block").otherwise("allow")

@@ -1,3 +1,4 @@
+from ecoledger.llm import urls as module
 from ecoledger.llm.urls import RULES, judge_urls
 
 SCHEMA = "page_id long, url string, depth string"
@@ -27,6 +28,15 @@ def test_trees_learn_the_form_of_blocked_urls(spark):
     assert (got[1000], got[1001]) == ("allow", "block")
 
 
+def test_repeated_urls_are_one_example(spark, monkeypatch):
+    pages = [(i, "http://bad.com/de/" + "x" * (i % 20), "") for i in range(1000)] + [(i, f"http://good.org/{i}", "") for i in range(20)]
+    kept, store = {}, module.stored
+    monkeypatch.setattr(module, "stored", lambda df, name: kept.setdefault(name, store(df, name)))
+    judge_urls(spark.createDataFrame(pages, SCHEMA), RULES, sample=40, trees=1)
+    blocked = kept["labelled-urls"].where("label = 1").select("url_length").collect()
+    assert sorted(r["url_length"] for r in blocked) == list(range(18, 38))
+
+
 def test_one_kind_of_example_and_no_rows(spark):
     df = spark.createDataFrame([(1, "http://a.com/de/", ""), (2, "http://b.net/", "")], SCHEMA)
     assert {r["verdict"] for r in judge_urls(df, RULES).collect()} == {"block"}
