@@ -1,7 +1,7 @@
 """Licence scan: named licences, and an exact set-similarity join with licence notices.
 
-A text block is a run of words; neighbouring blocks overlap by half, so a notice of
-up to half a block's length lies whole in one of them. A block matches a notice if it
+A text block is a run of words, at least twice as long as the longest notice.
+Neighbouring blocks overlap by half, so every notice lies whole in one of them. A block matches a notice if it
 holds at least the threshold's share of the notice's words. Words are ordered
 by their frequency in the whole corpus, rarest first. A matching block must
 then hold one of the notice's first words, which leaves few blocks to compare.
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from .common import with_text_columns
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-BLOCK_WORDS = 64
+BLOCK_WORDS = 64  # more where a notice needs it
 THRESHOLD = 0.9
 
 # Names of licences, as words that stand one after the other, and their labels.
@@ -75,8 +75,9 @@ class NoticeIndex:
     def __init__(self, notices: Iterable[tuple[str, str]], frequency: dict[str, int], threshold: float = THRESHOLD):
         rarest_first = lambda word: (frequency.get(word, 0), word)
         self.order = rarest_first
-        self.notices, self.first_words = [], {}
+        self.notices, self.first_words, self.step = [], {}, BLOCK_WORDS // 2
         for number, (text, label) in enumerate(notices):
+            self.step = max(self.step, len(text.split()))
             words = sorted(set(text.split()), key=rarest_first)
             needed = math.ceil(threshold * len(words) - 1e-9)
             self.notices.append((words, needed, label))
@@ -88,9 +89,9 @@ class NoticeIndex:
         found = []
         if self.first_words.keys().isdisjoint(words):
             return found
-        step = BLOCK_WORDS // 2
+        step = self.step
         for start in range(0, max(len(words) - step, 1), step):
-            block = set(words[start:start + BLOCK_WORDS])
+            block = set(words[start:start + 2 * step])
             hits: dict[int, int] = {}
             for word in self.first_words.keys() & block:
                 for number, place in self.first_words[word]:

@@ -25,6 +25,15 @@ def test_index_finds_what_comparing_all_blocks_finds():
             assert sorted(index.matches(words)) == sorted(want)
 
 
+def test_long_notices_are_found_wherever_they_stand():
+    for length in (45, 100):
+        notice = [f"w{i}" for i in range(length)]
+        index = licences.NoticeIndex([(" ".join(notice), "long")], {})
+        for before in range(0, 250, 7):
+            found = index.matches(["filler"] * before + notice + ["filler"] * 90)
+            assert max(share for *_, share in found) == 1
+
+
 def test_documents(spark):
     rows = [(1, None), (2, ""), (3, "Released under the MIT License."), (4, "x " * 100_000 + licences.NOTICES[8][0]), (4, "none"),
             (None, "Apache\u00a0License is not a match, apache license is"), (5, "CC BY-NC: licensed under CC BY-NC 4.0")]
