@@ -17,6 +17,8 @@ from .common import WORD, document_id, stored
 BUCKETS = 1024
 # How far the expected copies of long and short documents lie apart, as a share of the room between 0 and 2 copies.
 SPREAD = 0.5
+# How far a source may lie from its target, as a share of it, to spare its last document a cut.
+NEAR = 0.002
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float = 1.5, most_copies: float = 2) -> DataFrame:
@@ -152,10 +154,18 @@ def cycled_weights(documents: DataFrame, cycle: tuple = (3, 1, 2)) -> DataFrame:
 def mixed_documents(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix itself: whole copies as repeated rows, and part of a text where the mix takes a part.
 
+    A document without a whole copy is taken or left whole where its source
+    stays within ``NEAR`` of its target. Only a document that is long for its
+    source is still cut to its first words, at most one of each source.
     Rows that agree in key, source and text are taken alike.
     """
+    room = NEAR * F.col("target")
+    spared = (F.when(F.col("taken") >= F.col("size"), F.col("taken"))
+              .when(F.col("size") - F.col("taken") <= room, F.col("size"))
+              .when(F.col("taken") <= room, 0).otherwise(F.col("taken")))
     marked = documents.withColumn("_id", document_id(key, "text"))
     mix = (mix_sources(marked, weights, key=key, also=("_id",)).where("taken > 0")
+           .withColumn("taken", spared).where("taken > 0")
            .select("_id", F.col("source").alias("_source"), "size", "taken").dropDuplicates(["_id", "_source"]))
     part = (F.col("taken") % F.col("size")).cast("int")
     words = F.regexp_extract_all("text", F.lit(f"([\\x20\\x09-\\x0D]*{WORD})"))

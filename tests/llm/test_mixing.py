@@ -52,6 +52,19 @@ def test_only_sources_with_a_part_to_choose_rank_documents(spark, monkeypatch):
     assert [r["source"] for r in kept["coarse-cut"].withColumnRenamed("_s", "source").collect()] == ["large"]
 
 
+def test_last_document_stays_whole_where_the_target_is_near(spark):
+    rows = [(i, "word " * (i % 7 + 20), "abb"[i % 3], "extra") for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    weights = spark.createDataFrame([("a", 1), ("b", 20)], "source string, weight int")
+    mix = mix_sources(docs, weights).collect()
+    assert any(0 < r["taken"] < r["size"] for r in mix)
+    sizes = {i: len(text.split()) for i, text, *_ in rows}
+    got = [(r["doc_id"], r["source"], len(r["text"].split())) for r in mixed_documents(docs, weights).collect()]
+    assert all(words == sizes[i] for i, source, words in got if source == "a")
+    target = next(r["target"] for r in mix if r["source"] == "a")
+    assert abs(sum(words for _, source, words in got if source == "a") - target) <= mixing.NEAR * target
+
+
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mix_sources(docs, cycled_weights(docs)).count() == 0
