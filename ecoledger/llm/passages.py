@@ -36,7 +36,8 @@ NO_KEY = 2 ** 63 - 1
 # What is known of one window or anchor: its hash (96 bits), document, text and first word.
 FIELDS = {"hash": np.int64, "check": np.int32, "doc": np.int64, "variant": np.int32, "place": np.int32}
 ASKED = "part int, settled boolean, hash array<long>, check array<int>, doc array<long>, variant array<int>, place array<int>"
-PLACES = "doc long, variant int, places array<int>"
+FOUND = "part int, doc array<long>, variant array<int>, place array<int>"
+RUNS = "doc long, variant int, runs array<int>"
 CLEANED = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
 
 
@@ -90,23 +91,47 @@ def _lists(entries: dict, names: list[str], group: np.ndarray) -> tuple[np.ndarr
     return order[starts], [pa.ListArray.from_arrays(offsets, pa.array(entries[name][order])) for name in names]
 
 
+def _dealt(values: np.ndarray, parts: int) -> np.ndarray:
+    """A part for each value, evenly dealt whatever the values."""
+    mixed = values.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)
+    return (mixed * np.uint64(parts) >> np.uint64(32)).astype(np.int32)
+
+
 def _asked(found: list[dict], parts: int, anywhere: bool) -> Iterator[pa.RecordBatch]:
     """Settle what repeats among the documents at hand; ask about the rest, once for each hash."""
     entries = {name: np.concatenate([f[name] for f in found]).astype(kind, copy=False) for name, kind in FIELDS.items()}
     repeated, first = repeats(entries, anywhere)
-    hashed = ((entries["hash"].view(np.uint64) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-    for settled, chosen, part in ((True, repeated, entries["doc"] % parts), (False, first, hashed)):
+    for settled, chosen, dealt_by in ((True, repeated, entries["doc"] + entries["variant"]), (False, first, entries["hash"])):
         if chosen.any():
             kept = {name: values[chosen] for name, values in entries.items()}
-            at, lists = _lists(kept, list(FIELDS), part[chosen])
+            part = _dealt(dealt_by[chosen], parts)
+            at, lists = _lists(kept, list(FIELDS), part)
             if settled:
                 lists[:2] = [pa.nulls(len(at), column.type) for column in lists[:2]]
-            yield pa.RecordBatch.from_arrays([pa.array(part[chosen][at], pa.int32()), pa.array([settled] * len(at)), *lists],
+            yield pa.RecordBatch.from_arrays([pa.array(part[at]), pa.array([settled] * len(at)), *lists],
                                              ["part", "settled", *FIELDS])
 
 
-def repeated_places(texts: DataFrame, hashes, parts: int, anywhere: bool) -> DataFrame:
-    """(doc, variant, places) of the entries that other documents repeat.
+def _flat(table: pa.Table, names: list[str]) -> dict:
+    return {name: pa.compute.list_flatten(table.column(name)).to_numpy() for name in names}
+
+
+def _runs(found: dict, before: int, after: int) -> pa.Table:
+    """Runs of words, as first word and end in turn, that reach from ``before`` to ``after`` each place of a document."""
+    order = np.lexsort((found["place"], found["variant"], found["doc"]))
+    doc, variant, place = (found[name][order] for name in ("doc", "variant", "place"))
+    other = np.ones(len(order) + 1, bool)
+    other[1:-1] = (doc[1:] != doc[:-1]) | (variant[1:] != variant[:-1])
+    begins = other.copy()
+    begins[1:-1] |= np.diff(place) > before + after
+    first = np.flatnonzero(begins[:-1])
+    runs = np.column_stack((np.maximum(place[first] - before, 0), place[begins[1:]] + after)).astype(np.int32)
+    at, (lists,) = _lists({"runs": runs.ravel()}, ["runs"], np.repeat(np.cumsum(other[:-1])[first], 2))
+    return pa.table({"doc": doc[first][at // 2], "variant": variant[first][at // 2], "runs": lists})
+
+
+def repeated_runs(texts: DataFrame, hashes, parts: int, anywhere: bool, before: int, after: int) -> DataFrame:
+    """(doc, variant, runs) of the words around entries that other documents repeat.
 
     ``hashes`` turns a row of ``texts`` (doc, variant and further columns)
     into the first words, hashes and second hashes of its entries.
@@ -128,34 +153,20 @@ def repeated_places(texts: DataFrame, hashes, parts: int, anywhere: bool) -> Dat
             yield from _asked(found, parts, anywhere)
 
     def answer(table: pa.Table) -> pa.Table:
-        known = {}
-        for settled in (True, False):
-            rows = table.filter(pa.compute.equal(table.column("settled"), settled))
-            names = [name for name in FIELDS if not settled or name not in ("hash", "check")]
-            known[settled] = {name: pa.compute.list_flatten(rows.column(name)).to_numpy() for name in names}
-        repeated, _ = repeats(known[False], anywhere)
-        found = {name: np.concatenate((known[True][name], known[False][name][repeated])) for name in ("doc", "variant", "place")}
-        order = np.lexsort((found["variant"], found["doc"]))
-        found = {name: values[order] for name, values in found.items()}
-        new = (np.diff(found["doc"], prepend=-1) != 0) | (np.diff(found["variant"], prepend=0) != 0)
-        at, (places,) = _lists(found, ["place"], np.cumsum(new))
-        return pa.table({"doc": found["doc"][at], "variant": found["variant"][at], "places": places})
-
-    found = texts.mapInArrow(ask, ASKED).groupBy("part").applyInArrow(answer, PLACES)
-    return found.groupBy("doc", "variant").agg(F.flatten(F.collect_list("places")).alias("places"))
-
-
-def _runs(before: int, after: int):
-    """Runs of neighbouring words, as first word and end in turn, that reach from ``before`` to ``after`` each place."""
-    @F.pandas_udf(T.ArrayType(T.IntegerType()))
-    def runs(places: pd.Series) -> pd.Series:
-        def merged(found: np.ndarray) -> np.ndarray:
-            found = np.unique(found)
-            gap = np.flatnonzero(np.diff(found) > before + after)
-            firsts = np.maximum(found[np.append(0, gap + 1)] - before, 0)
-            return np.column_stack((firsts, found[np.append(gap, len(found) - 1)] + after)).ravel().astype(np.int32)
-        return places.map(merged)
-    return runs
+        names = ["doc", "variant", "place"]
+        known = _flat(table.filter(table.column("settled")), names)
+        asked = _flat(table.filter(pa.compute.invert(table.column("settled"))), list(FIELDS))
+        repeated, _ = repeats(asked, anywhere)
+        found = {name: np.concatenate((known[name], asked[name][repeated])) for name in names}
+        part = _dealt(found["doc"] + found["variant"], parts)
+        at, lists = _lists(found, names, part)
+        return pa.table({"part": part[at], **dict(zip(names, lists))})
+
+    def join(table: pa.Table) -> pa.Table:
+        return _runs(_flat(table, ["doc", "variant", "place"]), before, after)
+
+    found = texts.mapInArrow(ask, ASKED).repartition(parts, "part").groupBy("part").applyInArrow(answer, FOUND)
+    return found.repartition(parts, "part").groupBy("part").applyInArrow(join, RUNS)
 
 
 def _remover():
@@ -182,9 +193,9 @@ def _anchor_hashes(window: int):
         words = text.encode().split()
         if len(words) < window:
             return (np.zeros(0, np.int64),) * 3
-        first, second = window_hashes(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), size)
+        first, _ = window_hashes(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), size)
         places = np.flatnonzero(np.resize(cover, len(first)))
-        return places, first[places], second[places]
+        return places, first[places], np.zeros(len(places), np.int32)  # whole windows are compared afterwards
     return hashes
 
 
@@ -217,10 +228,9 @@ def without_repeated_passages(documents: DataFrame, key: str = "doc_id", text: s
     parts, period = 1 + size // PART_BYTES, cover_period(window)
     texts = documents.select(F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.hash(whole).alias("variant"),
                              whole.alias("text"))
-    anchors = repeated_places(texts, _anchor_hashes(window), parts, anywhere=True)
-    near = stored(anchors.select("doc", "variant", _runs(period - 1, 1)("places").alias("runs")), "shared-anchors")
-    windows = repeated_places(texts.join(near, ["doc", "variant"]), _window_hashes(window), parts, anywhere=False)
-    removed = stored(windows.select("doc", "variant", _runs(0, window)("places").alias("runs")), "repeated-passages")
+    near = stored(repeated_runs(texts, _anchor_hashes(window), parts, True, period - 1, 1), "shared-anchors")
+    removed = stored(repeated_runs(texts.join(near, ["doc", "variant"]), _window_hashes(window), parts, False, 0, window),
+                     "repeated-passages")
     cleaned = (documents.select(F.col(key).alias("own"), whole.alias("text"),
                                 F.coalesce(F.col(key).cast("long"), F.lit(NO_KEY)).alias("doc"), F.hash(whole).alias("variant"))
                .join(removed, ["doc", "variant"], "left"))
