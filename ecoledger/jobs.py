@@ -17,7 +17,7 @@ from . import config as C
 from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
-from .plans import (advice, allocation, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
+from .plans import (advice, allocation, bills, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
                     reconcile, refresh, retraining, staging)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, sinks, workbooks
@@ -448,6 +448,15 @@ def allocate_site_total(spark: SparkSession, root: str,
     return allocation.allocate_site_total(facts(spark, root), ref_month)
 
 
+def split_site_bills(spark: SparkSession, root: str, billed: DataFrame, evidence: DataFrame,
+                     out: str | None = None) -> DataFrame:
+    """Bills of whole sites (evidence, period_start, amount) split among plants by what the billed area is used for.
+
+    ``evidence`` lists site, item and area by evidence name. The detail and the plants' totals are written into ``out``.
+    """
+    return bills.split_site_bills(facts(spark, root), billed, evidence, out or scratch_path(spark, "site-bills"))
+
+
 # -- baselines -----------------------------------------------------------------
 def ingest_weather(spark: SparkSession, root: str) -> DataFrame:
     return forecast.plant_temperature(facts(spark, root))

@@ -13,14 +13,19 @@ from .facts import Facts
 from .headcount import MONTHLY_MEAN_HEADCOUNT_SQL, monthly_mean_headcount
 
 
+def meter_loads(f: Facts) -> DataFrame:
+    """Metered electricity per plant and calendar month."""
+    return (f.calendar_billing
+            .where((F.col("consumetype") == C.METER_ELECTRICITY) & F.col("plant").isNotNull())
+            .select("site", "plant", "period_start", F.col("amount").alias("value")))
+
+
 def _drivers(f: Facts, driver: str) -> DataFrame:
     if driver == "headcount":
         monthly = f.lake.memo("monthly_headcount", lambda: monthly_mean_headcount(f.lake.employees))
         return monthly.select("site", "plant", "period_start", F.col("headcount").alias("value"))
     if driver == "meter":
-        return (f.calendar_billing
-                .where((F.col("consumetype") == C.METER_ELECTRICITY) & F.col("plant").isNotNull())
-                .select("site", "plant", "period_start", F.col("amount").alias("value")))
+        return meter_loads(f)
     raise ValueError(f"unknown allocation driver {driver!r}")
 
 

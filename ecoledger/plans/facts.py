@@ -9,38 +9,29 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators.precedence import by_precedence
 from ..sources import indicators, meters, workbooks
-from ..session import materialize
+from ..session import stored
 from ..sources.tables import Lake
 
 
 class Facts:
-    def __init__(self, lake: Lake, cycle_start: dict | None = None, keep_layers: bool = True):
+    def __init__(self, lake: Lake, cycle_start: dict | None = None):
         self.lake = lake
         self.cycle_start = cycle_start or {}
-        self.keep_layers = keep_layers
-
-    def release(self) -> None:
-        """Drop the layers this run kept in memory."""
-        for value in list(self.__dict__.values()) + list(self.lake._memo.values()):
-            if isinstance(value, DataFrame) and value.storageLevel.useMemory:
-                value.unpersist()
 
     def keep(self, df: DataFrame) -> DataFrame:
-        """Materialise a layer (cleaned feed, reconciled or staged fact) once per run.
+        """Store a layer (cleaned feed, reconciled or staged fact) once per run.
 
         Later plans then start from the stored layer instead of re-deriving
-        it from the raw feeds, which keeps every mart plan shallow.
+        it from the raw feeds, which keeps every mart plan shallow. The next
+        run stores its own, so it always shows the feeds as they are then.
         """
-        if self.keep_layers == "checkpoint":
-            return materialize(df)
-        return df.persist(StorageLevel.MEMORY_AND_DISK) if self.keep_layers else df
+        return stored(df, "layer")
 
     @property
     def spark(self):

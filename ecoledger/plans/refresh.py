@@ -17,7 +17,6 @@ new run refuses to start while another is unfinished.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +41,6 @@ MARTS = {
     "mart_water": marts.mart_water, "mart_unit_electricity": marts.mart_unit_electricity,
     "mart_waste": marts.mart_waste, "mart_decarbonisation": marts.mart_decarbonisation,
 }
-_last_timings: dict = {}
 RUN_SCHEMA = "run_id string, step string, status string, at timestamp"
 
 
@@ -95,18 +93,14 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
     if not resume:
         log.write(run_id, "run", "started")
     end = closed_period(as_of)
-    timings: dict = {}
-    shared = f is not None
     f = f or Facts(Lake(spark, root))
     lake = f.lake
 
     def step(name, action):
         if name in done:
             return
-        t0 = time.perf_counter()
         action()
         log.write(run_id, name, "done")
-        timings[name] = time.perf_counter() - t0
 
     def rewrite(rows, path, month="period_start", keep_old=None):
         chosen = F.year(month).isin(list(years)) if years else F.lit(True)
@@ -147,10 +141,6 @@ def monthly_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C
             rewrite(_months(b(f), start, end), p, keep_old=keep)
         step(f"app/{name}", publish)
     log.write(run_id, "run", "finished")
-    if not shared:
-        f.release()
-    _last_timings.clear()
-    _last_timings.update(timings)
     result = _months(spark.read.parquet(f"{out}/app/mart_summary"), start, end)
     if years:
         result = result.where(F.year("period_start").isin(list(years)))
@@ -189,7 +179,6 @@ def restate_years(spark: SparkSession, root: str, out: str, years, as_of: dt.dat
         schemas[name] = rows.schema
         sinks.replace_periods(rows, f"{out}/app/{name}", "period_start", F.year("period_start").isin(following),
                               keep_old=~F.col("metric").isin(*RECOVERY_METRICS))
-    f.release()
     written = None
     for name in ("mart_electricity", "mart_water", "mart_waste"):
         if not sinks.path_exists(spark, f"{out}/app/{name}"):

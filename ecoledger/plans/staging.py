@@ -42,13 +42,13 @@ def stage_renewables(f: Facts) -> DataFrame:
     return stage(renewables_plant(f), f.mapping, extra_keys=["category"])
 
 
-def _finance_newest(f: Facts) -> DataFrame:
+def finance_newest(f: Facts) -> DataFrame:
     """Newest finance snapshot with plant codes mapped to plant names."""
     fin = table_max_rows(f.lake.finance_feed, "batch_id")
     codes = f.mapping.select(F.col("plant_code"), F.col("plant_name"))
     return (fin.withColumn("period_start", period_from_compact(F.col("period")))
             .join(codes, fin["plant"] == codes["plant_code"], "inner")
-            .select(F.col("plant_name").alias("plant"), "period_start", "revenue", "output"))
+            .select(F.col("plant_name").alias("plant"), "period_start", "revenue", "output", "dlnum", "idlnum"))
 
 
 def _override(base: DataFrame, report: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def _override(base: DataFrame, report: DataFrame) -> DataFrame:
 
 def revenue_plant(f: Facts) -> DataFrame:
     """Revenue in millions per plant-month: finance, overridden by reports."""
-    fin = (_finance_newest(f).where(F.col("revenue") > 0)
+    fin = (finance_newest(f).where(F.col("revenue") > 0)
            .groupBy("plant", "period_start").agg((F.sum("revenue") / 1e6).alias("amount")))
     rep = (f.report_metric("revenue").groupBy("plant", "period_start")
            .agg((F.sum("amount") * 1000).alias("amount")))
@@ -67,7 +67,7 @@ def revenue_plant(f: Facts) -> DataFrame:
 
 
 def shipments_plant(f: Facts) -> DataFrame:
-    fin = (_finance_newest(f).where(F.col("output") > 0)
+    fin = (finance_newest(f).where(F.col("output") > 0)
            .groupBy("plant", "period_start").agg(F.sum("output").alias("amount")))
     rep = f.report_metric("shipments").groupBy("plant", "period_start").agg(F.sum("amount").alias("amount"))
     return _override(fin, rep)

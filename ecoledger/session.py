@@ -74,3 +74,14 @@ def materialize(df):
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str):
+    """Write ``df`` into a fresh sub-folder of the shared folder and read it back.
+
+    Later plans start from these rows: the input is read once, a lost
+    executor costs nothing, and no later run can be given them by mistake.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

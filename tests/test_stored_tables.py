@@ -1,6 +1,8 @@
 """Tables that jobs keep: reruns, partial runs and periods that lose their rows."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,3 +84,18 @@ def test_restated_year_leaves_other_years_and_clears_vanished_months(spark, tmp_
         rows = rows.where("metric = 'electricity'") if "metric" in rows.columns else rows
         got = {r.period_start: r.amount for r in rows.collect()}
         assert got == {month(2022, 1): pytest.approx(100.0), month(2023, 1): pytest.approx(250.0)}, name
+
+
+def test_jobs_show_a_feed_as_it_is_when_they_run(spark, tmp_path):
+    def feed(value):
+        return {"plant_mapping": MAP, "indicator_feed": [("P", 131, 2023, "1", value, TS)]}
+    root, out = write_tables(spark, feed("100")), str(tmp_path / "out")
+    assert [r.amount for r in jobs.reconcile_electricity(spark, root).collect()] == [100.0]
+    # Another process replaces the feed's files; this session isn't told.
+    shutil.copytree(f"{write_tables(spark, feed('999'))}/indicator_feed.parquet", f"{root}/indicator_feed.parquet",
+                    dirs_exist_ok=True, ignore=shutil.ignore_patterns("_*", ".*"))
+    for old in sorted(Path(f"{root}/indicator_feed.parquet").glob("part-*"), key=lambda p: p.stat().st_mtime)[:1]:
+        old.unlink()
+    assert [r.amount for r in jobs.reconcile_electricity(spark, root).collect()] == [999.0]
+    refresh.restate_period(spark, root, out, 2023, as_of=dt.date(2024, 7, 15))
+    assert [r.amount for r in spark.read.parquet(f"{out}/raw/electricity").collect()] == [999.0]
