@@ -18,7 +18,7 @@ from .functions.periods import closed_period
 from .session import materialize, scratch_path
 from .streaming import telemetry as telemetry_stream
 from .plans import (advice, allocation, bills, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
-                    reconcile, refresh, retraining, staging)
+                    places, reconcile, refresh, retraining, staging, succession)
 from .plans.facts import Facts
 from .sources import indicators, meters, payloads, sinks, workbooks
 from .sources.tables import Lake
@@ -394,6 +394,12 @@ def expire_projects(spark: SparkSession, root: str, as_of: dt.date = C.DEFAULT_A
     return reconcile.expire_projects(Lake(spark, root).saving_projects, as_of)
 
 
+def project_places(spark: SparkSession, root: str) -> DataFrame:
+    """Plants and sites that saving projects name in their titles."""
+    lake = Lake(spark, root)
+    return places.project_places(lake.saving_projects, lake.plant_mapping)
+
+
 def apply_bills(spark: SparkSession, root: str, exclude=()) -> DataFrame:
     """Meter-based monthly electricity corrected by billed values.
 
@@ -487,6 +493,11 @@ def training_window(spark: SparkSession, root: str) -> DataFrame:
     return forecast.training_window(forecast.feature_table(facts(spark, root)))
 
 
+def successor_training_history(spark: SparkSession, root: str, successions: DataFrame) -> DataFrame:
+    """Training months of every plant with the past of its predecessors; ``successions`` holds old, new and month."""
+    return succession.successor_training_history(forecast.feature_table(facts(spark, root)), successions)
+
+
 def temperature_breakpoint(spark: SparkSession, root: str) -> DataFrame:
     return _features(spark, root)[2]
 
