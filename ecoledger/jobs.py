@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from . import config as C
 from .functions.periods import closed_period
-from .session import materialize, scratch_path
+from .session import materialize, scratch_path, stored
 from .streaming import telemetry as telemetry_stream
 from .plans import (advice, allocation, bills, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
                     places, reconcile, refresh, retraining, staging, succession)
 from .plans.facts import Facts
-from .sources import indicators, meters, payloads, sinks, workbooks
+from .sources import indicators, meters, payloads, sinks, workbooks, xlsx
 from .sources.tables import Lake
 
 
@@ -86,6 +86,22 @@ def ingest_waste_workbook(spark: SparkSession, root: str, table: str | None = No
     return _stored(spark, rows, table, "waste-workbook", ["plant", "period_start"], "year").drop("year")
 
 
+def load_workbook_folder(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Load the monthly-report workbook files under ``folder`` into ``table``, in order of upload.
+
+    A file replaces each plant's whole reported span of a metric; months
+    outside it stay. Every figure keeps the path of the file it came from.
+    """
+    cells, _ = xlsx.workbook_cells(spark, folder, "*monthly_report*.xlsx")
+    figures = stored(workbooks.figures_by_file(stored(cells, "workbook-cells")), "workbook-figures")
+    spans = workbooks.reported_spans(figures)
+    year = F.year("period_start").alias("year")
+    months = spans.select("plant", "metric", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
+    rows = workbooks.latest_by_span(figures, spans).select("*", year)
+    return _stored(spark, rows, table, "workbook-history", ["plant", "metric", "period_start"], "year",
+                   months.select("*", year)).select("plant", "metric", "period_start", "amount", "path")
+
+
 # -- headcount -----------------------------------------------------------
 def headcount_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Active direct and indirect staff per site, plant and day of the newest snapshot."""

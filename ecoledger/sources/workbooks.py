@@ -68,7 +68,7 @@ def _report_values(cells: DataFrame) -> DataFrame:
 
 
 def _upload_date() -> Column:
-    return F.to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1))
+    return F.try_to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1), "yyyy-MM-dd")
 
 
 def newest_upload_day(cells: DataFrame) -> dt.date | None:
@@ -106,6 +106,32 @@ def ingest_monthly_report(cells: DataFrame) -> DataFrame:
             .select("plant", "metric", "period_start", "amount"))
 
 
+def figures_by_file(cells: DataFrame) -> DataFrame:
+    """Figures of every monthly-report file by itself: path, upload_date, plant, metric, period_start, amount."""
+    values = _report_values(cells).where(F.col("amount").isNotNull() & F.col("period_start").isNotNull())
+    return values.groupBy("path", "upload_date", "plant", "metric", "period_start").agg(F.sum("amount").alias("amount"))
+
+
+def reported_spans(figures: DataFrame) -> DataFrame:
+    """First and last month with a figure, per file, plant and metric."""
+    return figures.groupBy("path", "upload_date", "plant", "metric").agg(
+        F.min("period_start").alias("first"), F.max("period_start").alias("last"))
+
+
+def latest_by_span(figures: DataFrame, spans: DataFrame) -> DataFrame:
+    """What stays when files are loaded in order of upload date and path.
+
+    A file replaces, per plant and metric, the whole span it reports: a
+    figure goes if a later file's span covers its month, with a figure there or without.
+    """
+    old, new = figures.alias("old"), spans.alias("new")
+    def order(side):
+        return F.struct(F.col(f"{side}.upload_date"), F.col(f"{side}.path"))
+    covered = ((F.col("old.plant") == F.col("new.plant")) & (F.col("old.metric") == F.col("new.metric"))
+               & F.col("old.period_start").between(F.col("new.first"), F.col("new.last")) & (order("old") < order("new")))
+    return old.join(new, covered, "left_anti").select("plant", "metric", "period_start", "amount", "path")
+
+
 def report_rejects(cells: DataFrame) -> DataFrame:
     """Month cells of known items that hold text that is not a number."""
     values = _report_values(cells)
