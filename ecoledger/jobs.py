@@ -601,6 +601,11 @@ def quality_board(spark: SparkSession, root: str, out: str | None = None, exempt
                                  exempt_feeds)
 
 
+def compare_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Electricity and water of the competing feeds side by side, with the gap between the largest and the smallest."""
+    return quality.compare_sources(facts(spark, root))
+
+
 # -- streaming -----------------------------------------------------------------
 def stream_dedup_ingest(spark: SparkSession, root: str, target: str | None = None,
                         checkpoint: str | None = None) -> DataFrame:
@@ -640,6 +645,12 @@ def upload_refresh(spark: SparkSession, root: str, out: str | None = None,
     return refresh.upload_refresh(spark, root, out or scratch_path(spark, "upload-refresh"), as_of)
 
 
+def energy_report_upload(spark: SparkSession, root: str, cells: DataFrame, out: str | None = None,
+                         as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Take energy-report workbooks (as a cell table) into ``out`` and refresh what depends on the months they bring."""
+    return refresh.energy_report_upload(spark, root, cells, out or scratch_path(spark, "energy-reports"), as_of)
+
+
 def _chosen(spark: SparkSession, root: str):
     f, preds, metrics = _metrics(spark, root)
     best = f.lake.memo("best", lambda: forecast.select_best_model(metrics))

@@ -123,23 +123,30 @@ class Facts:
                 .where(F.col("plants") > 1).select("site"))
 
 
-def reconciled_sql(report_metric: str, indicator_id: int, meter_kind: str) -> str:
-    """One metric reconciled by source precedence (report over indicator
-    feed over meters), as SQL over the raw tables."""
+def candidates_sql(report_metric: str, indicator_id: int, meter_kind: str) -> str:
+    """Competing figures of one metric, as SQL over the raw tables."""
+    return f"""
+SELECT plant, period_start, amount, 'report' AS source, 3 AS rank
+FROM ({workbooks.MONTHLY_REPORT_SQL}) WHERE metric = '{report_metric}'
+UNION ALL
+SELECT plant, period_start, sum(amount) AS amount, 'indicator' AS source, 2 AS rank
+FROM ({indicators.INDICATOR_FACTS_SQL}) WHERE indicatorid = {indicator_id} GROUP BY plant, period_start
+UNION ALL
+SELECT plant, period_start, sum(amount) AS amount, 'meter' AS source, 1 AS rank
+FROM ({meters.BILLING_CYCLE_SQL}) WHERE consumetype = '{meter_kind}' AND plant IS NOT NULL GROUP BY plant, period_start
+"""
+
+
+def reconciled_sql(candidates: str) -> str:
+    """One metric reconciled by source precedence (report over indicator feed over meters)."""
     return f"""
-WITH rep AS (SELECT plant, period_start, amount, 'report' AS source, 3 AS rank
-             FROM ({workbooks.MONTHLY_REPORT_SQL}) WHERE metric = '{report_metric}'),
-ind AS (SELECT plant, period_start, sum(amount) AS amount, 'indicator' AS source, 2 AS rank
-        FROM ({indicators.INDICATOR_FACTS_SQL}) WHERE indicatorid = {indicator_id} GROUP BY plant, period_start),
-met AS (SELECT plant, period_start, sum(amount) AS amount, 'meter' AS source, 1 AS rank
-        FROM ({meters.BILLING_CYCLE_SQL}) WHERE consumetype = '{meter_kind}' AND plant IS NOT NULL
-        GROUP BY plant, period_start),
-u AS (SELECT * FROM rep UNION ALL SELECT * FROM ind UNION ALL SELECT * FROM met)
 SELECT plant, period_start, amount, source FROM (
-  SELECT *, row_number() OVER (PARTITION BY plant, period_start ORDER BY rank DESC) AS pick FROM u
+  SELECT *, row_number() OVER (PARTITION BY plant, period_start ORDER BY rank DESC) AS pick FROM ({candidates})
 ) WHERE pick = 1
 """
 
 
-ELECTRICITY_SQL = reconciled_sql("electricity", C.IND_ELECTRICITY, C.METER_ELECTRICITY)
-WATER_SQL = reconciled_sql("water", C.IND_WATER, C.METER_WATER)
+ELECTRICITY_CANDIDATES_SQL = candidates_sql("electricity", C.IND_ELECTRICITY, C.METER_ELECTRICITY)
+WATER_CANDIDATES_SQL = candidates_sql("water", C.IND_WATER, C.METER_WATER)
+ELECTRICITY_SQL = reconciled_sql(ELECTRICITY_CANDIDATES_SQL)
+WATER_SQL = reconciled_sql(WATER_CANDIDATES_SQL)

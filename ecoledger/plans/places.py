@@ -28,3 +28,16 @@ def project_places(projects: DataFrame, mapping: DataFrame) -> DataFrame:
     is_own = F.coalesce("_own", F.lit(False)) | ((F.col("kind") == "plant") & (F.col("name") == F.col("plant")))
     return (marked.join(own, ["plant", "kind", "name"], "left")
             .select("project_id", "kind", "name", "widest", F.coalesce(is_own, F.lit(False)).alias("own")))
+
+
+# The same by comparing every title with every name.
+PROJECT_PLACES_SQL = """
+WITH places AS (SELECT 'plant' AS kind, plant_name AS name FROM plant_mapping UNION SELECT 'site', site FROM plant_mapping),
+found AS (SELECT DISTINCT project_id, plant, title, kind, name FROM saving_projects JOIN places ON contains(title, name))
+SELECT project_id, kind, name,
+       NOT EXISTS (SELECT 1 FROM places o WHERE contains(f.title, o.name) AND length(o.name) > length(f.name)
+                   AND contains(o.name, f.name)) AS widest,
+       CASE kind WHEN 'plant' THEN name = plant
+            ELSE EXISTS (SELECT 1 FROM plant_mapping m WHERE m.plant_name = f.plant AND m.site = f.name) END AS own
+FROM found f
+"""

@@ -23,7 +23,7 @@ from ..sources.indicators import INDICATOR_FACTS_SQL
 from ..sources.meters import BILLING_CYCLE_SQL, DAILY_METERS_SQL
 from ..sources.workbooks import MONTHLY_REPORT_SQL
 from . import kpis
-from .facts import Facts
+from .facts import ELECTRICITY_CANDIDATES_SQL, WATER_CANDIDATES_SQL, Facts
 
 
 def _exempt_frame(spark, exempt, item_col: str) -> DataFrame:
@@ -158,6 +158,25 @@ def quality_board(f: Facts, out: str, exempt_meters=(), exempt_feeds=()) -> Data
             .select("plant", "board", "item", "period_start", "status", "months_open"))
 
 
+def compare_sources(f: Facts) -> DataFrame:
+    """One row per plant, month and metric for which at least two feeds have a figure; 0 is a figure."""
+    both = f.electricity_candidates.withColumn("metric", F.lit("electricity")).unionByName(
+        f.water_candidates.withColumn("metric", F.lit("water")))
+    names = list(C.SOURCE_RANK)
+    wide = both.groupBy("plant", "metric", "period_start").agg(
+        *[F.sum(F.when(F.col("source") == name, F.col("amount"))).alias(name) for name in names],
+        (F.max("amount") - F.min("amount")).alias("gap"), F.count("amount").alias("known"))
+    return wide.where("known > 1").select("plant", "metric", "period_start", *names, "gap")
+
+
+COMPARED_SOURCES_SQL = "\nUNION ALL\n".join(f"""
+SELECT plant, '{metric}' AS metric, period_start, max(amount) FILTER (source = 'report') AS report,
+       max(amount) FILTER (source = 'indicator') AS indicator, max(amount) FILTER (source = 'meter') AS meter,
+       max(amount) - min(amount) AS gap
+FROM ({candidates}) GROUP BY plant, period_start HAVING count(amount) > 1""".strip()
+    for metric, candidates in (("electricity", ELECTRICITY_CANDIDATES_SQL), ("water", WATER_CANDIDATES_SQL)))
+
+
 def source_lineage(f: Facts) -> DataFrame:
     """Which source delivered each item per plant-month, under its bo and under 'ALL'."""
     elec = f.electricity.select(F.lit("electricity").alias("item"), "plant", "period_start", "source")

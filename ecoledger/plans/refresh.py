@@ -29,6 +29,7 @@ from ..sources import indicators as ind_src
 from ..sources import meters as meter_src
 from ..sources import sinks
 from ..sources import workbooks
+from ..sources.energy_reports import ingest_energy_reports
 from ..sources.tables import Lake
 from . import carbon, kpis, marts
 from .facts import Facts
@@ -236,3 +237,32 @@ def upload_refresh(spark: SparkSession, root: str, out: str, as_of: dt.date = C.
     elif years:
         restate_years(spark, root, out, years, as_of)
     return changes
+
+
+def with_energy_reports(report: DataFrame, energy: DataFrame) -> DataFrame:
+    """Monthly-report facts in which the energy reports' figures of the same plant, metric and month take their place."""
+    known = energy.where(F.col("metric").isin(*set(C.REPORT_ITEMS.values())))
+    keys = ["plant", "metric", "period_start"]
+    return report.join(known, keys, "left_anti").unionByName(known.select(*report.columns))
+
+
+def energy_report_upload(spark: SparkSession, root: str, cells: DataFrame, out: str,
+                         as_of: dt.date = C.DEFAULT_AS_OF) -> DataFrame:
+    """Take in energy-report workbooks and restage and republish the years of the months they bring.
+
+    Each month brought replaces everything stored for it. Whole years are
+    published again, as a month's figures enter the year-to-month totals of
+    the months after it. Returns all stored facts.
+    """
+    path = f"{out}/raw/energy_report"
+    rows = materialize(ingest_energy_reports(cells))
+    months = sorted(r.period_start for r in rows.select("period_start").distinct().collect())
+    if months:
+        sinks.replace_periods(rows, path, "period_start", F.col("period_start").isin(months))
+    energy = sinks.stored_rows(spark, path, rows.schema).select(*rows.columns)
+    if months:
+        f = Facts(Lake(spark, root))
+        f.report = f.keep(with_energy_reports(f.report, energy))
+        years = tuple(sorted({m.year for m in months}))
+        monthly_refresh(spark, root, out, as_of, start=dt.date(years[0], 1, 1), years=years, f=f)
+    return energy

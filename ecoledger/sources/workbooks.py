@@ -64,21 +64,21 @@ def _report_values(cells: DataFrame) -> DataFrame:
         trim_ws(F.col("sheet")).alias("plant"),
         month_start(F.col("year"), F.col("month")).alias("period_start"),
         lenient_number(F.col("value")).alias("amount"),
-        _upload_date().alias("upload_date"))
+        upload_date().alias("upload_date"))
 
 
-def _upload_date() -> Column:
+def upload_date() -> Column:
     return F.try_to_date(F.regexp_extract(F.col("path"), r"(?:^|/)([0-9]{4}-[0-9]{2}-[0-9]{2})(?:/|$)", 1), "yyyy-MM-dd")
 
 
 def newest_upload_day(cells: DataFrame) -> dt.date | None:
     """Day of the latest monthly-report upload."""
-    return cells.where(F.col("path").contains("monthly_report")).agg(F.max(_upload_date())).first()[0]
+    return cells.where(F.col("path").contains("monthly_report")).agg(F.max(upload_date())).first()[0]
 
 
 def uploaded_on(day: dt.date) -> Column:
     """Whether a cell belongs to an upload of ``day``."""
-    return F.coalesce(_upload_date() == F.lit(day), F.lit(False))
+    return F.coalesce(upload_date() == F.lit(day), F.lit(False))
 
 
 def report_uploads(cells: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def report_uploads(cells: DataFrame) -> DataFrame:
     that year's month cells are empty.
     """
     rows = _report_rows(cells.where(F.col("path").contains("monthly_report"))).where(F.col("year").isNotNull())
-    uploads = rows.select(trim_ws(F.col("sheet")).alias("plant"), "year", _upload_date().alias("upload_date"), "path")
+    uploads = rows.select(trim_ws(F.col("sheet")).alias("plant"), "year", upload_date().alias("upload_date"), "path")
     return pick_max(uploads.distinct(), ["plant", "year"], ["upload_date", "path"], [])
 
 

@@ -17,7 +17,8 @@ from ecoledger.plans.equipment import (BACKUP_MACHINE_SQL, CLEAN_MACHINE_HOURS_S
                                        SERVICE_UPLIFT_SQL, SERVICE_WINDOWS_SQL)
 from ecoledger.plans.facts import ELECTRICITY_SQL
 from ecoledger.plans.headcount import HEADCOUNT_SNAPSHOT_SQL, MONTHLY_MEAN_HEADCOUNT_SQL, REPORTING_PLANT_SQL
-from ecoledger.plans.quality import BILL_STATUS_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
+from ecoledger.plans.places import PROJECT_PLACES_SQL
+from ecoledger.plans.quality import BILL_STATUS_SQL, COMPARED_SOURCES_SQL, INFER_SOURCE_SQL, METER_COMPLETENESS_SQL
 from ecoledger.plans.reconcile import EXPIRED_PROJECTS_SQL, ROLL_FORWARD_CONFIG_SQL
 from ecoledger.plans.staging import (MONTH_TO_DATE_SQL, STAGED_ELECTRICITY_SQL, STAGED_PRODUCTION_SQL,
                                      STAGED_RENEWABLES_SQL, STAGED_REVENUE_SQL, STAGED_SHIPMENTS_SQL,
@@ -63,6 +64,8 @@ CASES = {
     "stage_shipments": (STAGED_SHIPMENTS_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_production": (STAGED_PRODUCTION_SQL, ["bo", "site", "plant", "period_start"]),
     "stage_renewables": (STAGED_RENEWABLES_SQL, ["bo", "site", "plant", "period_start", "category"]),
+    "compare_sources": (COMPARED_SOURCES_SQL, ["plant", "metric", "period_start"]),
+    "project_places": (PROJECT_PLACES_SQL, ["project_id", "kind", "name"]),
     "infer_source": (INFER_SOURCE_SQL, ["plant", "period_start"]),
 }
 TABLES = ("telemetry", "machines", "daily_meter", "saving_projects", "services", "indicator_feed", "employees",
