@@ -9,6 +9,7 @@ arguments override the parameters.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,10 @@ from . import config as C
 from .functions.periods import closed_period
 from .session import materialize, scratch_path, stored
 from .streaming import telemetry as telemetry_stream
-from .plans import (advice, allocation, bills, carbon, equipment, fleet, forecast, headcount, kpis, marts, quality,
+from .plans import (advice, allocation, bills, carbon, deliveries, equipment, fleet, forecast, headcount, kpis, marts, quality,
                     places, reconcile, refresh, retraining, staging, succession)
 from .plans.facts import Facts
-from .sources import indicators, meters, payloads, sinks, workbooks, xlsx
+from .sources import indicators, meters, payloads, search_index, sinks, workbooks, xlsx
 from .sources.tables import Lake
 
 
@@ -337,6 +338,11 @@ def annual_service_benefit(spark: SparkSession, root: str) -> DataFrame:
     return equipment.annual_service_benefit(lake.services, curve, util)
 
 
+def poll_sensor_index(spark: SparkSession, answers: DataFrame, out: str | None = None) -> DataFrame:
+    """Machine-hours of overlapping polls (until, payload) of a sensor search index, each stored once in ``out``."""
+    return search_index.take_answers(answers, out or scratch_path(spark, "sensor-index"))
+
+
 def approx_eer_quantiles(spark: SparkSession, root: str) -> DataFrame:
     lake, _, _, _, hours = _equipment(spark, root)
     return equipment.approx_eer_quantiles(hours, lake.machines)
@@ -601,6 +607,21 @@ def quality_board(spark: SparkSession, root: str, out: str | None = None, exempt
                                  exempt_feeds)
 
 
+def check_deliveries(spark: SparkSession, root: str, out: str | None = None,
+                     feeds=("daily_meter", "finance_feed", "employees")) -> DataFrame:
+    """Unexpected nulls, kinds of value and categories in every delivery not checked before.
+
+    What the feeds have taught is kept in ``out`` for the next call.
+    """
+    lake, path = Lake(spark, root), (out or scratch_path(spark, "deliveries")) + "/learnt"
+    learnt = sinks.stored_rows(spark, path, spark.createDataFrame([], deliveries.LEARNT).schema)
+    checked = [deliveries.check_feed(feed, lake.table(feed), learnt) for feed in feeds]
+    found, known = (stored(reduce(DataFrame.unionByName, parts), name)
+                    for parts, name in zip(zip(*checked), ("findings", "learnt")))
+    sinks.upsert(known, path, ["feed", "field"], "feed")
+    return found
+
+
 def compare_sources(spark: SparkSession, root: str) -> DataFrame:
     """Electricity and water of the competing feeds side by side, with the gap between the largest and the smallest."""
     return quality.compare_sources(facts(spark, root))

@@ -188,14 +188,18 @@ def _long_train(features: DataFrame, split: DataFrame) -> DataFrame:
 COEF_SCHEMA = "plant string, target string, feature string, coefficient double"
 
 
-def _series_matrix(pdf: pd.DataFrame):
+def _series_matrix(pdf: pd.DataFrame, names: list[str] | None = None):
+    """Features and target of the months that know every feature used, and the features' names.
+
+    Without ``names``, features are used that at least half of the months know:
+    a rarely reported driver costs its own column, not the other months.
+    """
     wide = pdf.pivot_table(index=["period_start", "y"], columns="feature", values="value", aggfunc="first")
     wide = wide.reset_index().sort_values("period_start")
-    names = [c for c in wide.columns if c not in ("period_start", "y")]
-    names = ["lag1"] + sorted(n for n in names if n != "lag1") if "lag1" in names else sorted(names)
-    X = wide[names].astype(float)
-    X = X.loc[:, X.notna().any()]
-    names = list(X.columns)
+    if names is None:
+        known = [c for c in wide.columns if c not in ("period_start", "y") and 0 < len(wide) <= 2 * wide[c].notna().sum()]
+        names = sorted(known, key=lambda c: (c != "lag1", c))
+    X = wide.reindex(columns=names).astype(float)
     ok = X.notna().all(axis=1) & wide["y"].notna()
     return X[ok].to_numpy(), wide.loc[ok, "y"].to_numpy(dtype=float), names
 
@@ -444,10 +448,14 @@ def recent_error(preds: DataFrame, best: DataFrame, months: int = 3) -> DataFram
 
 
 def _pooled_vectors(train: DataFrame, target: str):
-    names = feature_names(target)
-    vec = F.array(*[F.coalesce(F.col("features")[n], F.lit(0.0)) for n in names])
+    """Vectors of the features that at least half of a target's months know, from the months that know them all."""
     rows = train.where(F.col("target") == target)
-    return rows.select("plant", "period_start", "y", array_to_vector(vec).alias("x")), names
+    names = feature_names(target)
+    known = rows.agg(F.count("*").alias("_n"), *[F.count(F.col("features")[n]).alias(n) for n in names]).first()
+    names = [n for n in names if known["_n"] and 2 * known[n] >= known["_n"]]
+    values = F.array(*[F.col("features")[n] for n in names]).cast("array<double>")
+    complete = rows.withColumn("x", values).where(F.forall("x", lambda v: v.isNotNull()) & (F.size("x") > 0))
+    return complete.select("plant", "period_start", "y", array_to_vector("x").alias("x")), names
 
 
 def fit_pooled_trees(features: DataFrame, split: DataFrame, kind: str, seed: int = 100,
@@ -487,43 +495,59 @@ def fit_pooled_trees(features: DataFrame, split: DataFrame, kind: str, seed: int
     return spark.createDataFrame(out, "target string, feature string, importance double")
 
 
-def kernel_model(X: np.ndarray, y: np.ndarray):
-    """RBF kernel ridge on the features most correlated with ``y``: (prediction function, number of features)."""
+def kernel_model(X: np.ndarray, y: np.ndarray, gamma: float = 0.001, epsilon: float = 1e-5, C: float = 100.0):
+    """RBF support-vector regression on the features most correlated with ``y``: (prediction function, number of features).
+
+    Features and ``y`` are standardised, so ``epsilon`` and ``C`` mean the same for every series.
+    """
     mu, sd = X.mean(axis=0), X.std(axis=0)
     sd[sd == 0] = 1.0
-    Z = (X - mu) / sd
-    corr = np.nan_to_num(np.abs([np.corrcoef(Z[:, j], y)[0, 1] if Z[:, j].std() > 0 else 0 for j in range(Z.shape[1])]))
-    top = np.argsort(-corr)[: max(1, Z.shape[1] // 2)]
-    Zt = Z[:, top]
-    dual = stats.rbf_kernel_ridge(Zt, y, gamma=0.001)
-    return lambda new: stats.rbf_predict(Zt, dual, ((new - mu) / sd)[:, top], gamma=0.001), len(top)
+    middle, width = y.mean(), y.std() or 1.0
+    Z, target = (X - mu) / sd, (y - middle) / width
+    corr = np.abs(Z.T @ target)
+    top = np.argsort(-corr, kind="stable")[: max(1, Z.shape[1] // 2)]
+    weights, offset = stats.support_vector_regression(stats.rbf_kernel(Z[:, top], Z[:, top], gamma), target, C, epsilon)
+
+    def predict(new: np.ndarray) -> np.ndarray:
+        kernel = stats.rbf_kernel(((new - mu) / sd)[:, top], Z[:, top], gamma)
+        return middle + width * (kernel @ weights + offset)
+    return predict, len(top)
+
+
+def _mape(y: np.ndarray, fit: np.ndarray) -> float:
+    ok = (y != 0) & ~np.isnan(fit)
+    return float(np.mean(np.abs(y[ok] - fit[ok]) / np.abs(y[ok]))) if ok.any() else float("nan")
 
 
 def _kernel_group(key, pdf: pd.DataFrame) -> pd.DataFrame:
     plant, target = key
-    X, y, names = _series_matrix(pdf)
+    train = pdf["split"] == "train"
+    X, y, names = _series_matrix(pdf[train])
+    later, later_y, _ = _series_matrix(pdf[~train], names)
     if len(y) < 3 or not names:
         # Too short to fit: each month repeats the last one.
         n_features = 1
-        fit = X[:, names.index("lag1")] if "lag1" in names else np.full(len(y), np.nan)
+
+        def predict(new: np.ndarray) -> np.ndarray:
+            return new[:, names.index("lag1")] if "lag1" in names else np.full(len(new), np.nan)
     else:
         predict, n_features = kernel_model(X, y)
-        fit = predict(X)
-    ok = (y != 0) & ~np.isnan(fit)
-    mape = float(np.mean(np.abs(y[ok] - fit[ok]) / np.abs(y[ok]))) if ok.any() else float("nan")
-    return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [n_features], "train_mape": [mape]})
+    return pd.DataFrame({"plant": [plant], "target": [target], "n_features": [n_features],
+                         "train_mape": [_mape(y, predict(X))], "valid_mape": [_mape(later_y, predict(later))]})
 
 
 def fit_kernel(features: DataFrame, split: DataFrame) -> DataFrame:
-    """Per-series RBF kernel ridge on standardised features, refitted on the
-    features most correlated with the target; reports the training MAPE.
+    """Per-series RBF support-vector regression, fitted on the features most
+    correlated with the target; reports the error on training and later months.
 
     A series with fewer than three complete months repeats its last month
-    instead. That counts as one feature, and the error is null where no month
+    instead. That counts as one feature, and an error is null where no month
     can be compared.
     """
-    schema = "plant string, target string, n_features int, train_mape double"
-    return _long_train(features, split).groupBy("plant", "target").applyInPandas(_kernel_group, schema)
+    rows = features.join(split, ["plant", "target", "period_start"]).select(
+        "plant", "target", "period_start", "y", "split", F.explode("features").alias("feature", "value"))
+    schema = "plant string, target string, n_features int, train_mape double, valid_mape double"
+    return rows.groupBy("plant", "target").applyInPandas(_kernel_group, schema)
 
 
 def _stack_group(key, pdf: pd.DataFrame) -> pd.DataFrame:

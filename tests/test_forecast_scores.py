@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from ecoledger.functions import stats
 from ecoledger.functions.periods import period_from_year_month_text
 from ecoledger.plans import advice, forecast
 
@@ -98,3 +100,32 @@ def test_series_too_short_to_stack_take_the_mean_of_the_base_models(spark):
         got.setdefault(r["plant"], {})[r["term"]] = r["weight"]
     half = {"intercept": 0.0, "lasso": 0.5, "stepwise": 0.5}
     assert got == {"both": half, "one": {"intercept": 0.0, "lasso": 1.0}, "none": half}
+
+
+def test_support_vectors_meet_their_optimality_conditions():
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(40, 3))
+    y = np.sin(X[:, 0]) + 0.3 * X[:, 1] + rng.normal(0, 0.2, 40)
+    kernel = stats.rbf_kernel(X, X, 0.5)
+    for C, epsilon in ((0.5, 0.1), (10.0, 0.3), (100.0, 1e-5)):
+        weights, offset = stats.support_vector_regression(kernel, y, C, epsilon, 1e-7, 200000)
+        error = y - kernel @ weights - offset
+        assert abs(weights.sum()) < 1e-9 and np.abs(weights).max() <= C + 1e-9
+        inside, bound = np.abs(weights) < 1e-9, np.abs(weights) > C - 1e-9
+        assert (np.abs(error[inside]) <= epsilon + 1e-5).all()
+        assert (error[bound] * np.sign(weights[bound]) >= epsilon - 1e-5).all()
+        free = ~inside & ~bound
+        assert np.allclose(error[free], epsilon * np.sign(weights[free]), atol=1e-5)
+
+
+def test_missing_drivers_neither_read_as_zero_nor_cost_months(spark):
+    months = [dt.date(2022 + i // 12, i % 12 + 1, 1) for i in range(24)]
+    rows = [("p", "factory", m, 50.0 + i, {"lag1": 49.0 + i, "revenue": 3.0 if i == 5 else None, "member_counts": float(i % 7)})
+            for i, m in enumerate(months)]
+    features = spark.createDataFrame(rows, "plant string, target string, period_start date, y double, features map<string,double>")
+    split = forecast.chronological_split(features)
+    assert {r.feature for r in forecast.fit_lasso(features, split).collect()} <= {"lag1", "member_counts"}
+    kernel = forecast.fit_kernel(features, split).first()
+    assert kernel.train_mape < 0.05 and kernel.valid_mape < 0.2
+    forest = forecast.fit_pooled_trees(features, split, "forest", trees=5).collect()
+    assert forest and {r.feature for r in forest} <= {"lag1", "member_counts"}
