@@ -40,6 +40,17 @@ def _stored(spark: SparkSession, rows: DataFrame, table: str | None, name: str,
     return sinks.stored_rows(spark, path, rows.schema)
 
 
+def _published(spark: SparkSession, rows: DataFrame, table: str | None, name: str, partition: str,
+               keep_old=None) -> DataFrame:
+    """Make ``rows`` the content of the Parquet table ``table``, partitioned, and return the table.
+
+    ``keep_old`` selects rows of the old table that stay.
+    """
+    path = table or scratch_path(spark, name)
+    sinks.replace_periods(rows, path, partition, keep_old=keep_old)
+    return sinks.stored_rows(spark, path, rows.schema).select(*rows.columns)
+
+
 # -- feeds ---------------------------------------------------------------
 def parse_period(spark: SparkSession, root: str) -> DataFrame:
     """Feed year/month text -> first-of-month date, per distinct pair."""
@@ -51,14 +62,25 @@ def lenient_number(spark: SparkSession, root: str) -> DataFrame:
     return indicators.lenient_values(Lake(spark, root).indicator_feed)
 
 
-def ingest_indicator_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Clean indicator facts, latest report per plant, indicator and month."""
-    return facts(spark, root).indicators
+def ingest_indicator_feed(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean indicator facts, latest report per plant, indicator and month.
+
+    ``out`` gets the tables ``facts``, by indicator, and ``quarantine``, the rejected rows with a reason.
+    """
+    feed, out = Lake(spark, root).indicator_feed, out or scratch_path(spark, "indicators")
+    indicators.indicator_quarantine(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return _published(spark, indicators.ingest_indicator_feed(feed), f"{out}/facts", "indicators", "indicatorid")
 
 
-def ingest_daily_meters(spark: SparkSession, root: str) -> DataFrame:
-    """Clean daily meters, newest extraction per meter-day."""
-    return facts(spark, root).meters
+def ingest_daily_meters(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Clean daily meters, newest extraction per meter-day.
+
+    ``out`` gets the tables ``facts``, by month, and ``quarantine``, the rejected rows with a reason.
+    """
+    feed, out = Lake(spark, root).daily_meter, out or scratch_path(spark, "meters")
+    meters.meter_quarantine(feed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    rows = meters.ingest_daily_meters(feed).withColumn("month", F.trunc("day", "month"))
+    return _published(spark, rows, f"{out}/facts", "meters", "month").drop("month")
 
 
 def billing_cycle_sum(spark: SparkSession, root: str, cycle_start: dict | None = None) -> DataFrame:
@@ -126,13 +148,14 @@ def assign_reporting_plant(spark: SparkSession, root: str, rules=()) -> DataFram
 
 
 # -- reconciliation and staging -----------------------------------------
-def reconcile_electricity(spark: SparkSession, root: str) -> DataFrame:
-    """One electricity figure per plant-month: report over indicator over meters."""
-    return facts(spark, root).electricity
+def reconcile_electricity(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """One electricity figure per plant-month, report over indicator over meters, written to ``table``."""
+    return _published(spark, facts(spark, root).electricity, table, "electricity", "period_start")
 
 
-def stage_electricity(spark: SparkSession, root: str) -> DataFrame:
-    return staging.stage_electricity(facts(spark, root))
+def stage_electricity(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Reconciled electricity at six levels with year-to-month totals, written to ``table``."""
+    return _published(spark, staging.stage_electricity(facts(spark, root)), table, "staged-electricity", "period_start")
 
 
 def stage_water(spark: SparkSession, root: str) -> DataFrame:
@@ -173,8 +196,9 @@ def expand_emission_factors(spark: SparkSession, root: str) -> DataFrame:
     return carbon.expand_emission_factors(lake.yearly_config, lake.plant_mapping)
 
 
-def scope2_net(spark: SparkSession, root: str) -> DataFrame:
-    return carbon.scope2_net(facts(spark, root))
+def scope2_net(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Net scope 2 tonnes per plant-month, written to ``table``."""
+    return _published(spark, carbon.scope2_net(facts(spark, root)), table, "scope2", "period_start")
 
 
 def scope2_gross(spark: SparkSession, root: str) -> DataFrame:
@@ -206,8 +230,9 @@ def constant_price_intensity(spark: SparkSession, root: str) -> DataFrame:
     return kpis.constant_price_intensity(facts(spark, root))
 
 
-def mart_summary(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_summary(facts(spark, root))
+def mart_summary(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The summary mart, written to ``table``."""
+    return _published(spark, marts.mart_summary(facts(spark, root)), table, "mart-summary", "period_start")
 
 
 def mart_energy(spark: SparkSession, root: str) -> DataFrame:
@@ -238,8 +263,10 @@ def mart_waste(spark: SparkSession, root: str) -> DataFrame:
     return marts.mart_waste(facts(spark, root))
 
 
-def mart_decarbonisation(spark: SparkSession, root: str) -> DataFrame:
-    return marts.mart_decarbonisation(facts(spark, root))
+def mart_decarbonisation(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """The actual decarbonisation indicators; rows of another status in ``table`` stay."""
+    rows = marts.mart_decarbonisation(facts(spark, root))
+    return _published(spark, rows, table, "mart-decarbonisation", "period_start", F.col("status") != "actual").where("status = 'actual'")
 
 
 # -- equipment -------------------------------------------------------------

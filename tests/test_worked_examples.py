@@ -1,12 +1,16 @@
 """Worked examples on tiny tables built by each test."""
 
 import datetime as dt
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from ecoledger import jobs
 from ecoledger.plans import equipment, forecast, reconcile
+from ecoledger.sources.tables import SCHEMAS
+from ecoledger.streaming import telemetry
 from tests.tables import write_tables
 
 TS = dt.datetime(2024, 3, 5, 8, 0)
@@ -235,3 +239,24 @@ def test_lag_features_and_split(spark):
     split = forecast.chronological_split(lif).where(F.col("target") == "ac")
     n = split.count()
     assert split.where(F.col("split") == "train").count() == round(n * 0.8)
+
+
+def test_stream_equals_batch_when_readings_are_corrected_later(spark, tmp_path):
+    base = int(dt.datetime(2024, 4, 1, 2, 0, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    early, late = dt.datetime(2024, 4, 1, 3, 0), dt.datetime(2024, 4, 3, 3, 0)
+    machines = _telemetry_rows()[1]
+    batches = [[("EM", "B1", base, "energy", 100.0, late), ("EM", "B1", base + 60_000, "energy", 130.0, early),
+                ("FM", "B1", base, "flow", None, early), ("FM", "B1", base + 60_000, "flow", 7.0, early)],
+               # The same instants again with other values: only a copy that arrived earlier counts.
+               [("EM", "B1", base + 60_000, "energy", 500.0, late), ("EM", "B1", base, "energy", 110.0, early)],
+               [("FM", "B1", base, "flow", 3.0, late), ("EM", "B1", base + 3_600_000, "energy", 9.0, late)]]
+    roots = [write_tables(spark, {"telemetry": rows, "machines": machines}) for rows in batches]
+    source, hours = tmp_path / "arriving", str(tmp_path / "hours")
+    source.mkdir()
+    for number, root in enumerate(roots):
+        for file in Path(f"{root}/telemetry.parquet").glob("*.parquet"):
+            shutil.copy(file, source / f"{number}-{file.name}")
+        got = telemetry.stream_hourly_delta(spark, str(source), spark.createDataFrame(machines, SCHEMAS["machines"]), hours,
+                                            str(tmp_path / "progress"), files_per_trigger=1)
+        so_far = write_tables(spark, {"telemetry": sum(batches[:number + 1], []), "machines": machines})
+        assert sorted(got.collect()) == sorted(jobs.hourly_meter_delta(spark, so_far).collect())
