@@ -57,12 +57,24 @@ def read_turns(formatted: str) -> Turns:
     return turns
 
 
-def render_spans(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[tuple[int, int]], bool]:
+def _span_in(turns: Turns, at: int, template: Callable[[Turns], str], output: str) -> tuple[int, int] | tuple[None, None]:
+    """Where the text of one turn stands in the final output; nothing if the text changes more than its own place."""
+    marked = template([*turns[:at], (turns[at][0], PROBE), *turns[at + 1:]])
+    start = marked.find(PROBE)
+    end = len(output) - (len(marked) - start - 1)
+    if start >= 0 and start <= end and marked[:start] == output[:start] and marked[start + 1:] == output[end:]:
+        return start, end
+    return None, None
+
+
+def render_spans(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, list[tuple], bool]:
     """Output, (start, end) of each turn's text in it, and whether a turn changed the output before it.
 
     Each turn is also rendered with a single unusual character as its text,
     whose place in the output is where the text begins. A template that drops a
-    text or writes it more than once gives that turn an empty span.
+    text or writes it more than once gives that turn an empty span. If the
+    template changes what it wrote earlier, all texts are looked up again in
+    the final output; a text that can't be told apart there has no span (None).
     """
     before, spans, rewrites = "", [], False
     for at, (role, _) in enumerate(turns):
@@ -76,6 +88,8 @@ def render_spans(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, l
         else:
             spans.append((start, len(output) - (len(marked) - start - 1)))
         before = output
+    if rewrites:
+        spans = [_span_in(turns, at, template, before) for at in range(len(turns))]
     return before, spans, rewrites
 
 
@@ -85,7 +99,7 @@ def format_conversations(turns: DataFrame, template: Callable[[Turns], str] = in
     ``turns`` has conv_id, turn, role and text. Null texts and roles are empty
     strings. Turns with the same number follow each other by role, then text, and repeated
     rows are repeated turns. Rows without a conv_id form one conversation.
-    Where a template rewrites history, the earlier spans may not hold.
+    Where a template rewrites history, spans are those of the final output, null for texts that can't be found in it.
     """
     fields = "formatted string, spans array<struct<role:string,start:int,end:int>>, rewrites_history boolean"
 
@@ -112,7 +126,7 @@ def training_digests(formatted: DataFrame) -> DataFrame:
         rows = []
         for text, found in zip(texts, spans):
             turns = read_turns(text)
-            loss = "".join(unescape(text[s["start"]:s["end"]]) for s in found if s["role"] == "assistant")
+            loss = "".join(unescape(text[s["start"]:s["end"]]) for s in found if s["role"] == "assistant" and s["start"] is not None)
             said = "".join(f"{role}\n{content}\n" for role, content in turns)
             rows.append((len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest(),
                          len(text)))

@@ -17,8 +17,6 @@ from .common import WORD, document_id, stored
 BUCKETS = 1024
 # How far the expected copies of long and short documents lie apart, as a share of the room between 0 and 2 copies.
 SPREAD = 0.5
-# How far a source may lie from its target, as a share of it, to spare its last document a cut.
-NEAR = 0.002
 
 
 def source_targets(sizes: DataFrame, weights: DataFrame, total_share: float = 1.5, most_copies: float = 2) -> DataFrame:
@@ -152,28 +150,23 @@ def cycled_weights(documents: DataFrame, cycle: tuple = (3, 1, 2)) -> DataFrame:
 
 
 def mixed_documents(documents: DataFrame, weights: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The mix itself: whole copies as repeated rows, and part of a text where the mix takes a part.
+    """The mix itself: each document as often as the mix takes it, always whole.
 
-    A document without a whole copy is taken or left whole where its source
-    stays within ``NEAR`` of its target. Only a document that is long for its
-    source is still cut to its first words, at most one of each source.
-    Rows that agree in key, source and text are taken alike.
+    Where the mix takes a part of a document's words, the document is taken
+    once more if the part is at least half of it. That concerns one document of each
+    source at most, so a source ends within half a document of its target.
+    Rows that agree in key, source and text are taken alike. All columns of ``documents`` stay, whatever their names.
     """
-    room = NEAR * F.col("target")
-    spared = (F.when(F.col("taken") >= F.col("size"), F.col("taken"))
-              .when(F.col("size") - F.col("taken") <= room, F.col("size"))
-              .when(F.col("taken") <= room, 0).otherwise(F.col("taken")))
-    marked = documents.withColumn("_id", document_id(key, "text"))
-    mix = (mix_sources(marked, weights, key=key, also=("_id",)).where("taken > 0")
-           .withColumn("taken", spared).where("taken > 0")
-           .select("_id", F.col("source").alias("_source"), "size", "taken").dropDuplicates(["_id", "_source"]))
-    part = (F.col("taken") % F.col("size")).cast("int")
-    words = F.regexp_extract_all("text", F.lit(f"([\\x20\\x09-\\x0D]*{WORD})"))
-    whole = F.array_repeat(F.col("text"), F.floor(F.col("taken") / F.col("size")).cast("int"))
-    cut = F.when(part > 0, F.array(F.array_join(F.slice(words, 1, part), ""))).otherwise(F.array().cast("array<string>"))
+    needed = (key, "text", "source")
+    plain = documents.toDF(*[c if c in needed else f"_column{i}" for i, c in enumerate(documents.columns)])
+    marked = plain.withColumn("_id", document_id(key, "text"))
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    mix = (mix_sources(marked.select(*needed, "_id"), weights, key=key, also=("_id",)).where("taken > 0")
+           .select("_id", F.col("source").alias("_source"), copies.alias("_copies")).where("_copies > 0")
+           .dropDuplicates(["_id", "_source"]))
     same = (marked["_id"] == mix["_id"]) & F.col("source").eqNullSafe(F.col("_source"))
-    joined = marked.join(mix, same).withColumn("_texts", F.concat(whole, cut))
-    return joined.withColumn("text", F.explode("_texts")).select(*[F.col(f"`{c}`") for c in documents.columns])
+    repeated = marked.join(mix, same).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    return repeated.select(*plain.columns).toDF(*documents.columns)
 
 
 def mix_corpus(spark: SparkSession, root: str) -> DataFrame:

@@ -68,6 +68,31 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return slopes, float(weights[-1] - centre @ slopes)
 
 
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
+    """Share of good texts among unlabelled ones, from trusted positives alone.
+
+    A model ranks the texts. Above any cutoff, the unlabelled texts hold the
+    good ones in proportion, and perhaps bad ones besides. So the share is at
+    most the unlabelled part above the cutoff divided by the positives' part.
+    The cutoff with the lowest such bound is used, with an allowance for the
+    size of the samples. Each half of the texts is ranked by a model of the
+    other half. As the bound errs upwards, one standard error is taken off.
+    """
+    if min(len(positive), len(unlabelled)) < 4:
+        return 0.5
+    shares = []
+    for half in (0, 1):
+        weights, _ = fit_positive_unlabelled(positive[half::2], unlabelled[half::2], 0.5)
+        good, mixed = positive[1 - half::2] @ weights, unlabelled[1 - half::2] @ weights
+        cutoffs = np.quantile(good, np.linspace(0, 0.9, 91))
+        above_good, above_mixed = ((scores >= cutoffs[:, None]).mean(axis=1) for scores in (good, mixed))
+        doubt = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+        best = int(np.argmin((above_mixed + doubt) / above_good))
+        shares.append(above_mixed[best] / above_good[best])
+    share = min(float(np.mean(shares)), 1.0)
+    return float(np.clip(share - np.sqrt(share * (1 - share) / len(unlabelled)), 0.02, 0.98))
+
+
 def held_out(key: Column) -> Column:
     """One document in five is kept from training."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % 5 == 0
@@ -76,14 +101,11 @@ def held_out(key: Column) -> Column:
 def train_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 8000) -> tuple[np.ndarray, float] | None:
     """Fit on up to ``sample`` trusted positives and as many unlabelled documents, chosen by hashed key.
 
-    The class prior is the share of good documents among the labelled ones
-    (each class counted once more than seen). A document is a trusted positive
-    if all its labels are 1. Returns None where no trusted positive has a text.
+    A document is a trusted positive if all its labels are 1; other labels
+    aren't used. The class prior is estimated from the same texts. Returns None where no trusted positive has a text.
     """
     open_labels = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isNotNull() & ~held_out(F.col("doc_id")))
     judged = open_labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    good, total = judged.agg(F.coalesce(F.sum("quality"), F.lit(0)), F.count("*")).first()
-    prior = (good + 1) / (total + 2)
 
     def some(rows: DataFrame, positive: bool) -> DataFrame:
         chosen = rows.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
@@ -105,7 +127,8 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, sample: int = 8
     matrix = np.array(found["features"].tolist(), np.float64)
     positive = matrix[found["trusted"].to_numpy(bool)]
     in_corpus = ~found["both"].to_numpy(bool) | ~found["trusted"].to_numpy(bool)
-    return fit_positive_unlabelled(positive, matrix[in_corpus] if in_corpus.any() else matrix, prior)
+    unlabelled = matrix[in_corpus] if in_corpus.any() else matrix
+    return fit_positive_unlabelled(positive, unlabelled, estimate_prior(positive, unlabelled))
 
 
 def score_quality(documents: DataFrame, model: tuple[np.ndarray, float] | None) -> DataFrame:

@@ -67,24 +67,28 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50) -> dict[tuple[int, ...], float]:
+def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 100) -> dict[tuple[int, ...], float]:
     """Chance of good quality for every pattern of votes, given how often each pattern occurs.
 
-    Each rule's accuracy is the share of its votes that the current chances agree
-    with, and the chances follow from the accuracies of the rules that voted. The two are
-    estimated in turn. Documents on which all votes agree keep that verdict
-    throughout, so the estimate can't settle on another division of the corpus, and
-    conflicts are decided by what these documents show of each rule.
+    A rule's accuracy is how often it votes for, votes against and abstains on
+    good and on bad documents. These rates and the share of good documents
+    follow from the current chances, and the chances from them; they are
+    estimated in turn, starting from the majority of votes. Half a document is added
+    to every count, so a rare vote never decides alone. A document on which all
+    rules abstain has the chance of any document.
     """
-    votes = np.array([p for p, _ in patterns], np.float64).reshape(len(patterns), -1)
+    votes = np.array([p for p, _ in patterns], np.int64).reshape(len(patterns), -1)
     count = np.array([n for _, n in patterns], np.float64)
-    agreed = np.where((votes >= 0).all(axis=1), 1.0, np.where((votes <= 0).all(axis=1), 0.0, np.nan))
-    chances = np.full(len(votes), 0.5)
+    silent, chances = ~votes.any(axis=1), np.where(votes.sum(axis=1) >= 0, 0.9, 0.1)
     for _ in range(rounds):
-        good = np.where(np.isnan(agreed), chances, agreed)
-        right = np.where(votes > 0, good[:, None], 1 - good[:, None]) * (votes != 0)
-        accuracy = (count @ right + 4) / (count @ (votes != 0) + 5)
-        chances = 1 / (1 + np.exp(-np.clip(votes @ np.log(accuracy / (1 - accuracy)), -500, 500)))
+        good, bad = count * chances, count * (1 - chances)
+        share = np.log((good.sum() + 0.5) / (bad.sum() + 0.5))
+        evidence = np.full(len(votes), share)
+        for vote in (-1, 0, 1):
+            cast = votes == vote
+            often_good, often_bad = ((weight @ cast + 0.5) / (weight.sum() + 1.5) for weight in (good, bad))
+            evidence += cast @ np.log(often_good / often_bad)
+        chances = 1 / (1 + np.exp(-np.clip(np.where(silent, share, evidence), -500, 500)))
     return {pattern: float(p) for (pattern, _), p in zip(patterns, chances)}
 
 

@@ -18,6 +18,20 @@ def test_templates_that_rewrite_history_are_detected():
     assert not chat.render_spans([("user", "a")], last_only)[2]
 
 
+def test_spans_hold_in_the_final_output_of_templates_that_rewrite_history():
+    # Earlier answers are cut to two characters; only the user's texts and the last answer stay.
+    def shortened(turns):
+        return "".join(f"{r}<{t[:2] if r == 'assistant' and i < len(turns) - 1 else t}>" for i, (r, t) in enumerate(turns))
+    turns = [("user", "ask"), ("assistant", "first answer"), ("user", "next"), ("assistant", "second")]
+    output, spans, rewrites = chat.render_spans(turns, shortened)
+    assert rewrites and output == "user<ask>assistant<fi>user<next>assistant<second>"
+    assert [output[a:b] for a, b in spans] == ["ask", "fi", "next", "second"]
+
+    def numbered(turns):  # the length of every text also stands at the front
+        return "/".join(str(len(t)) for _, t in turns) + ":" + "".join(t for _, t in turns)
+    assert chat.render_spans(turns, numbered)[1] == [(None, None)] * 4
+
+
 def test_conversations(spark):
     rows = [(1, 1, "assistant", "b"), (1, 0, "user", "a"), (1, 2, None, None), (1, 3, "assistant", "c\n"), (2, None, "user", "x" * 100_000),
             (2, None, "user", "x" * 100_000), (None, 0, "assistant", "y")]

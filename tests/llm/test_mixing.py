@@ -1,3 +1,5 @@
+from collections import Counter
+
 from ecoledger.llm import mixing
 from ecoledger.llm.mixing import cycled_weights, mix_sources, mixed_documents
 
@@ -30,15 +32,21 @@ def test_every_source_meets_its_target(spark):
     assert sorted(map(str, again)) == sorted(map(str, mix))
 
 
-def test_texts_of_the_mix_hold_the_words_taken(spark):
-    docs = documents(spark).where("doc_id IS NOT NULL")
-    taken = {r["doc_id"]: r["taken"] for r in mix_sources(docs, cycled_weights(docs)).collect() if r["taken"]}
+def test_documents_of_the_mix_are_whole(spark):
+    docs = documents(spark).where("doc_id IS NOT NULL").selectExpr("*", "7 AS size", "'own' AS taken", "doc_id AS _copies")
+    mix = {r["doc_id"]: r for r in mix_sources(docs.drop("size", "taken"), cycled_weights(docs)).collect()}
     mixed = mixed_documents(docs, cycled_weights(docs))
     assert mixed.columns == docs.columns
-    words = {}
-    for row in mixed.collect():
-        words[row["doc_id"]] = words.get(row["doc_id"], 0) + len(row["text"].split())
-    assert words == taken
+    rows, texts = mixed.collect(), {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert all(r["text"] == texts[r["doc_id"]] and (r["size"], r["taken"], r["_copies"]) == (7, "own", r["doc_id"]) for r in rows)
+    copies = Counter(r["doc_id"] for r in rows)
+    differ = [i for i, r in mix.items() if copies[i] * r["size"] != r["taken"]]
+    assert len({docs_source(i) for i in differ}) == len(differ)
+    assert all(abs(copies[i] * mix[i]["size"] - mix[i]["taken"]) <= mix[i]["size"] / 2 for i in differ)
+
+
+def docs_source(i):
+    return "abc"[i % 3] if i < 300 else i // 100
 
 
 def test_only_sources_with_a_part_to_choose_rank_documents(spark, monkeypatch):
@@ -52,19 +60,6 @@ def test_only_sources_with_a_part_to_choose_rank_documents(spark, monkeypatch):
     assert [r["source"] for r in kept["coarse-cut"].withColumnRenamed("_s", "source").collect()] == ["large"]
 
 
-def test_last_document_stays_whole_where_the_target_is_near(spark):
-    rows = [(i, "word " * (i % 7 + 20), "abb"[i % 3], "extra") for i in range(3000)]
-    docs = spark.createDataFrame(rows, SCHEMA)
-    weights = spark.createDataFrame([("a", 1), ("b", 20)], "source string, weight int")
-    mix = mix_sources(docs, weights).collect()
-    assert any(0 < r["taken"] < r["size"] for r in mix)
-    sizes = {i: len(text.split()) for i, text, *_ in rows}
-    got = [(r["doc_id"], r["source"], len(r["text"].split())) for r in mixed_documents(docs, weights).collect()]
-    assert all(words == sizes[i] for i, source, words in got if source == "a")
-    target = next(r["target"] for r in mix if r["source"] == "a")
-    assert abs(sum(words for _, source, words in got if source == "a") - target) <= mixing.NEAR * target
-
-
 def test_empty_table(spark):
     docs = documents(spark).limit(0)
     assert mix_sources(docs, cycled_weights(docs)).count() == 0

@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from ecoledger.llm import quality
 
@@ -23,6 +24,24 @@ def test_risk_separates_hidden_negatives():
     assert (chance[:2000] > 0.5).mean() > 0.95 and (chance[2000:] < 0.5).mean() > 0.9
 
 
+def test_share_of_good_texts_is_found_from_positives_alone():
+    rng = np.random.default_rng(2)
+    good, bad = rng.normal(1, 1, (6000, 3)), rng.normal(-2, 1, (6000, 3))
+    for share in (0.2, 0.5, 0.9):
+        mixed = np.vstack([good[3000:3000 + int(3000 * share)], bad[:3000 - int(3000 * share)]])
+        assert abs(quality.estimate_prior(good[:3000], rng.permutation(mixed)) - share) < 0.05
+
+
+def test_bad_documents_go_without_any_negative_label(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    documents, labels = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("documents", "labels"))
+    model = quality.train_quality_model(documents, labels.where("quality = 1"))
+    unseen = documents.join(labels, "doc_id").where(quality.held_out(F.col("doc_id"))).select("text", "quality")
+    rows = quality.score_quality(unseen, model).collect()
+    kept = {label: np.mean([r["score"] >= quality.ACCEPTED_FROM for r in rows if r["quality"] == label]) for label in (0, 1)}
+    assert kept[0] < 0.1 and kept[1] > 0.95
+
+
 def test_odd_rows_and_missing_labels(spark):
     docs = spark.createDataFrame([(1, None, 0.5), (2, "", 0.5), (None, "word " * 3, 0.5), (3, "x" * 3_000_000, 0.5),
                                   (3, "again", None)], "doc_id long, text string, score double")
