@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +20,27 @@ def send_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
 
 
+def kept_by(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, unchanged.
+
+    The judge sees the table's own columns under other names, so none of them clashes with a column that it adds.
+    """
+    needed = ("doc_id", "text")
+    plain = docs.toDF(*[c if c in needed else f"_column{i}" for i, c in enumerate(docs.columns)])
+    return judge(plain).select(*plain.columns).toDF(*docs.columns)
+
+
 def accept_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier rejects."""
+    """Drop documents that the quality classifier rejects. Null and empty texts are scored like any other; without labels all stay."""
     send_small_batches(spark)
     model = quality.train_quality_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.score_quality(docs, model).where(F.col("score") >= quality.ACCEPTED_FROM).select(*docs.columns)
+    return kept_by(docs, lambda rows: quality.score_quality(rows, model).where(F.col("score") >= quality.ACCEPTED_FROM))
 
 
 def accept_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject together."""
+    """Drop documents that the quality rules reject together, null and empty texts among them."""
     send_small_batches(spark)
-    judged = rules.with_quality_probability(rules.with_text_stats(docs))
-    return judged.where(rules.kept()).select(*docs.columns)
+    return kept_by(docs, lambda rows: rules.with_quality_probability(rules.with_text_stats(rows)).where(rules.kept()))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out whole documents until each source has its share of the words."""
     return mixing.mixed_documents(docs, mixing.cycled_weights(docs))
 
 
