@@ -33,12 +33,12 @@ VOCABULARY = "word_bpe_49k.json"
 class Remembered(dict):
     """Values of a function, kept until there are too many."""
 
-    def __init__(self, function: Callable[[str], bytes]):
+    def __init__(self, function: Callable[[str], bytes], most: int):
         super().__init__()
-        self.function = function
+        self.function, self.most = function, most
 
     def __missing__(self, key: str) -> bytes:
-        if len(self) >= CACHED_WORDS:
+        if len(self) >= self.most:
             self.clear()
         value = self[key] = self.function(key)
         return value
@@ -52,7 +52,7 @@ class WordEncoder:
     and then looked up, which gives the same ids in a fraction of the time.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, cached_words: int = CACHED_WORDS):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         splits = json.loads(tokenizer_json)["pre_tokenizer"]["pretokenizers"]
         self.pattern = regex.compile(splits[0]["pattern"]["Regex"])
@@ -61,8 +61,8 @@ class WordEncoder:
                                    *range(0x10000, 0x110000, 0x10000)]))
         spelled = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(sample)[0][0]
         self.spelling = dict(zip(sample.encode(), spelled))
-        self.pieces = Remembered(self._encode_piece)
-        self.words = Remembered(self._encode_word)
+        self.pieces = Remembered(self._encode_piece, cached_words)
+        self.words = Remembered(self._encode_word, cached_words)
 
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.words.__getitem__, text.replace("\n", " ").split(" ")))
@@ -88,8 +88,8 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(tokenizer_json)
+def _encoder(tokenizer_json: str, cached_words: int) -> WordEncoder:
+    return WordEncoder(tokenizer_json, cached_words)
 
 
 class Packer:
@@ -203,14 +203,16 @@ class Packer:
 PIECE_FIELDS = ("start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, step_id long")
 
 
-def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text",
+                   cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack all documents into windows of 512 to 4,096 tokens.
 
     ``vocabulary`` is the path of a ``tokenizers`` file. Returns one row per
     piece: the document's key, the piece's place in the document (``start``),
     its ids, and its place in a sequence. Windows are full but for the last
     one or so of each task. A null text counts as empty and gives the closing
-    id alone; repeated rows are packed as often as they occur.
+    id alone; repeated rows are packed as often as they occur. Each worker
+    remembers the ids of up to ``cached_words`` words, which takes about a kilobyte each.
     """
     with open(vocabulary, encoding="utf-8") as file:
         tokenizer_json = file.read()
@@ -219,7 +221,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, key: str = "doc_id", t
     end = END_ID.to_bytes(ID_BYTES, "little")
 
     def rows(batches: Iterator[pa.RecordBatch], packer: Packer) -> Iterator[tuple]:
-        encoder = _encoder(tokenizer_json)
+        encoder = _encoder(tokenizer_json, cached_words)
         for batch in batches:
             for document, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.encode(content.as_py() or "") + end
