@@ -4,7 +4,8 @@ A text block is a run of words, at least twice as long as the longest notice.
 Neighbouring blocks overlap by half, so every notice lies whole in one of them. A block matches a notice if it
 holds at least the threshold's share of the notice's words. Words are ordered
 by their frequency in the whole corpus, rarest first. A matching block must
-then hold one of the notice's first words, which leaves few blocks to compare.
+then hold one of the notice's first words, and enough words of notices from there on,
+which leaves few blocks to compare.
 """
 
 from __future__ import annotations
@@ -73,35 +74,34 @@ class NoticeIndex:
     """Finds the notices that a block of words contains to the threshold's share."""
 
     def __init__(self, notices: Iterable[tuple[str, str]], frequency: dict[str, int], threshold: float = THRESHOLD):
-        rarest_first = lambda word: (frequency.get(word, 0), word)
-        self.order = rarest_first
-        self.notices, self.first_words, self.step = [], {}, BLOCK_WORDS // 2
-        for number, (text, label) in enumerate(notices):
-            self.step = max(self.step, len(text.split()))
-            words = sorted(set(text.split()), key=rarest_first)
-            needed = math.ceil(threshold * len(words) - 1e-9)
-            self.notices.append((words, needed, label))
-            for place, word in enumerate(words[:len(words) - needed + 1]):
-                self.first_words.setdefault(word, []).append((number, place))
+        texts = [(text.split(), label) for text, label in notices]
+        rarest_first = sorted({w for words, _ in texts for w in words}, key=lambda word: (frequency.get(word, 0), word))
+        self.ranks = {word: rank for rank, word in enumerate(rarest_first)}
+        self.step = max([BLOCK_WORDS // 2, *(len(words) for words, _ in texts)])
+        self.notices, self.first_words = [], {}
+        for number, (words, label) in enumerate(texts):
+            ranks = sorted({self.ranks[word] for word in words})
+            needed = math.ceil(threshold * len(ranks) - 1e-9)
+            self.notices.append((frozenset(ranks), needed, label))
+            for rank in ranks[:len(ranks) - needed + 1]:
+                self.first_words.setdefault(rank, []).append(number)
+        self.telling = {rarest_first[rank] for rank in self.first_words}
 
     def matches(self, words: list[str]) -> list[tuple[str, int, float]]:
         """(label, first word of the block, containment) for every block and notice that match."""
         found = []
-        if self.first_words.keys().isdisjoint(words):
+        if self.telling.isdisjoint(words):
             return found
-        step = self.step
-        for start in range(0, max(len(words) - step, 1), step):
-            block = set(words[start:start + 2 * step])
-            hits: dict[int, int] = {}
-            for word in self.first_words.keys() & block:
-                for number, place in self.first_words[word]:
-                    hits[number] = min(place, hits.get(number, place))
-            for number, place in sorted(hits.items()):
+        for start in range(0, max(len(words) - self.step, 1), self.step):
+            # Words that no notice has can't be shared, so they count neither for length nor for position.
+            block = sorted(self.ranks[word] for word in self.ranks.keys() & words[start:start + 2 * self.step])
+            left: dict[int, int] = {}  # the block's words from the first one shared with a notice on
+            for place, rank in enumerate(block):
+                for number in self.first_words.get(rank, ()):
+                    left.setdefault(number, len(block) - place)
+            for number, most in sorted(left.items()):
                 notice, needed, label = self.notices[number]
-                # A block needs enough words, and enough of the notice must follow the first shared word.
-                if len(block) < needed or len(notice) - place < needed:
-                    continue
-                shared = len(block.intersection(notice))
+                shared = len(notice.intersection(block)) if most >= needed else 0
                 if shared >= needed:
                     found.append((label, start, shared / len(notice)))
         return found

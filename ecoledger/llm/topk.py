@@ -1,27 +1,34 @@
 """Exact top-k search by inner product in three phases.
 
-A score is the sum of partial scores over a few groups of dimensions. First,
-every block of vectors lists its best entries by partial score, which gives each query a
-score that its k-th best result reaches at least. A result of that score or
-more must reach the mean share of it in one group of dimensions. So the
-cutoff divided by the number of groups is sent to all blocks, they collect
-the entries that reach it, and only these are scored in full.
+Vectors are grouped into regions around a few of them, and regions into
+blocks. First, each query goes to one block of its best region, whose list of best
+entries gives a score that the query's k-th best result reaches at least.
+With this cutoff it then goes to those regions alone whose best possible
+score reaches it. A score is the sum of partial scores over a few groups of
+dimensions, so an entry that reaches the cutoff has the mean share of it in one group.
+Blocks collect the entries that do, and only these are scored in full.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .common import stored
 
 GROUPS = 2
+REGION_ROWS = 1024  # on average, unless that takes more regions than MOST_REGIONS
+MOST_REGIONS = 1024
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
+NO_CUTOFF = -(1 << 63)
+REGION = ["dimensions", "region"]
 FOUND = "query_id long, vec_id long, score long"
 FOUND_SCHEMA = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
 
@@ -82,12 +89,11 @@ def _sufficient_entries(k: int):
         if not len(queries) or not len(vectors):
             return FOUND_SCHEMA.empty_table()
         ids, asked = vectors.column("vec_id").to_numpy(), queries.column("vec_id").to_numpy()
-        cutoff = queries.column("cutoff").to_numpy(zero_copy_only=False).astype(np.float64)
-        cutoff = np.where(np.isnan(cutoff), -np.inf, cutoff)
+        cutoff = queries.column("cutoff").to_numpy()
         parts = _partial_scores(_matrix(queries), _matrix(vectors))
         found = []
         for row, query in enumerate(asked):
-            share = cutoff[row] / GROUPS
+            share = cutoff[row] // GROUPS
             at = np.flatnonzero(np.logical_or.reduce([part[row] >= share for part in parts]))
             scores = sum(part[row, at] for part in parts)
             keep = (scores >= cutoff[row]) & (ids[at] != query)
@@ -96,15 +102,85 @@ def _sufficient_entries(k: int):
     return entries
 
 
-def _block_pairs(queries: DataFrame, vectors: DataFrame, query_blocks: int, vector_blocks: int):
-    """Both sides keyed by (dimensions, query block, vector block), each pair of blocks in a group of its own."""
-    def keyed(df: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        return (df.withColumn(own, F.pmod(F.xxhash64("vec_id", F.lit(own)), F.lit(blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1)).cast("array<long>"))))
-    keys = ["dimensions", "query_block", "vector_block"]
-    left = keyed(queries, "query_block", query_blocks, "vector_block", vector_blocks)
-    right = keyed(vectors, "vector_block", vector_blocks, "query_block", query_blocks)
-    return left.groupBy(*keys).cogroup(right.groupBy(*keys))
+def _by_dimensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
+    """Up to 1,024 rows at a time whose vectors have the same number of dimensions, and their matrix."""
+    for batch in batches:
+        for size in batch.column("dimensions").unique().to_pylist():
+            same = pa.Table.from_batches([batch]).filter(pc.equal(batch.column("dimensions"), size))
+            for start in range(0, len(same), 1024):
+                rows = same.slice(start, 1024)
+                yield size, rows, _matrix(rows).astype(np.float64)
+
+
+def in_regions(vectors: DataFrame) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """Give each vector the region of its nearest centre and its distance from there; also return the centres.
+
+    Centres are vectors taken at random, by number of dimensions. Which ones they are changes the speed only.
+    """
+    wanted = min(MOST_REGIONS, math.ceil(vectors.count() / REGION_ROWS))
+    chosen = {tuple(r["vector"]) for r in vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(wanted).collect()}
+    centres = {size: np.array(sorted(c for c in chosen if len(c) == size), np.float64).reshape(-1, size)
+               for size in {len(c) for c in chosen}}
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, rows, matrix in _by_dimensions(batches):
+            points = centres.get(size, np.zeros((1, size)))
+            region = (np.square(points).sum(axis=1) - 2 * matrix @ points.T).argmin(axis=1)
+            distance = np.linalg.norm(matrix - points[region], axis=1)
+            yield from rows.append_column("region", pa.array(region)).append_column("distance", pa.array(distance)).to_batches()
+
+    placed = vectors.mapInArrow(place, "vec_id long, vector array<long>, dimensions int, region long, distance double")
+    return stored(placed.withColumn("part", F.rand(1)), "vectors"), centres
+
+
+def promising_regions(queries: DataFrame, regions: DataFrame, centres: dict[int, np.ndarray], k: int) -> DataFrame:
+    """(vec_id, dimensions, region): the regions that may hold an entry with the query's cutoff or more.
+
+    Without a column ``cutoff`` it is the best region with more than ``k`` rows, if there is one. ``regions`` has a row per
+    centre, and one for each number of dimensions that no centre has.
+    """
+    known: dict[int, list] = {}
+    for r in regions.collect():
+        known.setdefault(r["dimensions"], []).append((r["region"], r["radius"], r["rows"]))
+    first = "cutoff" not in queries.columns
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, rows, matrix in _by_dimensions(batches):
+            found = [r for r in known.get(size, []) if r[2] > k or not first]
+            if not found:
+                continue
+            numbers, radius = np.array([r[0] for r in found]), np.array([r[1] for r in found])
+            points = centres.get(size, np.zeros((1, size)))[numbers]
+            scores, length = matrix @ points.T, np.linalg.norm(matrix, axis=1)[:, None]
+            if first:
+                query, region = np.arange(len(rows)), scores.argmax(axis=1)
+            else:
+                rounding = 1 + 1e-9 * length * (radius + np.linalg.norm(points, axis=1))
+                best = scores + length * radius + rounding
+                query, region = np.nonzero(best >= rows.column("cutoff").to_numpy()[:, None])
+            yield pa.RecordBatch.from_arrays([rows.column("vec_id").combine_chunks().take(pa.array(query)),
+                                              pa.array(np.full(len(query), size, np.int32)), pa.array(numbers[region])],
+                                             names=["vec_id", *REGION])
+
+    return stored(queries.mapInArrow(choose, "vec_id long, dimensions int, region long"), "promising-regions")
+
+
+def _blocks(asked: DataFrame, queries: DataFrame, vectors: DataFrame, regions: DataFrame, parts: str):
+    """The queries and vectors of each block, side by side.
+
+    A region has a part for every ``BLOCK_ROWS`` vectors. A query goes to ``parts`` of it. Where many
+    queries meet, they are dealt to several copies of the block.
+    """
+    asks = asked.join(regions, REGION).withColumn("part", F.explode(F.expr(parts)))
+    copies = asks.groupBy(*REGION, "part").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("copies"))
+    copies = stored(copies, "blocks")
+    block = [*REGION, "part", "copy"]
+    left = (asks.join(copies, [*REGION, "part"]).join(queries.drop("dimensions"), "vec_id")
+            .withColumn("copy", F.pmod(F.xxhash64("vec_id"), "copies")).select(*queries.drop("dimensions").columns, *block))
+    right = (vectors.join(regions, REGION).withColumn("part", F.floor(F.col("part") * F.col("parts")))
+             .join(copies, [*REGION, "part"])
+             .select("vec_id", "vector", *REGION, "part", F.explode(F.expr("sequence(0L, copies - 1)")).alias("copy")))
+    return left.groupBy(*block).cogroup(right.groupBy(*block))
 
 
 def search(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
@@ -116,17 +192,20 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     id, the smallest vector counts; repeated rows of ``vectors`` all do.
     """
     usable = F.col("vec_id").isNotNull() & F.col("vector").isNotNull()
-    vectors = stored(vectors.where(usable).select("vec_id", "vector", F.size("vector").alias("dimensions")), "vectors")
+    vectors, centres = in_regions(vectors.where(usable).select("vec_id", "vector", F.size("vector").alias("dimensions")))
     queries = stored(queries.where(usable).groupBy("vec_id").agg(F.min("vector").alias("vector"))
                      .withColumn("dimensions", F.size("vector")), "queries")
-    blocks = (max(1, math.ceil(queries.count() / QUERY_ROWS)), max(1, math.ceil(vectors.count() / BLOCK_ROWS)))
+    regions = stored(vectors.groupBy(*REGION).agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
+                     .withColumn("parts", F.ceil(F.col("rows") / BLOCK_ROWS)), "regions")
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
-    lists = _block_pairs(queries, vectors, *blocks).applyInArrow(_first_lists(k), FOUND)
+    nearest = promising_regions(queries, regions, centres, k)
+    lists = _blocks(nearest, queries, vectors, regions, "array(pmod(vec_id, parts))").applyInArrow(_first_lists(k), FOUND)
     cutoffs = (lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == k)
                .select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")))
-    asked = stored(queries.join(cutoffs, "vec_id", "left"), "cutoffs")
-    entries = _block_pairs(asked, vectors, *blocks).applyInArrow(_sufficient_entries(k), FOUND)
+    queries = stored(queries.join(cutoffs, "vec_id", "left").fillna(NO_CUTOFF, "cutoff"), "cutoffs")
+    promising = promising_regions(queries, regions, centres, k)
+    entries = _blocks(promising, queries, vectors, regions, "sequence(0, parts - 1)").applyInArrow(_sufficient_entries(k), FOUND)
     ranked = entries.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

@@ -44,3 +44,15 @@ def test_documents(spark):
                    (4, 100_021, 0, None, "", "bsd", 1.0), (4, 1, 0, None, "", "", 0.0), (None, 8, 1, 5, "apache", "apache", 1.0),
                    (5, 10, 2, 0, "cc-by", "cc-by,cc-by-nc", 1.0)]
     assert licences.scan_licences(df.limit(0)).count() == 0
+
+
+def test_blocks_without_enough_words_after_the_first_shared_one_are_not_compared():
+    index = licences.NoticeIndex([("a b c d e f g h i j", "x"), ("k l m n o p q r s t", "y")], {})
+
+    class Compared(frozenset):
+        def intersection(self, other):
+            raise AssertionError("compared")
+
+    index.notices = [(Compared(notice), needed, label) for notice, needed, label in index.notices]
+    assert index.matches("b i j".split()) == []
+    assert index.matches("a b c d e l m n".split()) == []

@@ -7,7 +7,8 @@ from ecoledger.llm import topk
 
 
 def test_same_as_scoring_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(topk, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(topk, "REGION_ROWS", 30)
+    monkeypatch.setattr(topk, "BLOCK_ROWS", 15)
     monkeypatch.setattr(topk, "QUERY_ROWS", 7)
     rng = np.random.default_rng(3)
     vectors = [(i, rng.normal(size=6).round(1).tolist()) for i in range(200)] + [(200 + i, [0.5] * 6) for i in range(40)]
@@ -32,3 +33,16 @@ def test_large_components_and_no_rows(spark):
     got = [tuple(r) for r in topk.search(df.where("vec_id = 0"), df).orderBy("rank").collect()]
     assert got == [(0, 1, 1, big * big + 3), (0, 2, 2, big * big + 2)]
     assert topk.search(df.limit(0), df.limit(0)).count() == 0
+
+
+def test_regions_below_the_cutoff_are_skipped(spark, monkeypatch):
+    monkeypatch.setattr(topk, "REGION_ROWS", 10)
+    rng = np.random.default_rng(5)
+    rows = [(i, [int(x) for x in 1000 * np.eye(8)[i % 8] + rng.integers(-20, 20, 8)]) for i in range(400)]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    placed, centres = topk.in_regions(df.withColumn("dimensions", F.size("vector")))
+    regions = placed.groupBy(*topk.REGION).agg(F.count("*").alias("rows"), F.max("distance").alias("radius"))
+    query = placed.where("vec_id = 0").select("vec_id", "vector", "dimensions").withColumn("cutoff", F.lit(900_000).cast("long"))
+    asked = topk.promising_regions(query, regions, centres, 20)
+    near = {r["region"] for r in placed.where("vec_id % 8 = 0").collect()}
+    assert {r["region"] for r in asked.collect()} == near and len(near) < regions.count() / 2
