@@ -1,8 +1,8 @@
 """Exact top-k search by inner product in three phases.
 
 Vectors are grouped into regions around a few of them, and regions into
-blocks. First, each query goes to one block of its best region, whose list of best
-entries gives a score that the query's k-th best result reaches at least.
+blocks. First, each query goes to its nearest regions, a sixteenth of all vectors. Their lists of best
+entries give a score that the query's k-th best result reaches at least.
 With this cutoff it then goes to those regions alone whose best possible
 score reaches it. A score is the sum of partial scores over a few groups of
 dimensions, so an entry that reaches the cutoff has the mean share of it in one group.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from .common import stored
 
 GROUPS = 2
-REGION_ROWS = 1024  # on average, unless that takes more regions than MOST_REGIONS
-MOST_REGIONS = 1024
+REGIONS = 128
+FIRST_SHARE = 1 / 16  # about k / FIRST_SHARE entries then reach the cutoff, however many vectors there are
 BLOCK_ROWS = 8192
 QUERY_ROWS = 2048
 NO_CUTOFF = -(1 << 63)
@@ -117,8 +117,7 @@ def in_regions(vectors: DataFrame) -> tuple[DataFrame, dict[int, np.ndarray]]:
 
     Centres are vectors taken at random, by number of dimensions. Which ones they are changes the speed only.
     """
-    wanted = min(MOST_REGIONS, math.ceil(vectors.count() / REGION_ROWS))
-    chosen = {tuple(r["vector"]) for r in vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(wanted).collect()}
+    chosen = {tuple(r["vector"]) for r in vectors.orderBy(F.xxhash64("vec_id", "vector")).limit(REGIONS).collect()}
     centres = {size: np.array(sorted(c for c in chosen if len(c) == size), np.float64).reshape(-1, size)
                for size in {len(c) for c in chosen}}
 
@@ -136,8 +135,8 @@ def in_regions(vectors: DataFrame) -> tuple[DataFrame, dict[int, np.ndarray]]:
 def promising_regions(queries: DataFrame, regions: DataFrame, centres: dict[int, np.ndarray], k: int) -> DataFrame:
     """(vec_id, dimensions, region): the regions that may hold an entry with the query's cutoff or more.
 
-    Without a column ``cutoff`` it is the best region with more than ``k`` rows, if there is one. ``regions`` has a row per
-    centre, and one for each number of dimensions that no centre has.
+    Without a column ``cutoff`` these are the nearest regions that hold more than ``k`` rows and ``FIRST_SHARE`` of all.
+    ``regions`` has a row per centre, and one for each number of dimensions that no centre has.
     """
     known: dict[int, list] = {}
     for r in regions.collect():
@@ -146,14 +145,16 @@ def promising_regions(queries: DataFrame, regions: DataFrame, centres: dict[int,
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for size, rows, matrix in _by_dimensions(batches):
-            found = [r for r in known.get(size, []) if r[2] > k or not first]
-            if not found:
+            if size not in known:
                 continue
-            numbers, radius = np.array([r[0] for r in found]), np.array([r[1] for r in found])
+            numbers, radius, held = map(np.array, zip(*known[size]))
             points = centres.get(size, np.zeros((1, size)))[numbers]
             scores, length = matrix @ points.T, np.linalg.norm(matrix, axis=1)[:, None]
             if first:
-                query, region = np.arange(len(rows)), scores.argmax(axis=1)
+                order = np.argsort(-scores, axis=1)
+                nearer = np.cumsum(held[order], axis=1) - held[order]
+                query, place = np.nonzero(nearer <= max(k, FIRST_SHARE * held.sum()))
+                region = order[query, place]
             else:
                 rounding = 1 + 1e-9 * length * (radius + np.linalg.norm(points, axis=1))
                 best = scores + length * radius + rounding
@@ -165,13 +166,12 @@ def promising_regions(queries: DataFrame, regions: DataFrame, centres: dict[int,
     return stored(queries.mapInArrow(choose, "vec_id long, dimensions int, region long"), "promising-regions")
 
 
-def _blocks(asked: DataFrame, queries: DataFrame, vectors: DataFrame, regions: DataFrame, parts: str):
+def _blocks(asked: DataFrame, queries: DataFrame, vectors: DataFrame, regions: DataFrame):
     """The queries and vectors of each block, side by side.
 
-    A region has a part for every ``BLOCK_ROWS`` vectors. A query goes to ``parts`` of it. Where many
-    queries meet, they are dealt to several copies of the block.
+    A region has a part for every ``BLOCK_ROWS`` vectors. Where many queries meet, they are dealt to several copies of the block.
     """
-    asks = asked.join(regions, REGION).withColumn("part", F.explode(F.expr(parts)))
+    asks = asked.join(regions, REGION).withColumn("part", F.explode(F.expr("sequence(0L, parts - 1)")))
     copies = asks.groupBy(*REGION, "part").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("copies"))
     copies = stored(copies, "blocks")
     block = [*REGION, "part", "copy"]
@@ -200,12 +200,12 @@ def search(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
 
     nearest = promising_regions(queries, regions, centres, k)
-    lists = _blocks(nearest, queries, vectors, regions, "array(pmod(vec_id, parts))").applyInArrow(_first_lists(k), FOUND)
+    lists = _blocks(nearest, queries, vectors, regions).applyInArrow(_first_lists(k), FOUND)
     cutoffs = (lists.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") == k)
                .select(F.col("query_id").alias("vec_id"), F.col("score").alias("cutoff")))
     queries = stored(queries.join(cutoffs, "vec_id", "left").fillna(NO_CUTOFF, "cutoff"), "cutoffs")
     promising = promising_regions(queries, regions, centres, k)
-    entries = _blocks(promising, queries, vectors, regions, "sequence(0, parts - 1)").applyInArrow(_sufficient_entries(k), FOUND)
+    entries = _blocks(promising, queries, vectors, regions).applyInArrow(_sufficient_entries(k), FOUND)
     ranked = entries.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 

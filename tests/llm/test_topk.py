@@ -7,7 +7,7 @@ from ecoledger.llm import topk
 
 
 def test_same_as_scoring_every_pair(spark, monkeypatch):
-    monkeypatch.setattr(topk, "REGION_ROWS", 30)
+    monkeypatch.setattr(topk, "REGIONS", 8)
     monkeypatch.setattr(topk, "BLOCK_ROWS", 15)
     monkeypatch.setattr(topk, "QUERY_ROWS", 7)
     rng = np.random.default_rng(3)
@@ -36,7 +36,7 @@ def test_large_components_and_no_rows(spark):
 
 
 def test_regions_below_the_cutoff_are_skipped(spark, monkeypatch):
-    monkeypatch.setattr(topk, "REGION_ROWS", 10)
+    monkeypatch.setattr(topk, "REGIONS", 40)
     rng = np.random.default_rng(5)
     rows = [(i, [int(x) for x in 1000 * np.eye(8)[i % 8] + rng.integers(-20, 20, 8)]) for i in range(400)]
     df = spark.createDataFrame(rows, "vec_id long, vector array<long>")
