@@ -21,7 +21,7 @@ from .streaming import telemetry as telemetry_stream
 from .plans import (advice, allocation, bills, carbon, deliveries, equipment, fleet, forecast, headcount, kpis, marts, quality,
                     places, reconcile, refresh, retraining, staging, succession)
 from .plans.facts import Facts
-from .sources import indicators, meters, payloads, search_index, sinks, workbooks, xlsx
+from .sources import indicators, meters, payloads, search_index, sinks, unit_sheets, workbooks, xlsx
 from .sources.tables import Lake
 
 
@@ -125,6 +125,15 @@ def load_workbook_folder(spark: SparkSession, folder: str, table: str | None = N
                    months.select("*", year)).select("plant", "metric", "period_start", "amount", "path")
 
 
+def load_unit_sheets(spark: SparkSession, cells: DataFrame, table: str | None = None) -> DataFrame:
+    """Load the short revenue and shipment workbooks of business units into ``table``.
+
+    ``cells`` are those of new uploads.  They replace the months they bring; other rows stay.
+    """
+    rows = unit_sheets.ingest_unit_sheets(cells).withColumn("year", F.year("period_start"))
+    return _stored(spark, rows, table, "unit-sheets", unit_sheets.KEYS, "year").drop("year")
+
+
 # -- headcount -----------------------------------------------------------
 def headcount_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Active direct and indirect staff per site, plant and day of the newest snapshot."""
