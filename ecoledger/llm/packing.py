@@ -87,9 +87,29 @@ class WordEncoder:
         return struct.pack(f"<{len(ids)}I", *ids)
 
 
+    @staticmethod
+    def suits(tokenizer_json: str) -> bool:
+        """Whether the tokenizer lower-cases texts, drops white space and encodes each piece by itself."""
+        settings = json.loads(tokenizer_json)
+        rules = [rule["type"] for rule in (settings["normalizer"] or {}).get("normalizers", [])]
+        splits = (settings["pre_tokenizer"] or {}).get("pretokenizers", [])
+        return (rules == ["NFC", "Replace", "Lowercase"] and [split["type"] for split in splits] == ["Split", "ByteLevel"]
+                and splits[0]["behavior"] == "Removed" and splits[0]["invert"])
+
+
+class TextEncoder:
+    """Token ids of whole texts from any tokenizer, in the form that ``WordEncoder`` gives."""
+
+    def __init__(self, tokenizer_json: str):
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+
+    def encode(self, text: str) -> bytes:
+        return WordEncoder._joined(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, cached_words: int) -> WordEncoder:
-    return WordEncoder(tokenizer_json, cached_words)
+def _encoder(tokenizer_json: str, cached_words: int) -> WordEncoder | TextEncoder:
+    return WordEncoder(tokenizer_json, cached_words) if WordEncoder.suits(tokenizer_json) else TextEncoder(tokenizer_json)
 
 
 class Packer:

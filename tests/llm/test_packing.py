@@ -1,3 +1,4 @@
+import os
 import struct
 
 import pytest
@@ -44,6 +45,19 @@ def test_every_token_is_packed_once(spark, vocabulary):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), vocabulary).count() == 0
 
 
+def test_other_tokenizers_keep_their_own_ids(spark, vocabulary):
+    other = os.path.join(os.path.dirname(vocabulary), "byte_bpe_50k.json")
+    with open(vocabulary, encoding="utf-8") as known, open(other, encoding="utf-8") as unknown:
+        assert WordEncoder.suits(known.read()) and not WordEncoder.suits(unknown.read())
+    rows = list(enumerate(text for text in ODD if text is not None))
+    tokenizer, found = Tokenizer.from_file(other), {}
+    for p in pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), other).collect():
+        found.setdefault(p["doc_id"], []).append((p["start"], bytes(p["ids"])))
+    for key, text in rows:
+        want = [*tokenizer.encode(text, add_special_tokens=False).ids, END_ID]
+        assert b"".join(ids for _, ids in sorted(found[key])) == struct.pack(f"<{len(want)}I", *want)
+
+
 @pytest.mark.parametrize("lengths", [[5000] * 3, [1] * 700, [300, 600, 1100, 2100, 4096] * 40, [4095] * 30])
 def test_steps_hold_the_same_number_of_tokens(lengths):
     packer, steps = Packer(buffer_tokens=20_000, step_tokens=8192), {}
