@@ -26,7 +26,7 @@ def inputs(spark):
 
 
 @pytest.mark.parametrize("name, own_fits", [
-    ("forecast_metrics", 0), ("retrain_decision", 0),
+    ("forecast_metrics", 0), ("retrain_decision", 0), ("annual_outlook", 0),
 ])
 def test_linear_models_are_not_fitted_again_by_later_steps(spark, inputs, monkeypatch, name, own_fits):
     monkeypatch.setattr(jobs, "_features", lambda *_: inputs)
