@@ -143,7 +143,7 @@ def fit_candidates(rows: DataFrame, split: DataFrame, pool: DataFrame, trees: in
         *SERIES, F.lit(FALLBACK).alias("model"), F.lit("lag1").alias("feature"), F.lit(1.0).alias("coefficient"))
     terms = materialize(_union([df.withColumn("model", F.lit(n)) for n, df in fitted.items()] + [last_month]))
     tree_models = fit_trees(materialize(pool), trees, rounds)
-    long = (usable.join(split, [*SERIES, "period_start"])
+    long = (forecast.dealt_by_series(usable.join(split, [*SERIES, "period_start"]))
             .select(*SERIES, "period_start", "split", "y", F.explode("features").alias("feature", "value")))
     kernel = long.groupBy(*SERIES).applyInPandas(
         _kernel_scores, "plant string, target string, model string, period_start date, y double, yhat double")

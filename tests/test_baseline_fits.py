@@ -33,3 +33,9 @@ def test_linear_models_are_not_fitted_again_by_later_steps(spark, inputs, monkey
     monkeypatch.setattr(jobs, "_features", lambda *_: inputs)
     rows = getattr(jobs, name)(spark, "unused")
     assert rows._jdf.queryExecution().optimizedPlan().toString().count("FlatMapGroupsInPandas") == own_fits
+
+
+def test_small_series_are_fitted_by_many_tasks(spark, inputs):
+    _, _, _, lif, split = inputs
+    for fit in (forecast.fit_stepwise_ols, forecast.fit_lasso, forecast.fit_kernel):
+        assert fit(lif, split).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
