@@ -68,7 +68,7 @@ def _columns(inputs: DataFrame, target: str) -> tuple[DataFrame, list[str]]:
 
 
 def _fit_tree(train: DataFrame, target: str, kind: str, trees: int, rounds: int) -> PipelineModel | None:
-    rows, names = _columns(train, target)
+    rows, names = _columns(forecast.for_trees(train), target)
     known = rows.agg(F.count("*").alias("_n"), *[F.count(n).alias(n) for n in names]).first()
     names = [n for n in names if known["_n"] and 2 * known[n] >= known["_n"]]
     if not names or rows.dropna(subset=names).isEmpty():

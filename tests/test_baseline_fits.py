@@ -39,3 +39,8 @@ def test_small_series_are_fitted_by_many_tasks(spark, inputs):
     _, _, _, lif, split = inputs
     for fit in (forecast.fit_stepwise_ols, forecast.fit_lasso, forecast.fit_kernel):
         assert fit(lif, split).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_trees_grow_on_no_more_partitions_than_cores(spark, inputs):
+    many = inputs[3].repartition(64)
+    assert forecast._pooled_vectors(many, "ac")[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
