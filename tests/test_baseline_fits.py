@@ -27,7 +27,7 @@ def inputs(spark):
 
 @pytest.mark.parametrize("name, own_fits", [
     ("forecast_metrics", 0), ("retrain_decision", 0), ("annual_outlook", 0),
-    ("recursive_forecast", 0), ("score_baseline", 0), ("select_best_model", 0),
+    ("recursive_forecast", 0), ("score_baseline", 0), ("select_best_model", 0), ("fit_stack", 1),
 ])
 def test_linear_models_are_not_fitted_again_by_later_steps(spark, inputs, monkeypatch, name, own_fits):
     monkeypatch.setattr(jobs, "_features", lambda *_: inputs)
