@@ -3,9 +3,11 @@
 import datetime as dt
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from ecoledger import jobs
+from ecoledger.functions import stats
 from ecoledger.plans import forecast
 from ecoledger.sources.tables import Lake
 
@@ -44,3 +46,14 @@ def test_small_series_are_fitted_by_many_tasks(spark, inputs):
 def test_trees_grow_on_no_more_partitions_than_cores(spark, inputs):
     many = inputs[3].repartition(64)
     assert forecast._pooled_vectors(many, "ac")[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
+def test_lassos_of_several_samples_meet_their_optimality_conditions():
+    rng = np.random.default_rng(3)
+    samples = [(X, X[:, 0] - 0.4 * X[:, 1] + 0.1 * rng.normal(size=n)) for n in (20, 35) for X in [rng.normal(size=(n, 4))]]
+    alphas = [0.0, 0.05, 0.3]
+    for (X, y), weights in zip(samples, stats.lasso_paths(samples, alphas)):
+        for alpha, w in zip(alphas, weights.T):
+            slope = X.T @ (y - X @ w) / len(y)
+            assert np.allclose(slope[w != 0], alpha * np.sign(w[w != 0]), atol=1e-7)
+            assert (np.abs(slope[w == 0]) <= alpha + 1e-7).all()
