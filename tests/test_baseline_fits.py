@@ -1,9 +1,11 @@
 """Baseline fits do their work once and on many tasks; all series are made up for the tests."""
 
+import cProfile
 import datetime as dt
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from ecoledger import jobs
@@ -57,3 +59,14 @@ def test_lassos_of_several_samples_meet_their_optimality_conditions():
             slope = X.T @ (y - X @ w) / len(y)
             assert np.allclose(slope[w != 0], alpha * np.sign(w[w != 0]), atol=1e-7)
             assert (np.abs(slope[w == 0]) <= alpha + 1e-7).all()
+
+
+def test_a_series_is_laid_out_in_few_calls():
+    rows = [(dt.date(2023, m, 1), 10.0 * m, f, v) for m in range(12, 0, -1)
+            for f, v in (("b", m + 0.5), ("lag1", float(m)), ("lag1", -1.0), ("rare", 1.0 if m < 3 else None))]
+    long = pd.DataFrame([*rows, (dt.date(2024, 1, 1), 1.0, "b", None)], columns=["period_start", "y", "feature", "value"])
+    profile = cProfile.Profile()
+    X, y, names = profile.runcall(forecast._series_matrix, long)
+    assert names == ["lag1", "b"]
+    assert X.tolist() == [[m, m + 0.5] for m in range(1, 13)] and y.tolist() == [10.0 * m for m in range(1, 13)]
+    assert sum(entry.callcount for entry in profile.getstats()) < 6000
