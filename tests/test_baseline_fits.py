@@ -61,6 +61,16 @@ def test_lassos_of_several_samples_meet_their_optimality_conditions():
             assert (np.abs(slope[w == 0]) <= alpha + 1e-7).all()
 
 
+@pytest.mark.parametrize("name", ["recursive_forecast"])
+def test_model_inputs_are_built_once(spark, inputs, monkeypatch, name):
+    _, ft, *_ = inputs
+    built = []
+    monkeypatch.setattr(jobs, "facts", lambda *_: SimpleNamespace(lake=Lake(spark, "unused")))
+    monkeypatch.setattr(forecast, "feature_table", lambda f: built.append(f) or ft)
+    getattr(jobs, name)(spark, "unused").collect()
+    assert len(built) == 1
+
+
 def test_a_series_is_laid_out_in_few_calls():
     rows = [(dt.date(2023, m, 1), 10.0 * m, f, v) for m in range(12, 0, -1)
             for f, v in (("b", m + 0.5), ("lag1", float(m)), ("lag1", -1.0), ("rare", 1.0 if m < 3 else None))]
