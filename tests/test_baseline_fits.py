@@ -61,7 +61,7 @@ def test_lassos_of_several_samples_meet_their_optimality_conditions():
             assert (np.abs(slope[w == 0]) <= alpha + 1e-7).all()
 
 
-@pytest.mark.parametrize("name", ["recursive_forecast"])
+@pytest.mark.parametrize("name", ["recursive_forecast", "score_baseline"])
 def test_model_inputs_are_built_once(spark, inputs, monkeypatch, name):
     _, ft, *_ = inputs
     built = []
