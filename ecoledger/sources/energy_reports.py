@@ -13,6 +13,7 @@ from ..config import MONTH_NAMES
 from ..functions.numbers import lenient_number
 from ..functions.periods import month_start
 from ..functions.text import trim_ws
+from ..session import stored
 from .workbooks import upload_date
 
 FIRST_MONTH_COLUMN = 4
@@ -33,7 +34,8 @@ def energy_blocks(cells: DataFrame, layout: dict[int, str] = LAYOUT) -> DataFram
     names = F.array(*[F.lit(name) for name in MONTH_NAMES])
     named = month.between(1, 12) & (trim_ws(F.col("value")) == F.try_element_at(names, month))
     year = F.regexp_extract(F.max(F.when(F.col("col_idx") == 0, F.col("value"))), "([0-9]{4})", 1)
-    headers = (cells.groupBy("path", "sheet", "row_idx").agg(F.count_if(named).alias("months"), year.alias("year"))
+    headers = (cells.where(named | (F.col("col_idx") == 0)).groupBy("path", "sheet", "row_idx")
+               .agg(F.count_if(named).alias("months"), year.alias("year"))
                .where("months = 12 AND year != ''"))
     offsets = F.explode(F.create_map(*[F.lit(x) for at in layout.items() for x in at])).alias("offset", "metric")
     rows = headers.select("path", "sheet", "row_idx", F.col("year").cast("int").alias("year"), offsets).select(
@@ -56,7 +58,7 @@ def ingest_energy_reports(cells: DataFrame) -> DataFrame:
     Where several workbooks bring one month, the last upload counts whole.
     Electricity is less the plant's solar power of the month; certificates are left out.
     """
-    figures = energy_blocks(cells)
+    figures = stored(energy_blocks(cells), "energy-report-figures")
     latest = (reported_month(figures).groupBy("period_start")
               .agg(F.max(F.struct("upload_date", "path")).alias("last")).select("period_start", "last.path"))
     kept = figures.join(latest, ["path", "period_start"]).where("metric != 'certificates'").groupBy(

@@ -43,3 +43,10 @@ def test_each_workbook_brings_its_latest_month_for_all_plants(spark):
                                    "plant string, metric string, period_start date, amount double")
     merged = with_energy_reports(report, ingest_energy_reports(cells)).where("plant = 'P'").collect()
     assert {(r.metric, r.amount) for r in merged} == {("electricity", 900.0), ("headcount", 9.0), ("revenue", 1.5), ("water", 0.0)}
+
+
+def test_workbooks_are_read_once(spark):
+    cells = spark.createDataFrame(block("uploads/2024-02-05/energy_report.xlsx", "P", 0, 2024, {(4, 1): "9"}),
+                                  "path string, sheet string, row_idx int, col_idx int, value string")
+    files = ingest_energy_reports(cells).inputFiles()
+    assert files and all("energy-report-figures" in name for name in files)
