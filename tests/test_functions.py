@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from ecoledger.functions.numbers import lenient_number
 from ecoledger.functions.periods import (closed_period, day_from_text, period_from_compact,
                                          period_from_year_month_text)
+from ecoledger.functions.text import trim_ws
 
 
 def test_lenient_number_examples(spark):
@@ -56,3 +57,11 @@ def test_machine_code(spark):
     df = spark.createDataFrame([("AC-07(B)",), ("ac 07",), (" AC07 ",), (None,), ("9#",)], "name string")
     got = [r[0] for r in df.select(machine_code(F.col("name"))).collect()]
     assert got == ["AC07", "AC07", "AC07", None, "9#"]
+
+
+def test_white_space_is_trimmed_without_a_pattern_search(spark, capsys):
+    texts = ["\t a b \r\n", " x　", " \x0b\f ", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(trim_ws(F.col("t")).alias("t"))
+    assert [r.t for r in df.collect()] == ["a b", "x", "", "", None]
+    df.explain()
+    assert "regexp" not in capsys.readouterr().out
