@@ -38,10 +38,12 @@ def energy_blocks(cells: DataFrame, layout: dict[int, str] = LAYOUT) -> DataFram
                .agg(F.count_if(named).alias("months"), year.alias("year"))
                .where("months = 12 AND year != ''"))
     offsets = F.explode(F.create_map(*[F.lit(x) for at in layout.items() for x in at])).alias("offset", "metric")
-    rows = headers.select("path", "sheet", "row_idx", F.col("year").cast("int").alias("year"), offsets).select(
-        "path", "sheet", (F.col("row_idx") + 1 + F.col("offset")).alias("row_idx"), "year", "metric")
-    return (cells.where(month.between(1, 12)).join(rows, ["path", "sheet", "row_idx"])
-            .select("path", upload_date().alias("upload_date"), trim_ws(F.col("sheet")).alias("plant"), "metric",
+    rows = headers.select("path", "sheet", "row_idx", F.col("year").cast("int").alias("year"),
+                          upload_date().alias("upload_date"), offsets).select(
+        "path", "sheet", (F.col("row_idx") + 1 + F.col("offset")).alias("row_idx"), "year", "upload_date", "metric")
+    # Hashing the few block rows spares sorting every cell by its long path.
+    return (cells.where(month.between(1, 12)).join(rows.hint("shuffle_hash"), ["path", "sheet", "row_idx"])
+            .select("path", "upload_date", trim_ws(F.col("sheet")).alias("plant"), "metric",
                     month_start(F.col("year"), month).alias("period_start"), lenient_number(F.col("value")).alias("amount"))
             .where("amount IS NOT NULL"))
 

@@ -3,7 +3,7 @@
 import datetime as dt
 
 from ecoledger.plans.refresh import with_energy_reports
-from ecoledger.sources.energy_reports import ingest_energy_reports
+from ecoledger.sources.energy_reports import energy_blocks, ingest_energy_reports
 
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 
@@ -50,3 +50,13 @@ def test_workbooks_are_read_once(spark):
                                   "path string, sheet string, row_idx int, col_idx int, value string")
     files = ingest_energy_reports(cells).inputFiles()
     assert files and all("energy-report-figures" in name for name in files)
+
+
+def test_cells_are_not_sorted_to_find_their_block(spark, capsys):
+    cells = spark.createDataFrame(block("uploads/2024-02-05/energy_report.xlsx", "P", 0, 2024, {(4, 1): "9"}),
+                                  "path string, sheet string, row_idx int, col_idx int, value string")
+    figures = energy_blocks(cells)
+    figures.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [(r.plant, r.metric, r.amount) for r in figures.collect()] == [("P", "electricity", 9.0)]
