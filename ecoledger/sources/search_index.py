@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ..operators.latest import pick_max
@@ -50,18 +50,21 @@ def take_answers(answers: DataFrame, out: str) -> DataFrame:
     Polls overlap, so of several answers that hold an hour the latest counts.
     ``out`` remembers up to which time answers were taken; only later ones are
     read. Hours are stored by key before that time moves on, so a run that
-    stopped between the two is repeated without harm.
+    stopped between the two is repeated without harm. The answers are
+    read once: their latest time is noted on the way.
     """
     spark = answers.sparkSession
     hours, taken = f"{out}/hours", f"{out}/taken"
     mark = spark.read.schema(TAKEN).parquet(taken).agg(F.max("until")).first()[0] if sinks.path_exists(spark, taken) else None
     fresh = answers if mark is None else answers.where(F.col("until") > F.lit(mark))
+    polls = Observation()
+    fresh = fresh.observe(polls, F.max(F.unix_micros("until")).alias("until"))
     figures = flatten_buckets(fresh).withColumn("hour_start", F.timestamp_millis(F.col("hour").cast("long")))
     latest = pick_max(figures, HOUR, ["until"], ["readings", *FIGURES]).select(
         *HOUR, "readings", *FIGURES, F.to_date("hour_start").alias("day"))
     latest = materialize(latest)
-    until = fresh.agg(F.max("until").alias("until")).where("until IS NOT NULL")
-    if not until.isEmpty():
+    until = polls.get["until"]
+    if until is not None:
         sinks.upsert(latest, hours, HOUR, "day")
-        sinks.append(until.coalesce(1), taken)
+        sinks.append(spark.range(1, numPartitions=1).select(F.timestamp_micros(F.lit(until)).alias("until")), taken)
     return sinks.stored_rows(spark, hours, latest.schema).select(*HOUR, "readings", *FIGURES)

@@ -39,3 +39,26 @@ def test_every_hour_is_kept_once_with_its_latest_figures(spark, tmp_path):
         found = take(polls[:upto], out)
     assert found == expected
     assert take(polls[:1], out) == expected
+
+
+def test_answers_are_read_once_and_the_time_moves_on_past_unreadable_ones(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+    out = str(tmp_path / "index")
+
+    def take(*polls):
+        counted = spark.sparkContext.parallelize(polls, 2).map(lambda poll: read.add(1) or poll)
+        rows = jobs.poll_sensor_index(spark, spark.createDataFrame(counted, "until timestamp, payload string"), out).collect()
+        return sorted((r.device_id, r.mean_value) for r in rows)
+
+    first = answer({"m1": [hour(0, 4, 1.0)]})
+    assert take((dt.datetime(2024, 1, 2), first), (None, answer({"m2": [hour(0, 1, 3.0)]}))) == [("m1", 1.0), ("m2", 3.0)]
+    assert read.value == 2
+    assert take((dt.datetime(2024, 1, 4), "not an answer"), (dt.datetime(2024, 1, 3), None)) == [("m1", 1.0), ("m2", 3.0)]
+    assert read.value == 4
+    # Earlier than the unreadable answer, so it counts as taken.
+    assert take((dt.datetime(2024, 1, 3), answer({"m1": [hour(0, 4, 8.0)]}))) == [("m1", 1.0), ("m2", 3.0)]
+
+
+def test_answers_without_a_time_alone_store_nothing(spark, tmp_path):
+    polls = spark.createDataFrame([(None, answer({"m1": [hour(0, 4, 1.0)]}))], "until timestamp, payload string")
+    assert jobs.poll_sensor_index(spark, polls, str(tmp_path / "index")).collect() == []
