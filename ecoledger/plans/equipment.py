stream_hourly_delta: clean readings where they meet their hours

Symptom: The stored readings were shuffled to find the hours to compute anew, shuffled again to drop repeated copies, and then a third time, hardly reduced, to sum up hours.
Evidence: 4.4 million stored readings cost 466 MB of shuffle; the second and third shuffle took 214 MB of it, and a list of meters that also named pressure, temperature and runtime took 44 MB.
Fix: Copies are dropped within the meter's hour that the join has already brought together, and only energy and flow meters are listed.
Effect: at 1 GB of input CPU 1357 -> 1100 s, shuffle 5.39 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.81 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 5269 -> 3490 s, shuffle 33.46 -> 17.16 GB, spill 1.25 -> 0.00 GB, read 10.61 -> 10.62 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 1203 -> 642 MB; with hot keys, at 1 GB of input CPU 1273 -> 996 s, shuffle 5.22 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.84 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 805 -> 806 MB.

@@ -13,6 +13,7 @@ reducers.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,15 +30,16 @@ def local_hour(evt_ms) -> F.Column:
     return F.date_trunc("hour", F.timestamp_millis(evt_ms + F.lit(C.LOCAL_OFFSET_HOURS * 3600 * 1000)))
 
 
-def clean_telemetry_rows(telemetry: DataFrame) -> DataFrame:
+def clean_telemetry_rows(telemetry: DataFrame, spans: Sequence[str] = ()) -> DataFrame:
     """One reading per (device, channel, event ms); null and negative values dropped.
 
     The copy that arrived first wins (on equal arrival the larger value);
-    late rows are kept.
+    late rows are kept.  ``spans`` names columns that follow from the event
+    ms, such as its hour: rows partitioned by them are not shuffled again.
     """
     good = (telemetry.where(F.col("value").isNotNull() & (F.col("value") >= 0))
             .withColumn("_neg", -F.col("value")))
-    first = pick_min(good, ["device_id", "channel", "evt_ms"], ["received_at", "_neg"], ["value", "building"])
+    first = pick_min(good, ["device_id", "channel", *spans, "evt_ms"], ["received_at", "_neg"], ["value", "building"])
     return first.select("device_id", "channel", "evt_ms",
                         F.timestamp_millis("evt_ms").alias("event_time"),
                         "value", "received_at", "building")

@@ -1,6 +1,7 @@
 """Worked examples on tiny tables built by each test."""
 
 import datetime as dt
+import re
 import shutil
 from pathlib import Path
 
@@ -222,6 +223,22 @@ def test_streams_equal_batch_and_restart(spark, tmp_path):
     assert {(r.machine_uid, r.hour_start, r.energy, r.flow) for r in streamed.collect()} == batch
 
 
+def test_readings_joined_by_hour_are_cleaned_without_another_shuffle(spark, tmp_path, monkeypatch):
+    readings, machines = _telemetry_rows()
+    plans = []
+    monkeypatch.setattr(telemetry.sinks, "upsert",
+                        lambda rows, *_: plans.append(rows._jdf.queryExecution().executedPlan().toString()))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        telemetry.update_hours(spark.createDataFrame(readings, SCHEMAS["telemetry"]),
+                               spark.createDataFrame(machines, SCHEMAS["machines"]), str(tmp_path / "readings"), "unused")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert not re.findall(r"Exchange hashpartitioning\([^)]*evt_ms", plans[0])
+    assert "LeftSemi" in plans[0]
+
+
 def test_lag_features_and_split(spark):
     rows = [("P", dt.date(2023, m, 1), float(m), float(10 + m), 1.0, 2.0, 3.0, 20.0, 50.0, 9.0, 4.0)
             for m in range(1, 13) if m != 6]
